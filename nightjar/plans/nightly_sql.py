@@ -4,6 +4,8 @@ The run date is the night of the landed feed (date of the latest fetch); the syn
 """
 
 _RUN_DATE = "(SELECT CAST(max(fetched_at) AS DATE) FROM feed_pages)"
+from nightjar.operators.feed import LOAD_PRODUCTS_SQL
+
 _RUN_TS = "(SELECT CAST(CAST(max(fetched_at) AS DATE) AS TIMESTAMP) + INTERVAL 150 MINUTE FROM feed_pages)"
 
 _USER_NEW = f"""
@@ -58,3 +60,18 @@ UNION ALL SELECT 'goods', 'sale_yn', count(*), count(*) FILTER (WHERE sale_yn IS
 UNION ALL SELECT 'goods', 'inserted', (SELECT count(*) FROM goods),
                  (SELECT count(*) FROM products WHERE goodsCode NOT IN (SELECT goods_code FROM goods))
 """
+
+NIGHTLY_GOODS_SQL = f"""
+WITH snap AS ({LOAD_PRODUCTS_SQL}),
+ready AS (SELECT count(*) > 0 AS ok FROM snap)
+SELECT goods_code, goods_name, goods_img_s, goods_img_b, limit_day, sale_price, discount_price, content,
+       brand_name, brand_icon_img, discount_rate,
+       CASE WHEN (SELECT ok FROM ready) AND goods_code NOT IN (SELECT goodsCode FROM snap) THEN 'N' ELSE sale_yn END AS sale_yn,
+       del_yn, reg_dt, mod_dt, del_dt, buy_cnt, order_num, category_id
+FROM goods
+UNION ALL
+SELECT goodsCode, goodsName, goodsImgS, goodsImgB, limitDay, salePrice, discountPrice, content, brandName,
+       brandIconImg, discountRate, 'N', 'N', {_RUN_TS}, {_RUN_TS}, CAST(NULL AS TIMESTAMP),
+       CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT)
+FROM snap WHERE (SELECT ok FROM ready) AND goodsCode NOT IN (SELECT goods_code FROM goods)
+"""
