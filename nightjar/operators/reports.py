@@ -1,13 +1,13 @@
 """Operational reports over the app's tables: daily figures, leaderboards, engagement, estimates.
 
-Approximate reports use Spark's HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) aggregates: both merge partial sketches, so they never gather a key's
-values in one place.
+Approximate reports use mergeable sketches, so no key's values are ever gathered in one place:
+distinct counts use Theta sketches (``theta_sketch_agg``), quantiles Greenwald-Khanna summaries
+(``percentile_approx``). Partial sketches are built map-side and merged after the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightjar.functions import is_live, wall_date
@@ -16,11 +16,17 @@ from nightjar.operators.counters import (
     live_counts, with_recount,
 )
 
-# Relative standard deviation of the HyperLogLog++ sketches. Spark sizes the sketch as
-# 2^ceil(2*log2(1.106/rsd)) registers: 0.02 gives 4096 registers (about 3.3 KB per group) and a
-# standard error of 1.7%, so a 10% bound sits near six standard errors. Small counts are read by
-# linear counting and are near exact.
-SKETCH_RSD = 0.02
+# Theta sketch size: 2^12 = 4096 nominal entries. Below that many distinct values a sketch keeps
+# every hash and its estimate is exact; above it the relative standard error is about
+# 1/sqrt(4096) = 1.6%, so a 10% bound sits about six standard errors out. A sketch holds at most
+# about 2 * 4096 hashes however hot its key, and small keys stay small (the buffer grows with use).
+SKETCH_LG_ENTRIES = 12
+
+
+def approx_distinct(column: str, lg_entries: int = SKETCH_LG_ENTRIES) -> Column:
+    """Estimated number of distinct non-NULL values of ``column``; exact for small counts."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries)).cast("double")
+
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -102,30 +108,30 @@ def repeat_content_likers(content_like: DataFrame) -> DataFrame:
             .groupBy("content_id", "uid").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2))
 
 
-def approx_follower_counts(users: DataFrame, follow: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated follower count per user (HyperLogLog++ over live edges); 0 exactly when there are none."""
+def approx_follower_counts(users: DataFrame, follow: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
+    """Estimated follower count per user (Theta sketch over live edges); 0 exactly when there are none."""
     est = (follow.where(is_live("del_yn") & F.col("following_uid").isNotNull() & F.col("uid").isNotNull())
-           .groupBy(F.col("following_uid").alias("__nj_k")).agg(F.approx_count_distinct("uid", rsd).alias("__nj_e")))
+           .groupBy(F.col("following_uid").alias("__nj_k")).agg(approx_distinct("uid", lg_entries).alias("__nj_e")))
     u = users.select("uid")
     j = u.join(est, u["uid"] == est["__nj_k"], "left")
     return j.select("uid", F.coalesce(F.col("__nj_e"), F.lit(0)).cast("double").alias("follower_num_est"))
 
 
-def approx_content_likers(contents: DataFrame, content_like: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_content_likers(contents: DataFrame, content_like: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct live likers per content; 0 for content that is not live."""
     est = (content_like.where(is_live("del_yn") & F.col("content_id").isNotNull() & F.col("uid").isNotNull())
-           .groupBy(F.col("content_id").alias("__nj_k")).agg(F.approx_count_distinct("uid", rsd).alias("__nj_e")))
+           .groupBy(F.col("content_id").alias("__nj_k")).agg(approx_distinct("uid", lg_entries).alias("__nj_e")))
     c = contents.select("id", "del_yn")
     j = c.join(est, c["id"] == est["__nj_k"], "left")
     value = F.when(is_live(c["del_yn"]), F.coalesce(F.col("__nj_e"), F.lit(0))).otherwise(F.lit(0))
     return j.select("id", value.cast("double").alias("like_cnt_est"))
 
 
-def approx_daily_active_users(activity: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_daily_active_users(activity: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct authors of live activity per wall-clock day."""
     return (activity.where(is_live("del_yn") & F.col("reg_dt").isNotNull())
             .groupBy(wall_date("reg_dt").alias("day"))
-            .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("n_users_est")))
+            .agg(approx_distinct("uid", lg_entries).alias("n_users_est")))
 
 
 def follower_count_quantiles(users: DataFrame, follow: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:
