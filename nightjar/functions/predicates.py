@@ -1,8 +1,9 @@
 """Predicates with the null rules of the nightly jobs.
 
 Soft-deleted tables mark a row live only when its flag is exactly ``'N'``: NULL, ``'Y'``, ``'n'`` and
-``'N '`` are all not live. Every predicate here returns a non-NULL boolean so it can gate a ``when``
-without three-valued surprises.
+``'N '`` are all not live. Filter predicates are kept as plain comparisons (NULL where SQL gives
+NULL) so that Catalyst can push them into the Parquet scan; a filter and a ``when`` treat NULL as
+false anyway. Use ``live_flag`` where the value is negated or aggregated.
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ def _col(c: str | Column) -> Column:
 
 
 def is_live(flag: str | Column = "del_yn") -> Column:
-    """True exactly when the soft-delete flag equals ``'N'`` (binary comparison); never NULL."""
-    return F.coalesce(_col(flag) == F.lit(LIVE), F.lit(False))
+    """The soft-delete flag equals ``'N'`` (binary comparison); NULL for a NULL flag. For filters and ``when``."""
+    return _col(flag) == F.lit(LIVE)
+
+
+def live_flag(flag: str | Column = "del_yn") -> Column:
+    """Like ``is_live`` but never NULL: safe to negate, compare or aggregate."""
+    return F.coalesce(is_live(flag), F.lit(False))
 
 
 def differs(a: str | Column, b: str | Column) -> Column:
@@ -49,12 +55,13 @@ def in_day_range(df: DataFrame | None, column: str, first: str | dt.date, last:
     """``column`` falls on a wall-clock day from ``first`` to ``last``, both inclusive.
 
     Written as a half-open timestamp range rather than ``to_date(column)`` so that it is a plain
-    range predicate on the raw column (pushed to Parquet, prunes row groups). NULL gives False.
+    range predicate on the raw column (pushed to Parquet, prunes row groups). A NULL timestamp
+    gives NULL, which a filter drops.
     """
     lo = dt.datetime.combine(_as_date(first), dt.time())
     hi = dt.datetime.combine(_as_date(last) + dt.timedelta(days=1), dt.time())
     c = F.col(column)
-    return F.coalesce((c >= _bound(df, column, lo)) & (c < _bound(df, column, hi)), F.lit(False))
+    return (c >= _bound(df, column, lo)) & (c < _bound(df, column, hi))
 
 
 def on_day(df: DataFrame | None, column: str, day: str | dt.date) -> Column:

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.functions import differs, is_live
+from nightjar.functions import differs, is_live, live_flag
 from nightjar.operators.counters import (
     ACTIVITY_LIKES, ACTIVITY_REPLIES, CONTENT_LIKES, USER_ACTIVITY, USER_FOLLOWERS, USER_FOLLOWING,
     CountRule, live_counts, with_recount,
@@ -87,7 +87,7 @@ def flag_profile(table: DataFrame, table_name: str, column: str) -> DataFrame:
 def live_children_of_deleted_parents(parent: DataFrame, key: str, child: DataFrame, rule: CountRule, name: str) -> DataFrame:
     """Parents with no live row that live children still point at; their counters are forced to 0."""
     dead = (parent.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("parent_id"))
-            .agg(F.max(is_live("del_yn").cast("int")).alias("__nj_any_live")).where(F.col("__nj_any_live") == 0))
+            .agg(F.max(live_flag("del_yn").cast("int")).alias("__nj_any_live")).where(F.col("__nj_any_live") == 0))
     counts = live_counts(child, rule.foreign_key, rule.distinct, "parent_id", "n_live_children")
     return dead.join(counts, "parent_id").where(F.col("n_live_children") > 0).select(
         F.lit(name).alias("child"), "parent_id", F.col("n_live_children").cast("bigint"))
