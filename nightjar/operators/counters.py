@@ -54,10 +54,27 @@ USER_FOLLOWING = CountRule("uid", "uid", "following_uid", "following_num", False
 USER_FOLLOWERS = CountRule("uid", "following_uid", "uid", "follower_num", False)
 
 
+def live_pairs(child: DataFrame, foreign_key: str, distinct: str) -> DataFrame:
+    """Distinct (foreign_key, distinct) pairs of live children, both non-NULL.
+
+    Columns are taken in name order, so two counters over the same pair of columns (following and
+    followers) build the same subplan and Spark shuffles the pairs once and reuses the exchange.
+    """
+    cols = sorted({foreign_key, distinct})
+    cond = is_live("del_yn")
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return child.where(cond).select(*cols).distinct()
+
+
 def live_counts(child: DataFrame, foreign_key: str, distinct: str, key_name: str = _KEY, count_name: str = _N) -> DataFrame:
-    """One row per non-NULL ``foreign_key`` of live children: the number of distinct non-NULL ``distinct`` values."""
-    live = child.where(is_live("del_yn") & F.col(foreign_key).isNotNull() & F.col(distinct).isNotNull())
-    return live.groupBy(F.col(foreign_key).alias(key_name)).agg(F.count_distinct(distinct).alias(count_name))
+    """One row per non-NULL ``foreign_key`` of live children: the number of distinct non-NULL ``distinct`` values.
+
+    A de-duplication shuffle on the (key, value) pair, then a per-key count with map-side partial
+    counts, so a parent holding a large share of the children is spread over all tasks.
+    """
+    return (live_pairs(child, foreign_key, distinct).groupBy(F.col(foreign_key).alias(key_name))
+            .agg(F.count(F.lit(1)).alias(count_name)))
 
 
 def with_recount(parent: DataFrame, child: DataFrame, rule: CountRule, out: str) -> DataFrame:

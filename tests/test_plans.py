@@ -78,8 +78,15 @@ def test_not_in_runs_as_sort_merge_without_broadcast(spark, tables):
     assert "SortMergeJoin" in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_count_distinct_shuffles_on_key_and_value_first(tables):
-    """The viral parent is spread: the first shuffle of the distinct count hashes (key, value)."""
+def test_distinct_count_shuffles_on_key_and_value_first(tables):
+    """The viral parent is spread: the first shuffle de-duplicates (key, value) pairs, then counts are partial."""
     plan = plan_of(counters.activity_like_counts(tables.activity, tables.activity_like))
     assert re.search(r"hashpartitioning\(activity_id#\d+L?, id#\d+L?, \d+\)", plan), plan
-    assert "partial_count(distinct id" in plan
+    assert "partial_count(1)" in plan
+
+
+def test_follow_counters_share_one_pair_shuffle(spark, tables):
+    df = nightly.nightly_users(tables.users, tables.activity, tables.follow, "2027-01-01")
+    df.collect()
+    plan = plan_of(df)
+    assert "ReusedExchange" in plan and "Reuses operator id" in plan
