@@ -17,7 +17,7 @@ def read_landed_bodies(spark: SparkSession, folder: str, pattern: str = "*.json"
     Files are named ``<fetch_id>-<page_no>.json``; the file's modification time is the fetch time.
     Each file is read whole (``wholetext``), so a body of any size stays one row.
     """
-    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(folder)
+    raw = (spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
            .select(F.col("value").alias("body"), F.col("_metadata.file_name").alias("_name"),
                    F.col("_metadata.file_modification_time").alias("_mtime")))
     stem = F.regexp_extract("_name", r"^(\d+)-(\d+)\.", 1)

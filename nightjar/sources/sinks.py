@@ -35,8 +35,12 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
 
 
 def _norm(path: str) -> str:
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.normpath(p.lstrip("/") if p.startswith("//") else p)
+    """Compare local paths with or without the ``file:`` scheme; other schemes compare as written."""
+    if path.startswith("file:"):
+        return "/" + os.path.normpath(path[len("file:"):]).lstrip("/")
+    if "://" in path:
+        return path.rstrip("/")
+    return os.path.normpath(os.path.abspath(path))
 
 
 def _input_files(df: DataFrame) -> list[str]:
@@ -52,7 +56,7 @@ def check_not_an_input(df: DataFrame, path: str) -> None:
     target = _norm(path)
     for f in _input_files(df):
         nf = _norm(f)
-        if nf == target or nf.startswith(target + os.sep):
+        if nf == target or nf.startswith(target + "/"):
             raise ValueError(f"output {path} is also an input of the plan ({f})")
 
 
