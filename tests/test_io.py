@@ -63,3 +63,15 @@ def test_read_landed_bodies(spark, scratch):
     assert set(rows) == {7, 8}
     assert rows[8]["page_no"] == 2 and rows[8]["body"] == bodies["8-2.json"]
     assert isinstance(rows[7]["fetched_at"], dt.datetime)
+
+
+def test_paged_feed_source_lands_once_and_loads(spark, scratch):
+    from nightjar.operators import feed
+    from nightjar.sources.feed import land_feed_pages
+
+    landed = land_feed_pages(spark, "tests.fake_vendor:page", 4, os.path.join(scratch, "landed"), fetch_id_base=100)
+    assert sorted(r["fetch_id"] for r in landed.collect()) == [101, 102, 103, 104]
+    statuses = {r["page_no"]: r["status"] for r in feed.classify_responses(landed).collect()}
+    assert statuses == {1: "ok", 2: "ok", 3: "invalid", 4: "ok"}
+    products = {r["goodsCode"]: r["salePrice"] for r in feed.load_products(landed).collect()}
+    assert products == {f"G00{p}{i}": 1000 * i for p in (1, 2, 4) for i in (1, 2)}
