@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from nightjar.functions import is_live, wall_date
 from nightjar.operators.counters import (
-    ACTIVITY_LIKES, ACTIVITY_REPLIES, USER_ACTIVITY, USER_FOLLOWERS, USER_FOLLOWING, CONTENT_LIKES,
-    live_counts, with_recount,
+    ACTIVITY_LIKES, ACTIVITY_REPLIES, USER_ACTIVITY, USER_FOLLOWERS, USER_FOLLOWING, with_recount,
 )
 
 # Theta sketch size: 2^12 = 4096 nominal entries. Below that many distinct values a sketch keeps

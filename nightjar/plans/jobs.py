@@ -364,3 +364,29 @@ def run_nightly_change_report(spark: SparkSession, tables_dir: str, run_date: st
     ts = resolve_run_ts(spark, t, run_ts)
     return nightly.change_report(t.users, t.activity, t.activity_like, t.reply, t.contents, t.content_like,
                                  t.follow, t.goods, t.products, day, ts)
+
+
+def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        run_date: str | dt.date | None = None,
+                        run_ts: str | dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The whole night as one job: every table the nightly schedule rewrites, each written once.
+
+    The feed is validated first. Without an ok response the stored snapshot and catalog are kept
+    as they were (nothing is delisted because a fetch failed); the other tables are still refreshed.
+    Returns the next state of each table, read back from where it was written.
+    """
+    t = Tables(spark, tables_dir)
+    day = resolve_run_date(spark, t, run_date)
+    ts = resolve_run_ts(spark, t, run_ts)
+    base = out_dir or new_output_folder(spark, "nightly")
+    out: dict[str, DataFrame] = {}
+    _, snapshot, _ = load_feed(spark, t.feed_pages, f"{base}/feed")
+    out["products"] = snapshot if snapshot is not None else t.products
+    out["goods"] = (write_next_state(catalog.sync_goods(t.goods, snapshot, ts), f"{base}/goods")
+                    if snapshot is not None else t.goods)
+    out["push_fatigue"] = write_next_state(daily.reset_push_fatigue(t.push_fatigue), f"{base}/push_fatigue")
+    out["users"] = write_next_state(nightly.nightly_users(t.users, t.activity, t.follow, day), f"{base}/users")
+    out["activity"] = write_next_state(nightly.nightly_activity(t.activity, t.activity_like, t.reply),
+                                       f"{base}/activity")
+    out["contents"] = write_next_state(counters.content_like_counts(t.contents, t.content_like), f"{base}/contents")
+    return out

@@ -75,3 +75,18 @@ def test_paged_feed_source_lands_once_and_loads(spark, scratch):
     assert statuses == {1: "ok", 2: "ok", 3: "invalid", 4: "ok"}
     products = {r["goodsCode"]: r["salePrice"] for r in feed.load_products(landed).collect()}
     assert products == {f"G00{p}{i}": 1000 * i for p in (1, 2, 4) for i in (1, 2)}
+
+
+def test_nightly_refresh_equals_the_single_jobs(spark, sf001, scratch):
+    night = jobs.run_nightly_refresh(spark, sf001, os.path.join(scratch, "night"))
+    assert set(night) == {"products", "goods", "push_fatigue", "users", "activity", "contents"}
+    pairs = {
+        "users": jobs.run_nightly_users(spark, sf001),
+        "activity": jobs.run_nightly_activity(spark, sf001),
+        "contents": jobs.run_content_like_counts(spark, sf001),
+        "goods": jobs.run_nightly_goods(spark, sf001),
+        "products": jobs.run_load_products(spark, sf001),
+    }
+    for name, single in pairs.items():
+        assert normalise(night[name].collect()) == normalise(single.collect()), name
+    assert night["push_fatigue"].count() == 0
