@@ -16,7 +16,7 @@ from nightjar.operators.counters import (
     ACTIVITY_LIKES, ACTIVITY_REPLIES, CONTENT_LIKES, USER_ACTIVITY, USER_FOLLOWERS, USER_FOLLOWING,
     CountRule, live_counts, with_recount,
 )
-from nightjar.operators.relational import mark_matching
+from nightjar.operators.relational import mark_matching_small
 
 
 def orphans(child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -28,13 +28,21 @@ def orphans(child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: s
 
 
 def dangling_follows(follow: DataFrame, users: DataFrame) -> DataFrame:
-    """Live edges whose follower or followed account is not a known user, per (uid, following_uid) pair."""
+    """Live edges whose follower or followed account is not a known user, per (uid, following_uid) pair.
+
+    One account may follow, or be followed by, a large share of all edges, so the pairs are never
+    shuffled by a single end. Instead the unknown ids are found among the distinct ends (a join of
+    unique ids with unique users) and, when few enough, broadcast to mark the pairs in place.
+    """
     pairs = (follow.where(is_live("del_yn")).groupBy("uid", "following_uid")
              .agg(F.count(F.lit(1)).alias("n_rows")))
-    pairs = mark_matching(pairs, "uid", users, "uid", "__nj_src_known")
-    pairs = mark_matching(pairs, "following_uid", users, "uid", "__nj_dst_known")
-    src_unknown = F.col("uid").isNotNull() & ~F.col("__nj_src_known")
-    dst_unknown = F.col("following_uid").isNotNull() & ~F.col("__nj_dst_known")
+    ends = (pairs.select(F.col("uid").alias("__nj_id")).unionByName(pairs.select(F.col("following_uid").alias("__nj_id")))
+            .where(F.col("__nj_id").isNotNull()).distinct())
+    known = users.where(F.col("uid").isNotNull()).select(F.col("uid").alias("__nj_id"))
+    unknown = ends.join(known, "__nj_id", "left_anti")
+    pairs = mark_matching_small(pairs, "uid", unknown, "__nj_id", "__nj_src_unknown")
+    pairs = mark_matching_small(pairs, "following_uid", unknown, "__nj_id", "__nj_dst_unknown")
+    src_unknown, dst_unknown = F.col("__nj_src_unknown"), F.col("__nj_dst_unknown")
     missing = (F.when(src_unknown & dst_unknown, F.lit("both")).when(src_unknown, F.lit("follower"))
                .when(dst_unknown, F.lit("followed")))
     return pairs.where(src_unknown | dst_unknown).select("uid", "following_uid", missing.alias("missing"), "n_rows")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,15 +139,20 @@ def load_feed(spark: SparkSession, feed_pages: DataFrame, out_dir: str | None =
     new table (the previous snapshot is left as it was).
     """
     base = out_dir or new_output_folder(spark, "feed")
-    parsed = feed.parse_responses(feed_pages)
-    statuses = write_next_state(parsed.select("fetch_id", "page_no", "fetched_at", "status", "n_products"),
-                                f"{base}/status")
-    counts = {r["status"]: r["n"] for r in statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    write_next_state(parsed.where(F.col("status") == feed.INVALID).select("fetch_id", "page_no", "fetched_at", "body"),
-                     f"{base}/quarantine")
-    if not counts.get(feed.OK):
-        return statuses, None, counts
-    snapshot = write_next_state(feed.products_from_responses(parsed), f"{base}/products")
+    # The bodies are parsed once and reused by the three writes below; if an executor is lost the
+    # cached blocks are recomputed from the landed bodies.
+    parsed = feed.parse_responses(feed_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        statuses = write_next_state(parsed.select("fetch_id", "page_no", "fetched_at", "status", "n_products"),
+                                    f"{base}/status")
+        counts = {r["status"]: r["n"] for r in statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        write_next_state(parsed.where(F.col("status") == feed.INVALID)
+                         .select("fetch_id", "page_no", "fetched_at", "body"), f"{base}/quarantine")
+        if not counts.get(feed.OK):
+            return statuses, None, counts
+        snapshot = write_next_state(feed.products_from_responses(parsed), f"{base}/products")
+    finally:
+        parsed.unpersist()
     return statuses, snapshot, counts
 
 

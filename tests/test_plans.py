@@ -90,3 +90,8 @@ def test_follow_counters_share_one_pair_shuffle(spark, tables):
     df.collect()
     plan = plan_of(df)
     assert "ReusedExchange" in plan and "Reuses operator id" in plan
+
+
+def test_dangling_follows_marks_pairs_without_shuffling_them_by_one_end(tables):
+    plan = plan_of(quality.dangling_follows(tables.follow, tables.users))
+    assert plan.count("BroadcastHashJoin") >= 2
