@@ -44,6 +44,13 @@ def daily_like_counts(activity_like: DataFrame) -> DataFrame:
             .agg(F.count_distinct("id").alias("n_likes"), F.count_distinct("uid").alias("n_likers")))
 
 
+def daily_reply_counts(reply: DataFrame) -> DataFrame:
+    """Per wall-clock day of the reply: distinct live reply ids and distinct repliers."""
+    return (reply.where(is_live("del_yn") & F.col("reg_dt").isNotNull())
+            .groupBy(wall_date("reg_dt").alias("day"))
+            .agg(F.count_distinct("id").alias("n_replies"), F.count_distinct("uid").alias("n_repliers")))
+
+
 def _top(df: DataFrame, value: str, key: str, n: int, cols: list[str]) -> DataFrame:
     """The first ``n`` rows by ``value`` descending, ties by ``key`` ascending, with rank 1..n.
 
@@ -157,6 +164,11 @@ SELECT CAST(reg_dt AS DATE) AS day, count(DISTINCT id) AS n_likes, count(DISTINC
 FROM activity_like WHERE del_yn = 'N' AND reg_dt IS NOT NULL GROUP BY CAST(reg_dt AS DATE)
 """
 
+DAILY_REPLY_COUNTS_SQL = """
+SELECT CAST(reg_dt AS DATE) AS day, count(DISTINCT id) AS n_replies, count(DISTINCT uid) AS n_repliers
+FROM reply WHERE del_yn = 'N' AND reg_dt IS NOT NULL GROUP BY CAST(reg_dt AS DATE)
+"""
+
 TOP_LIKED_ACTIVITIES_SQL = """
 WITH c AS (
   SELECT a.id, a.uid,

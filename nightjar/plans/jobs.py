@@ -164,6 +164,10 @@ def run_load_products(spark: SparkSession, tables_dir: str, out_dir: str | None
     return snapshot
 
 
+def run_feed_repeated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.repeated_products(Tables(spark, tables_dir).feed_pages)
+
+
 def run_feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.field_profile(Tables(spark, tables_dir).feed_pages)
 
@@ -291,6 +295,10 @@ def run_daily_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.daily_activity_counts(Tables(spark, tables_dir).activity)
 
 
+def run_daily_reply_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_reply_counts(Tables(spark, tables_dir).reply)
+
+
 def run_daily_like_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_like_counts(Tables(spark, tables_dir).activity_like)
 
