@@ -1,6 +1,6 @@
 """The run clock of a nightly job.
 
-The reference schedule fires the streak reset at 00:05 and the catalog insert at 02:30, business
+The nightly schedule fires the streak reset at 00:05 and the catalog insert at 02:30, business
 time, and "yesterday" is the day before the run date. A job takes its clock from, in order: an
 explicit argument, the session settings ``spark.nightjar.runDate`` / ``spark.nightjar.runTs``, or
 the night of the tables folder itself, which is the date of its latest landed feed fetch (the feed
