@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightjar.operators import counters, reports
 from nightjar.plans import jobs
 from nightjar.sources.tables import Tables
+from tests.compare import data_dir
 
 
 def _within(est, exact, rel=0.10):
@@ -17,8 +18,8 @@ def _within(est, exact, rel=0.10):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_approx_follower_counts(spark, folder, sf001):
-    d = sf001.replace("sf0.01", folder)
+def test_approx_follower_counts(spark, folder):
+    d = data_dir(folder)
     t = Tables(spark, d)
     exact = {r["uid"]: r["follower_num"] for r in counters.follower_counts(t.users, t.follow).collect()}
     est = {r["uid"]: r["follower_num_est"] for r in jobs.run_approx_follower_counts(spark, d).collect()}
@@ -27,8 +28,8 @@ def test_approx_follower_counts(spark, folder, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_approx_content_likers(spark, folder, sf001):
-    d = sf001.replace("sf0.01", folder)
+def test_approx_content_likers(spark, folder):
+    d = data_dir(folder)
     t = Tables(spark, d)
     exact = {r["id"]: r["like_cnt"] for r in counters.content_like_counts(t.contents, t.content_like).collect()}
     est = {r["id"]: r["like_cnt_est"] for r in jobs.run_approx_content_likers(spark, d).collect()}
@@ -55,8 +56,8 @@ def test_approx_counts_on_a_large_group(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.001", "odd"])
-def test_follower_count_quantiles_rank_bound(spark, folder, sf001):
-    d = sf001.replace("sf0.01", folder)
+def test_follower_count_quantiles_rank_bound(spark, folder):
+    d = data_dir(folder)
     t = Tables(spark, d)
     values = sorted(r["follower_num"] for r in counters.follower_counts(t.users, t.follow).collect())
     n = len(values)
