@@ -36,23 +36,29 @@ def active_uids(activity: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     return activity.where(F.col("uid").isNotNull() & in_day_range(activity, "reg_dt", first, last)).select("uid")
 
 
-def _breaks(users: DataFrame, active_flag: str) -> F.Column:
+def _breaks(active_flag: str) -> F.Column:
     return (F.col("continue_num") > 0) & F.col("uid").isNotNull() & ~F.col(active_flag)
 
 
-def reset_streaks(users: DataFrame, activity: DataFrame, run_date: str | dt.date) -> DataFrame:
-    """The users table's next state after the nightly streak reset of ``run_date``."""
+def with_streak_reset(users: DataFrame, activity: DataFrame, run_date: str | dt.date, out: str) -> DataFrame:
+    """``users`` plus column ``out``: the streak after the reset of ``run_date`` (``continue_num`` unchanged)."""
     day = examined_day(run_date)
     marked = mark_matching(users, "uid", active_uids(activity, day, day), "uid", _ACTIVE)
-    new = F.when(_breaks(marked, _ACTIVE), F.lit(0).cast("bigint")).otherwise(F.col("continue_num"))
-    return replace_column(marked, "continue_num", new).drop(_ACTIVE)
+    new = F.when(_breaks(_ACTIVE), F.lit(0).cast("bigint")).otherwise(F.col("continue_num"))
+    return marked.withColumn(out, new).drop(_ACTIVE)
+
+
+def reset_streaks(users: DataFrame, activity: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """The users table's next state after the nightly streak reset of ``run_date``."""
+    tmp = "__nj_new_continue_num"
+    return replace_column(with_streak_reset(users, activity, run_date, tmp), "continue_num", F.col(tmp)).drop(tmp)
 
 
 def streak_reset_candidates(users: DataFrame, activity: DataFrame, run_date: str | dt.date) -> DataFrame:
     """Users whose streak the reset of ``run_date`` breaks, with the streak they lose."""
     day = examined_day(run_date)
     marked = mark_matching(users.select("uid", "continue_num"), "uid", active_uids(activity, day, day), "uid", _ACTIVE)
-    return marked.where(_breaks(marked, _ACTIVE)).select("uid", "continue_num")
+    return marked.where(_breaks(_ACTIVE)).select("uid", "continue_num")
 
 
 def replay_streak_resets(
@@ -72,7 +78,7 @@ def replay_streak_resets(
             .groupBy("uid").agg(F.count_distinct(wall_date("reg_dt")).alias("__nj_days")))
     full = days.where(F.col("__nj_days") >= n_days).select("uid")
     marked = mark_matching(users, "uid", full, "uid", _ACTIVE)
-    new = F.when(_breaks(marked, _ACTIVE), F.lit(0).cast("bigint")).otherwise(F.col("continue_num"))
+    new = F.when(_breaks(_ACTIVE), F.lit(0).cast("bigint")).otherwise(F.col("continue_num"))
     return replace_column(marked, "continue_num", new).drop(_ACTIVE)
 
 

@@ -23,8 +23,8 @@ from nightjar.operators.counters import (
     ACTIVITY_LIKES, ACTIVITY_REPLIES, CONTENT_LIKES, USER_ACTIVITY, USER_FOLLOWERS, USER_FOLLOWING,
     refresh_count, with_recount,
 )
-from nightjar.operators.daily import active_uids, examined_day, reset_streaks
-from nightjar.operators.relational import mark_matching, mark_not_in
+from nightjar.operators.daily import reset_streaks, with_streak_reset
+from nightjar.operators.relational import mark_not_in
 
 
 def nightly_users(users: DataFrame, activity: DataFrame, follow: DataFrame, run_date: str | dt.date) -> DataFrame:
@@ -55,11 +55,8 @@ def change_report(users: DataFrame, activity: DataFrame, activity_like: DataFram
                   contents: DataFrame, content_like: DataFrame, follow: DataFrame, goods: DataFrame,
                   products: DataFrame, run_date: str | dt.date, run_ts: str | dt.datetime) -> DataFrame:
     """Per rewritten counter or flag: input rows and how many of them the night changes."""
-    day = examined_day(run_date)
     u = users.select("uid", "del_yn", "continue_num", "activity_num", "following_num", "follower_num")
-    u = mark_matching(u, "uid", active_uids(activity, day, day), "uid", "__nj_active")
-    u = u.withColumn("__nj_cn", F.when((F.col("continue_num") > 0) & F.col("uid").isNotNull() & ~F.col("__nj_active"),
-                                       F.lit(0).cast("bigint")).otherwise(F.col("continue_num")))
+    u = with_streak_reset(u, activity, run_date, "__nj_cn")
     u = with_recount(u, activity, USER_ACTIVITY, "__nj_an")
     u = with_recount(u, follow, USER_FOLLOWING, "__nj_fg")
     u = with_recount(u, follow, USER_FOLLOWERS, "__nj_fr")
