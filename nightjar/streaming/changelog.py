@@ -20,9 +20,13 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
 
 
-def start_changelog(updates: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
-                    processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Run ``updates`` (a streaming aggregate) in update mode into a changelog folder."""
+def start_changelog(updates: DataFrame, folder: str, checkpoint: str, processing_time: str | None = None,
+                    query_name: str | None = None) -> StreamingQuery:
+    """Run ``updates`` (a streaming aggregate) in update mode into a changelog folder.
+
+    With ``processing_time`` the query runs continuously at that interval; otherwise it processes
+    the data available now and stops.
+    """
     spark = updates.sparkSession
     # An empty seed batch makes the folder readable before the first micro-batch lands.
     spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(f"{folder}/{BATCH}=-1")
@@ -36,7 +40,7 @@ def start_changelog(updates: DataFrame, folder: str, checkpoint: str, available_
         writer = writer.queryName(query_name)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
+    else:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 

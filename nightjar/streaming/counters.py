@@ -1,5 +1,10 @@
 """Counters kept current from streams of child rows.
 
+Every ``run_stream_*`` job processes the rows that have arrived and returns the current counts;
+with ``processing_time`` (e.g. ``"1 minute"``) it instead leaves the query running (see
+``spark.streams``). ``current(spec, spark, tables_dir, out_dir)`` reads the counts as of the
+latest finished micro-batch at any time.
+
 Each stream filters live children, removes redeliveries with a streaming de-duplication (its state
 holds the keys seen so far, so a copy arriving in a later batch or after a restart is still caught;
 no watermark drops late rows), and counts per parent key in ``update`` mode into a changelog
@@ -12,6 +17,9 @@ for large state configure the RocksDB state store provider on the session.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,67 +71,55 @@ def gated_counts(parent: DataFrame, parent_key: str, counts: DataFrame, out: str
     return j.select(p[parent_key], value.alias(out))
 
 
-class CounterStream:
-    """One streaming counter: where its state, changelog and checkpoint live, and its final table."""
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.out_dir = out_dir
-        self.changes = f"{out_dir}/changes"
-        self.checkpoint = f"{out_dir}/checkpoint"
-
-    def run(self, updates: DataFrame, available_now: bool = True):
-        q = start_changelog(updates, self.changes, self.checkpoint, available_now=available_now)
-        if available_now:
-            q.awaitTermination()
-        return q
+@dataclass(frozen=True)
+class StreamCounter:
+    """A streaming counter: its source table, its streaming aggregate and how its final table is read.
 
-    def latest(self, keys: list[str], schema: T.StructType = COUNT_SCHEMA) -> DataFrame:
-        return read_latest(self.spark, self.changes, schema, keys)
+    ``updates`` turns the stream of source rows into a streaming aggregate whose rows have
+    ``schema``; ``keys`` are its grouping columns; ``finish`` turns the latest values into the
+    result table, given the tables folder.
+    """
 
+    name: str
+    source_table: str
+    updates: Callable[[DataFrame], DataFrame]
+    schema: T.StructType
+    keys: tuple[str, ...]
+    finish: Callable[[SparkSession, str, DataFrame], DataFrame]
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return out_dir or new_output_folder(spark, name)
 
+def _changes(out_dir: str) -> str:
+    return f"{out_dir}/changes"
 
-def run_stream_activity_like_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                   source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Like counts kept current from the activity_like stream: (id, like_cnt) per activity."""
-    cs = CounterStream(spark, _out(spark, out_dir, "stream_activity_like_counts"))
-    likes = read_stream(spark, source or table_path(tables_dir, "activity_like"), max_files_per_trigger)
-    cs.run(distinct_count_updates(likes, "activity_id", ["id"]))
-    activity = spark.read.parquet(table_path(tables_dir, "activity"))
-    return gated_counts(activity, "id", cs.latest(["key"]), "like_cnt", True)
 
+def current(spec: StreamCounter, spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The counter's result as of the latest finished micro-batch (the changelog is listed now)."""
+    latest = read_latest(spark, _changes(out_dir), spec.schema, list(spec.keys))
+    return spec.finish(spark, tables_dir, latest)
 
-def run_stream_activity_reply_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                     source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reply counts kept current from the reply stream: (id, reply_cnt) per activity."""
-    cs = CounterStream(spark, _out(spark, out_dir, "stream_activity_reply_counts"))
-    replies = read_stream(spark, source or table_path(tables_dir, "reply"), max_files_per_trigger)
-    cs.run(distinct_count_updates(replies, "activity_id", ["id"]))
-    activity = spark.read.parquet(table_path(tables_dir, "activity"))
-    return gated_counts(activity, "id", cs.latest(["key"]), "reply_cnt", True)
 
+def run_stream(spec: StreamCounter, spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+               source: str | None = None, max_files_per_trigger: int | None = None,
+               processing_time: str | None = None) -> DataFrame:
+    """Start the counter's stream over ``source`` (default: its table in ``tables_dir``).
 
-def run_stream_content_like_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                   source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct likers per content kept current from the content_like stream: (id, like_cnt)."""
-    cs = CounterStream(spark, _out(spark, out_dir, "stream_content_like_counts"))
-    likes = read_stream(spark, source or table_path(tables_dir, "content_like"), max_files_per_trigger)
-    cs.run(distinct_count_updates(likes, "content_id", ["content_id", "uid"]))
-    contents = spark.read.parquet(table_path(tables_dir, "contents"))
-    return gated_counts(contents, "id", cs.latest(["key"]), "like_cnt", True)
+    Without ``processing_time`` the rows available now are processed and the query stops; with it
+    the query keeps running. Progress lives in ``<out_dir>/checkpoint``: running again with the same
+    ``out_dir`` continues where the last run stopped.
+    """
+    out = out_dir or new_output_folder(spark, spec.name)
+    rows = read_stream(spark, source or table_path(tables_dir, spec.source_table), max_files_per_trigger)
+    query = start_changelog(spec.updates(rows), _changes(out), f"{out}/checkpoint", processing_time=processing_time)
+    if processing_time is None:
+        query.awaitTermination()
+    return current(spec, spark, tables_dir, out)
 
 
-def run_stream_user_activity_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                    source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live activity per user kept current from the activity stream: (uid, activity_num)."""
-    cs = CounterStream(spark, _out(spark, out_dir, "stream_user_activity_counts"))
-    activity = read_stream(spark, source or table_path(tables_dir, "activity"), max_files_per_trigger)
-    cs.run(distinct_count_updates(activity, "uid", ["id"]))
-    users = spark.read.parquet(table_path(tables_dir, "users"))
-    return gated_counts(users, "uid", cs.latest(["key"]), "activity_num", True)
+def _parent_counts(parent_table: str, parent_key: str, out: str, require_live_parent: bool):
+    def finish(spark: SparkSession, tables_dir: str, latest: DataFrame) -> DataFrame:
+        parent = spark.read.parquet(table_path(tables_dir, parent_table))
+        return gated_counts(parent, parent_key, latest, out, require_live_parent)
+    return finish
 
 
 FOLLOW_SCHEMA = T.StructType([T.StructField("role", T.StringType()), T.StructField("key", T.LongType()),
@@ -144,14 +140,8 @@ def follow_updates(follow: DataFrame) -> DataFrame:
     return roles.groupBy("role", "key").agg(F.count(F.lit(1)).alias("n"))
 
 
-def run_stream_follow_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Following and follower counts kept current from the follow stream: (uid, following_num, follower_num)."""
-    cs = CounterStream(spark, _out(spark, out_dir, "stream_follow_counts"))
-    follow = read_stream(spark, source or table_path(tables_dir, "follow"), max_files_per_trigger)
-    cs.run(follow_updates(follow))
-    latest = cs.latest(["role", "key"], FOLLOW_SCHEMA)
-    users = spark.read.parquet(table_path(tables_dir, "users")).select("uid", "del_yn")
+def _follow_finish(spark: SparkSession, tables_dir: str, latest: DataFrame) -> DataFrame:
+    users = spark.read.parquet(table_path(tables_dir, "users")).select("uid")
     following = latest.where(F.col("role") == "following").select(F.col("key").alias("__nj_k1"), F.col("n").alias("__nj_n1"))
     follower = latest.where(F.col("role") == "follower").select(F.col("key").alias("__nj_k2"), F.col("n").alias("__nj_n2"))
     j = users.join(following, users["uid"] == following["__nj_k1"], "left").join(
@@ -164,19 +154,16 @@ PUSH_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField("d
                             T.StructField("push_type", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def run_stream_daily_push_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                 source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pushes per user per day kept current from the push log stream: (uid, day, n_pushes, n_types).
+def push_updates(pushes: DataFrame) -> DataFrame:
+    """Streaming: rows per (uid, day, push_type); repeated rows count, as in the batch report.
 
-    The stream counts rows per (uid, day, push_type); repeated rows count, as in the batch report.
-    Late rows for an earlier day still land on that day because no watermark evicts a day.
+    No watermark evicts a day, so a row arriving late for an earlier day still lands on that day.
     """
-    cs = CounterStream(spark, _out(spark, out_dir, "stream_daily_push_counts"))
-    pushes = read_stream(spark, source or table_path(tables_dir, "push_fatigue"), max_files_per_trigger)
-    updates = (pushes.where(F.col("uid").isNotNull() & F.col("sent_dt").isNotNull())
-               .groupBy("uid", wall_date("sent_dt").alias("day"), "push_type").agg(F.count(F.lit(1)).alias("n")))
-    cs.run(updates)
-    latest = cs.latest(["uid", "day", "push_type"], PUSH_SCHEMA)
+    return (pushes.where(F.col("uid").isNotNull() & F.col("sent_dt").isNotNull())
+            .groupBy("uid", wall_date("sent_dt").alias("day"), "push_type").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _push_finish(spark: SparkSession, tables_dir: str, latest: DataFrame) -> DataFrame:
     return latest.groupBy("uid", "day").agg(F.sum("n").cast("bigint").alias("n_pushes"),
                                             F.count("push_type").alias("n_types"))
 
@@ -185,19 +172,68 @@ DAY_USER_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructFiel
                                 T.StructField("n", T.LongType())])
 
 
-def run_stream_daily_activity_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                     source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live activity and distinct authors per day kept current from the activity stream.
-
-    The stream keeps distinct activity ids per (day, uid); a day's activity count is the sum over
-    its authors and its author count is the number of non-NULL authors.
-    """
-    cs = CounterStream(spark, _out(spark, out_dir, "stream_daily_activity_counts"))
-    activity = read_stream(spark, source or table_path(tables_dir, "activity"), max_files_per_trigger)
+def day_user_updates(activity: DataFrame) -> DataFrame:
+    """Streaming: distinct live activity ids per (day, uid); a day sums over its authors."""
     live = (activity.where(is_live("del_yn") & F.col("reg_dt").isNotNull() & F.col("id").isNotNull())
             .select("id", "uid", "reg_dt").dropDuplicates(["id"]))
-    cs.run(live.groupBy(wall_date("reg_dt").alias("day"), "uid").agg(F.count(F.lit(1)).alias("n")))
-    latest = cs.latest(["day", "uid"], DAY_USER_SCHEMA)
-    return latest.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_activity"),
-                                     F.count("uid").alias("n_users"))
+    return live.groupBy(wall_date("reg_dt").alias("day"), "uid").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _day_finish(spark: SparkSession, tables_dir: str, latest: DataFrame) -> DataFrame:
+    return latest.groupBy("day").agg(F.sum("n").cast("bigint").alias("n_activity"), F.count("uid").alias("n_users"))
+
+
+ACTIVITY_LIKES_STREAM = StreamCounter(
+    "stream_activity_like_counts", "activity_like", lambda rows: distinct_count_updates(rows, "activity_id", ["id"]),
+    COUNT_SCHEMA, ("key",), _parent_counts("activity", "id", "like_cnt", True))
+ACTIVITY_REPLIES_STREAM = StreamCounter(
+    "stream_activity_reply_counts", "reply", lambda rows: distinct_count_updates(rows, "activity_id", ["id"]),
+    COUNT_SCHEMA, ("key",), _parent_counts("activity", "id", "reply_cnt", True))
+CONTENT_LIKES_STREAM = StreamCounter(
+    "stream_content_like_counts", "content_like",
+    lambda rows: distinct_count_updates(rows, "content_id", ["content_id", "uid"]),
+    COUNT_SCHEMA, ("key",), _parent_counts("contents", "id", "like_cnt", True))
+USER_ACTIVITY_STREAM = StreamCounter(
+    "stream_user_activity_counts", "activity", lambda rows: distinct_count_updates(rows, "uid", ["id"]),
+    COUNT_SCHEMA, ("key",), _parent_counts("users", "uid", "activity_num", True))
+FOLLOW_STREAM = StreamCounter("stream_follow_counts", "follow", follow_updates, FOLLOW_SCHEMA, ("role", "key"),
+                              _follow_finish)
+DAILY_PUSH_STREAM = StreamCounter("stream_daily_push_counts", "push_fatigue", push_updates, PUSH_SCHEMA,
+                                  ("uid", "day", "push_type"), _push_finish)
+DAILY_ACTIVITY_STREAM = StreamCounter("stream_daily_activity_counts", "activity", day_user_updates, DAY_USER_SCHEMA,
+                                      ("day", "uid"), _day_finish)
+
+
+def run_stream_activity_like_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Like counts kept current from the activity_like stream: (id, like_cnt) per activity."""
+    return run_stream(ACTIVITY_LIKES_STREAM, spark, tables_dir, out_dir, **options)
+
+
+def run_stream_activity_reply_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Reply counts kept current from the reply stream: (id, reply_cnt) per activity."""
+    return run_stream(ACTIVITY_REPLIES_STREAM, spark, tables_dir, out_dir, **options)
+
+
+def run_stream_content_like_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Distinct likers per content kept current from the content_like stream: (id, like_cnt)."""
+    return run_stream(CONTENT_LIKES_STREAM, spark, tables_dir, out_dir, **options)
+
+
+def run_stream_user_activity_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Live activity per user kept current from the activity stream: (uid, activity_num)."""
+    return run_stream(USER_ACTIVITY_STREAM, spark, tables_dir, out_dir, **options)
+
+
+def run_stream_follow_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Following and follower counts kept current from the follow stream: (uid, following_num, follower_num)."""
+    return run_stream(FOLLOW_STREAM, spark, tables_dir, out_dir, **options)
+
+
+def run_stream_daily_push_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Pushes per user per day kept current from the push log stream: (uid, day, n_pushes, n_types)."""
+    return run_stream(DAILY_PUSH_STREAM, spark, tables_dir, out_dir, **options)
+
 
+def run_stream_daily_activity_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Live activity and distinct authors per day kept current from the activity stream."""
+    return run_stream(DAILY_ACTIVITY_STREAM, spark, tables_dir, out_dir, **options)

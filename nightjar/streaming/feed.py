@@ -18,7 +18,7 @@ from nightjar.sources.tables import table_path
 from nightjar.streaming.counters import read_stream
 
 
-def start_feed_ingest(responses: DataFrame, out_dir: str, available_now: bool = True):
+def start_feed_ingest(responses: DataFrame, out_dir: str, processing_time: str | None = None):
     """Start the ingest of a stream of responses (fetch_id, page_no, fetched_at, body)."""
     spark = responses.sparkSession
     products_dir, quarantine_dir = f"{out_dir}/products", f"{out_dir}/quarantine"
@@ -36,7 +36,10 @@ def start_feed_ingest(responses: DataFrame, out_dir: str, available_now: bool =
 
     unique = responses.dropDuplicates(["fetch_id"])
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
@@ -46,9 +49,16 @@ def read_ingested_products(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_stream_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the landed responses as a stream and return the products ingested."""
+                           source: str | None = None, max_files_per_trigger: int | None = None,
+                           processing_time: str | None = None) -> DataFrame:
+    """Ingest the landed responses as a stream and return the products ingested.
+
+    Without ``processing_time`` it processes what has arrived and stops; with it the query keeps
+    running (see ``spark.streams``) and the returned DataFrame reads the products ingested so far.
+    """
     out = out_dir or new_output_folder(spark, "stream_feed_ingest")
     responses = read_stream(spark, source or table_path(tables_dir, "feed_pages"), max_files_per_trigger)
-    start_feed_ingest(responses, out).awaitTermination()
+    query = start_feed_ingest(responses, out, processing_time)
+    if processing_time is None:
+        query.awaitTermination()
     return read_ingested_products(spark, out)

@@ -107,3 +107,24 @@ def test_feed_ingest_restart_and_redelivery(spark, sf001, scratch):
     assert normalise(final.collect()) == normalise(feed.load_products(t.feed_pages).collect())
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch_id")
     assert normalise(quarantined.collect()) == normalise(feed.quarantine(t.feed_pages).collect())
+
+
+def test_continuous_counts_follow_new_files(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    stream_dir = _stage(spark, t.reply, scratch, parts=3)
+    release = _hold_back(stream_dir, 1)
+    out = os.path.join(scratch, "out")
+    before = {q.id for q in spark.streams.active}
+    sc.run_stream_activity_reply_counts(spark, sf001, out, source=stream_dir, processing_time="1 second")
+    query = [q for q in spark.streams.active if q.id not in before][0]
+    try:
+        query.processAllAvailable()
+        partial = sum(r["reply_cnt"] for r in sc.current(sc.ACTIVITY_REPLIES_STREAM, spark, sf001, out).collect())
+        release()
+        query.processAllAvailable()
+        final = sc.current(sc.ACTIVITY_REPLIES_STREAM, spark, sf001, out)
+        expected = counters.activity_reply_counts(t.activity, t.reply).select("id", "reply_cnt")
+        assert normalise(final.collect()) == normalise(expected.collect())
+        assert partial <= sum(r["reply_cnt"] for r in expected.collect())
+    finally:
+        query.stop()
