@@ -39,7 +39,9 @@ def dangling_follows(follow: DataFrame, users: DataFrame) -> DataFrame:
     ends = (pairs.select(F.col("uid").alias("__nj_id")).unionByName(pairs.select(F.col("following_uid").alias("__nj_id")))
             .where(F.col("__nj_id").isNotNull()).distinct())
     known = users.where(F.col("uid").isNotNull()).select(F.col("uid").alias("__nj_id"))
-    unknown = ends.join(known, "__nj_id", "left_anti")
+    # Checkpointed (in the shared checkpoint folder): the small id set is counted and broadcast
+    # twice, and its lineage reaches back over the whole follow table.
+    unknown = ends.join(known, "__nj_id", "left_anti").checkpoint(eager=True)
     pairs = mark_matching_small(pairs, "uid", unknown, "__nj_id", "__nj_src_unknown")
     pairs = mark_matching_small(pairs, "following_uid", unknown, "__nj_id", "__nj_dst_unknown")
     src_unknown, dst_unknown = F.col("__nj_src_unknown"), F.col("__nj_dst_unknown")
