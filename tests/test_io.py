@@ -90,3 +90,11 @@ def test_nightly_refresh_equals_the_single_jobs(spark, sf001, scratch):
     for name, single in pairs.items():
         assert normalise(night[name].collect()) == normalise(single.collect()), name
     assert night["push_fatigue"].count() == 0
+
+
+def test_command_line_job(spark, sf001, scratch, capsys):
+    from nightjar.__main__ import main
+
+    out = os.path.join(scratch, "drift")
+    assert main(["job", "counter_drift_contents", "--tables", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["id", "stored_like_cnt", "like_cnt"]
