@@ -40,18 +40,25 @@ PRODUCTS = T.StructType([T.StructField(f, feed_field_type(f)) for f in FEED_FIEL
 # Feed products are parsed with every field as text; numbers are read afterwards (functions.numbers).
 RAW_PRODUCT = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
 
+# The column Spark fills with the raw text of a body that is not well-formed JSON.
+CORRUPT = "_corrupt_record"
+
 # A response body: {"code": "0000", "message": ..., "result": {"listNum": n, "goodsList": [...]}}.
+# Each product is kept as its own JSON text, so one odd element never spoils the whole list.
 ENVELOPE = T.StructType([
     T.StructField("code", T.StringType()),
-    T.StructField("result", T.StructType([T.StructField("goodsList", T.ArrayType(RAW_PRODUCT))])),
+    T.StructField("result", T.StructType([T.StructField("goodsList", T.ArrayType(T.StringType()))])),
+    T.StructField(CORRUPT, T.StringType()),
 ])
 
-# The same envelope, keeping each product as its raw JSON text (for field-level diagnostics).
-ENVELOPE_TEXT = T.StructType([
-    T.StructField("code", T.StringType()),
-    T.StructField("result", T.StructType([T.StructField("goodsList", T.ArrayType(T.StringType()))])),
+# The same body with every field as text: any well-formed JSON fits, so only malformed JSON is
+# flagged as corrupt. Used to tell a malformed body from one whose result or list has another type.
+LOOSE_ENVELOPE = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("result", T.StringType()), T.StructField(CORRUPT, T.StringType()),
 ])
 
+RESULT_OBJECT = T.StructType([T.StructField("goodsList", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+
 # Snapshot field -> catalog column for products appended to the catalog.
 NEW_GOODS_COLUMNS: tuple[tuple[str, str], ...] = (
     ("goodsName", "goods_name"), ("goodsCode", "goods_code"), ("goodsImgS", "goods_img_s"),

@@ -196,6 +196,11 @@ BODIES = [
     ('{"code":0,"result":{"goodsList":[{"goodsCode":"A"}]}}', "invalid", 0),
     ('not json', "invalid", 0),
     ('{"code":"0000","result":{"goodsList":[{"goodsCode":"C"', "invalid", 0),
+    ('{"code":"0000","result":{"goodsList":[{"goodsCode":"D"}]}', "invalid", 0),
+    ('{"code":"0000","result":{"goodsList":[{"goodsCode":"E"}]}} trailing', "invalid", 0),
+    ('{"code":"0000","result":[1]}', "invalid", 0),
+    ('{"code":"0000","result":{"goodsList":{"goodsCode":"F"}}}', "empty", 0),
+    (' \n{"code":"0000","result":{"goodsList":[7, {"goodsCode":"G"}, null]}}\n', "ok", 3),
 ]
 
 
@@ -214,8 +219,11 @@ def test_feed_envelope_statuses(spark):
 
 def test_feed_products_and_numbers(spark):
     pages = _pages(spark, [b for b, _, _ in BODIES])
-    rows = {r["goodsCode"]: r for r in feed.load_products(pages).collect()}
-    assert set(rows) == {"A", "B"}
+    loaded = feed.load_products(pages).collect()
+    assert len(loaded) == 5
+    rows = {r["goodsCode"]: r for r in loaded}
+    assert set(rows) == {"A", "B", "G", None}
+    assert all(v is None for v in rows[None].asDict().values())
     assert rows["A"]["salePrice"] == 4500 and rows["B"]["salePrice"] == 4500 and rows["B"]["goodsName"] == "커피"
     assert rows["A"]["goodsName"] is None
 
