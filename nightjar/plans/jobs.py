@@ -23,51 +23,61 @@ from nightjar.sources.tables import Tables
 # Counter reconciliation ---------------------------------------------------------------------------
 
 def run_activity_like_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write activity with like_cnt recomputed from live like ids; return the written copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(counters.activity_like_counts(t.activity, t.activity_like), out_dir, "activity")
 
 
 def run_activity_reply_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write activity with reply_cnt recomputed from live reply ids; return the written copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(counters.activity_reply_counts(t.activity, t.reply), out_dir, "activity")
 
 
 def run_content_like_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write contents with like_cnt recomputed as distinct live likers; return the written copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(counters.content_like_counts(t.contents, t.content_like), out_dir, "contents")
 
 
 def run_user_activity_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write users with activity_num recomputed from live activity; return the written copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(counters.user_activity_counts(t.users, t.activity), out_dir, "users")
 
 
 def run_following_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write users with following_num recomputed from live edges; return the written copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(counters.following_counts(t.users, t.follow), out_dir, "users")
 
 
 def run_follower_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write users with follower_num recomputed from live edges; return the written copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(counters.follower_counts(t.users, t.follow), out_dir, "users")
 
 
 def run_counter_drift_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose stored activity, following or follower counts disagree with a recount."""
     t = Tables(spark, tables_dir)
     return quality.counter_drift_users(t.users, t.activity, t.follow)
 
 
 def run_counter_drift_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities whose stored like or reply counts disagree with a recount."""
     t = Tables(spark, tables_dir)
     return quality.counter_drift_activity(t.activity, t.activity_like, t.reply)
 
 
 def run_counter_drift_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contents whose stored like count disagrees with a recount."""
     t = Tables(spark, tables_dir)
     return quality.counter_drift_contents(t.contents, t.content_like)
 
 
 def run_live_children_of_deleted_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parents forced to 0 because they are not live, though live children point at them."""
     t = Tables(spark, tables_dir)
     parts = [
         quality.live_children_of_deleted_parents(t.users, "uid", t.activity, counters.USER_ACTIVITY, "activity"),
@@ -85,6 +95,7 @@ def run_live_children_of_deleted_parents(spark: SparkSession, tables_dir: str) -
 
 def run_reset_streaks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       run_date: str | dt.date | None = None) -> DataFrame:
+    """Write users after the nightly streak reset of the run date; return the written copy."""
     t = Tables(spark, tables_dir)
     day = resolve_run_date(spark, t, run_date)
     return write_next_state(daily.reset_streaks(t.users, t.activity, day), out_dir, "users")
@@ -102,11 +113,13 @@ def run_replay_streak_resets(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def run_streak_reset_candidates(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
+    """Users whose positive streak the reset of the run date breaks."""
     t = Tables(spark, tables_dir)
     return daily.streak_reset_candidates(t.users, t.activity, resolve_run_date(spark, t, run_date))
 
 
 def run_yesterday_active_users(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
+    """Users with any activity on the day before the run date (the set that keeps streaks)."""
     t = Tables(spark, tables_dir)
     return daily.yesterday_active_users(t.activity, t.users, resolve_run_date(spark, t, run_date))
 
@@ -118,16 +131,19 @@ def run_reset_push_fatigue(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def run_daily_push_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pushes and distinct push types per user and day, before the log is emptied."""
     return daily.daily_push_counts(Tables(spark, tables_dir).push_fatigue)
 
 
 # Feed ---------------------------------------------------------------------------------------------
 
 def run_feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct landed response classified as ok, empty or invalid, with its product count."""
     return feed.classify_responses(Tables(spark, tables_dir).feed_pages)
 
 
 def run_feed_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the responses that fail the envelope check, unchanged; return the written copy."""
     return write_next_state(feed.quarantine(Tables(spark, tables_dir).feed_pages), out_dir, "feed_quarantine")
 
 
@@ -157,6 +173,7 @@ def load_feed(spark: SparkSession, feed_pages: DataFrame, out_dir: str | None =
 
 
 def run_load_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the night's responses, write status, quarantine and snapshot; return the snapshot."""
     t = Tables(spark, tables_dir)
     _, snapshot, _ = load_feed(spark, t.feed_pages, out_dir)
     if snapshot is None:
@@ -165,20 +182,24 @@ def run_load_products(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def run_feed_repeated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor codes listed more than once in the night's valid responses."""
     return feed.repeated_products(Tables(spark, tables_dir).feed_pages)
 
 
 def run_feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed field: loaded products and how many lack a readable value."""
     return feed.field_profile(Tables(spark, tables_dir).feed_pages)
 
 
 def run_feed_type_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded products whose numeric fields cannot be read as numbers, with the raw JSON."""
     return feed.type_errors(Tables(spark, tables_dir).feed_pages)
 
 
 # Catalog ------------------------------------------------------------------------------------------
 
 def run_delist_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write goods with missing snapshot codes taken off sale; return the written copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(catalog.delist_products(t.goods, t.products), out_dir, "goods")
 
@@ -194,40 +215,48 @@ def run_add_new_products(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def run_sync_goods(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    run_ts: str | dt.datetime | None = None) -> DataFrame:
+    """Write goods delisted and extended with new snapshot codes; return the written copy."""
     t = Tables(spark, tables_dir)
     ts = resolve_run_ts(spark, t, run_ts)
     return write_next_state(catalog.sync_goods(t.goods, t.products, ts), out_dir, "goods")
 
 
 def run_goods_codes_missing_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog codes the snapshot no longer carries, with row and on-sale counts."""
     t = Tables(spark, tables_dir)
     return catalog.codes_missing_from_snapshot(t.goods, t.products)
 
 
 def run_duplicate_goods_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog codes stored in two or more rows."""
     return catalog.duplicate_goods_codes(Tables(spark, tables_dir).goods)
 
 
 def run_duplicate_snapshot_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot codes listed two or more times, with their distinct sale prices."""
     return catalog.duplicate_snapshot_codes(Tables(spark, tables_dir).products)
 
 
 def run_stale_goods_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes whose catalog prices differ from the snapshot's (never updated by the sync)."""
     t = Tables(spark, tables_dir)
     return catalog.stale_goods_prices(t.goods, t.products)
 
 
 def run_goods_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code: rows in the catalog, rows in the snapshot, and whether both hold it."""
     t = Tables(spark, tables_dir)
     return catalog.goods_snapshot_diff(t.goods, t.products)
 
 
 def run_goods_status_summary(spark: SparkSession, tables_dir: str, run_ts: str | dt.datetime | None = None) -> DataFrame:
+    """Rows per sale and delete flag after the sync, and how many the sync appended."""
     t = Tables(spark, tables_dir)
     return catalog.goods_status_summary(t.goods, t.products, resolve_run_ts(spark, t, run_ts))
 
 
 def run_new_goods_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot rows the sync will append, per brand."""
     t = Tables(spark, tables_dir)
     return catalog.new_goods_by_brand(t.goods, t.products)
 
@@ -235,43 +264,52 @@ def run_new_goods_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Data checks --------------------------------------------------------------------------------------
 
 def run_orphan_activity_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likes pointing at activity that does not exist, per missing id."""
     t = Tables(spark, tables_dir)
     return quality.orphans(t.activity_like, "activity_id", t.activity, "id")
 
 
 def run_orphan_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies pointing at activity that does not exist, per missing id."""
     t = Tables(spark, tables_dir)
     return quality.orphans(t.reply, "activity_id", t.activity, "id")
 
 
 def run_orphan_content_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content likes pointing at contents that do not exist, per missing id."""
     t = Tables(spark, tables_dir)
     return quality.orphans(t.content_like, "content_id", t.contents, "id")
 
 
 def run_orphan_activity_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity whose author is not a known user, per unknown uid."""
     t = Tables(spark, tables_dir)
     return quality.orphans(t.activity, "uid", t.users, "uid")
 
 
 def run_dangling_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live follow pairs whose follower or followed account is unknown."""
     t = Tables(spark, tables_dir)
     return quality.dangling_follows(t.follow, t.users)
 
 
 def run_duplicate_like_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like ids held by two or more rows, and how many distinct rows they are."""
     return quality.duplicate_like_ids(Tables(spark, tables_dir).activity_like)
 
 
 def run_duplicate_follow_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow pairs stored two or more times."""
     return quality.duplicate_follow_edges(Tables(spark, tables_dir).follow)
 
 
 def run_self_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with a live edge to themselves."""
     return quality.self_follows(Tables(spark, tables_dir).follow)
 
 
 def run_hot_key_report(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of a child table's rows (skew to plan for)."""
     t = Tables(spark, tables_dir)
     parts = [quality.hot_keys(t[name], name, column, min_share) for name, column in quality.HOT_KEY_COLUMNS]
     out = parts[0]
@@ -281,6 +319,7 @@ def run_hot_key_report(spark: SparkSession, tables_dir: str, min_share: float =
 
 
 def run_flag_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored spelling of the Y/N flags with its row count."""
     t = Tables(spark, tables_dir)
     parts = [quality.flag_profile(t[name], name, column) for name, column in quality.FLAG_COLUMNS]
     out = parts[0]
@@ -292,55 +331,67 @@ def run_flag_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports ------------------------------------------------------------------------------------------
 
 def run_daily_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live activity and distinct authors per calendar day."""
     return reports.daily_activity_counts(Tables(spark, tables_dir).activity)
 
 
 def run_daily_reply_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live replies and distinct repliers per calendar day."""
     return reports.daily_reply_counts(Tables(spark, tables_dir).reply)
 
 
 def run_daily_like_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live likes and distinct likers per calendar day."""
     return reports.daily_like_counts(Tables(spark, tables_dir).activity_like)
 
 
 def run_top_liked_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 activities with the most live likes."""
     t = Tables(spark, tables_dir)
     return reports.top_liked_activities(t.activity, t.activity_like)
 
 
 def run_top_followed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 users with the most followers."""
     t = Tables(spark, tables_dir)
     return reports.top_followed_users(t.users, t.follow)
 
 
 def run_user_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: recomputed activity, likes and replies received, following and followers."""
     t = Tables(spark, tables_dir)
     return reports.user_engagement_summary(t.users, t.activity, t.activity_like, t.reply, t.follow)
 
 
 def run_mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accounts following each other through live edges."""
     return reports.mutual_follows(Tables(spark, tables_dir).follow)
 
 
 def run_repeat_content_likers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People holding several live likes on the same content."""
     return reports.repeat_content_likers(Tables(spark, tables_dir).content_like)
 
 
 def run_approx_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated follower count per user (Theta sketch; exact for small counts)."""
     t = Tables(spark, tables_dir)
     return reports.approx_follower_counts(t.users, t.follow)
 
 
 def run_approx_content_likers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct live likers per content (Theta sketch)."""
     t = Tables(spark, tables_dir)
     return reports.approx_content_likers(t.contents, t.content_like)
 
 
 def run_approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors of live activity per day (Theta sketch)."""
     return reports.approx_daily_active_users(Tables(spark, tables_dir).activity)
 
 
 def run_follower_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of recomputed follower counts over all users."""
     t = Tables(spark, tables_dir)
     return reports.follower_count_quantiles(t.users, t.follow)
 
@@ -349,12 +400,14 @@ def run_follower_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_nightly_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       run_date: str | dt.date | None = None) -> DataFrame:
+    """Write users after one night (streaks, activity, following, followers); return the copy."""
     t = Tables(spark, tables_dir)
     day = resolve_run_date(spark, t, run_date)
     return write_next_state(nightly.nightly_users(t.users, t.activity, t.follow, day), out_dir, "users")
 
 
 def run_nightly_activity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write activity after one night (like and reply counts); return the copy."""
     t = Tables(spark, tables_dir)
     return write_next_state(nightly.nightly_activity(t.activity, t.activity_like, t.reply), out_dir, "activity")
 
@@ -373,6 +426,7 @@ def run_nightly_goods(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def run_nightly_change_report(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None,
                               run_ts: str | dt.datetime | None = None) -> DataFrame:
+    """Per counter or flag the night rewrites: input rows and how many change."""
     t = Tables(spark, tables_dir)
     day = resolve_run_date(spark, t, run_date)
     ts = resolve_run_ts(spark, t, run_ts)
