@@ -30,16 +30,17 @@ def _ts_literal(run_ts: str | dt.datetime):
     return F.lit(text).cast("timestamp_ntz")
 
 
-def delist_products(goods: DataFrame, products: DataFrame) -> DataFrame:
+def delist_products(goods: DataFrame, products: DataFrame, collation: str | None = None) -> DataFrame:
     """The catalog's next state: rows whose code the snapshot lacks get ``sale_yn = 'N'``."""
-    marked = mark_not_in(goods, "goods_code", products, "goodsCode", _MISSING)
+    marked = mark_not_in(goods, "goods_code", products, "goodsCode", _MISSING, collation)
     new = F.when(F.col(_MISSING), F.lit("N")).otherwise(F.col("sale_yn"))
     return replace_column(marked, "sale_yn", new).drop(_MISSING)
 
 
-def new_goods_rows(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+def new_goods_rows(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime,
+                   collation: str | None = None) -> DataFrame:
     """Snapshot rows whose code the catalog lacks, as catalog rows with the insert defaults."""
-    fresh = filter_not_in(products, "goodsCode", goods, "goods_code")
+    fresh = filter_not_in(products, "goodsCode", goods, "goods_code", collation)
     ts = _ts_literal(run_ts)
     copied = {dst: F.col(src) for src, dst in NEW_GOODS_COLUMNS}
     defaults = {
@@ -54,19 +55,21 @@ def new_goods_rows(goods: DataFrame, products: DataFrame, run_ts: str | dt.datet
     return fresh.select(*cols)
 
 
-def add_new_products(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+def add_new_products(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime,
+                     collation: str | None = None) -> DataFrame:
     """The catalog's next state: every existing row unchanged, plus the new snapshot products."""
-    return goods.unionByName(new_goods_rows(goods, products, run_ts))
+    return goods.unionByName(new_goods_rows(goods, products, run_ts, collation))
 
 
-def sync_goods(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime, flag_new: bool = False) -> DataFrame:
+def sync_goods(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime, flag_new: bool = False,
+               collation: str | None = None) -> DataFrame:
     """Delist missing codes, then append new ones, as one next state.
 
     The order does not matter: delisting changes no codes, and appended rows are already off sale.
     With ``flag_new`` a boolean column ``__nj_new`` marks the appended rows.
     """
-    kept = delist_products(goods, products)
-    added = new_goods_rows(goods, products, run_ts)
+    kept = delist_products(goods, products, collation)
+    added = new_goods_rows(goods, products, run_ts, collation)
     if flag_new:
         kept = kept.withColumn(NEW_FLAG, F.lit(False))
         added = added.withColumn(NEW_FLAG, F.lit(True))

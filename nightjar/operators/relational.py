@@ -22,34 +22,45 @@ def _null_profile(right: DataFrame, right_col: str) -> tuple[int, int]:
     return int(row["n"]), int(row["nn"])
 
 
-def distinct_keys(df: DataFrame, column: str, key_name: str = _KEY) -> DataFrame:
+def _key(column: str, collation: str | None) -> Column:
+    """A comparison key: the column itself (binary), or the column under a Spark collation."""
+    return F.col(column) if collation is None else F.collate(F.col(column), collation)
+
+
+def distinct_keys(df: DataFrame, column: str, key_name: str = _KEY, collation: str | None = None) -> DataFrame:
     """Distinct non-NULL values of ``column`` with a TRUE marker column, for left joins that must not multiply rows."""
-    return (df.where(F.col(column).isNotNull()).select(F.col(column).alias(key_name)).distinct()
+    return (df.where(F.col(column).isNotNull()).select(_key(column, collation).alias(key_name)).distinct()
             .withColumn(_HIT, F.lit(True)))
 
 
-def mark_not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str, out: str) -> DataFrame:
-    """``left`` plus a boolean column ``out`` that is TRUE exactly where ``left_col NOT IN right.right_col`` is TRUE."""
+def mark_not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str, out: str,
+                collation: str | None = None) -> DataFrame:
+    """``left`` plus a boolean column ``out`` that is TRUE exactly where ``left_col NOT IN right.right_col`` is TRUE.
+
+    Values compare binary (case, spaces and Unicode form matter) unless a Spark ``collation`` such
+    as ``"UTF8_LCASE"`` is given, which applies to both sides.
+    """
     n, nn = _null_profile(right, right_col)
     if n == 0:
         return left.withColumn(out, F.lit(True))
     if nn < n:
         return left.withColumn(out, F.lit(False))
-    keys = distinct_keys(right, right_col)
-    joined = left.join(keys, left[left_col] == keys[_KEY], "left")
+    keys = distinct_keys(right, right_col, collation=collation)
+    joined = left.join(keys, _key(left_col, collation) == keys[_KEY], "left")
     flag = F.col(left_col).isNotNull() & keys[_HIT].isNull()
     return joined.select(*[left[c] for c in left.columns], flag.alias(out))
 
 
-def filter_not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:
-    """Rows of ``left`` for which ``left_col NOT IN (SELECT right_col FROM right)`` is TRUE."""
+def filter_not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
+                  collation: str | None = None) -> DataFrame:
+    """Rows of ``left`` for which ``left_col NOT IN (SELECT right_col FROM right)`` is TRUE (see ``mark_not_in``)."""
     n, nn = _null_profile(right, right_col)
     if n == 0:
         return left
     if nn < n:
         return left.where(F.lit(False))
-    keys = right.where(F.col(right_col).isNotNull()).select(F.col(right_col).alias(_KEY))
-    return left.where(F.col(left_col).isNotNull()).join(keys, left[left_col] == keys[_KEY], "left_anti")
+    keys = right.where(F.col(right_col).isNotNull()).select(_key(right_col, collation).alias(_KEY))
+    return left.where(F.col(left_col).isNotNull()).join(keys, _key(left_col, collation) == keys[_KEY], "left_anti")
 
 
 def mark_matching(left: DataFrame, left_col: str, keys: DataFrame, key_col: str, out: str) -> DataFrame:

@@ -258,3 +258,13 @@ def test_push_fatigue_reset_keeps_schema(spark):
     once = daily.reset_push_fatigue(log)
     twice = daily.reset_push_fatigue(once)
     assert once.schema == log.schema and once.count() == 0 and twice.count() == 0
+
+
+def test_case_insensitive_codes_with_a_collation(spark):
+    goods, products = _goods(spark, ["a1", "B2 ", "c3"]), _products(spark, ["A1", "b2 ", "D4"])
+    binary = {r["goods_code"]: r["sale_yn"] for r in catalog.delist_products(goods, products).collect()}
+    lcase = {r["goods_code"]: r["sale_yn"] for r in catalog.delist_products(goods, products, "UTF8_LCASE").collect()}
+    assert binary == {"a1": "N", "B2 ": "N", "c3": "N"}
+    assert lcase == {"a1": "Y", "B2 ": "Y", "c3": "N"}
+    added = catalog.new_goods_rows(goods, products, "2024-01-16 02:30:00", "UTF8_LCASE").collect()
+    assert [r["goods_code"] for r in added] == ["D4"]
