@@ -1,23 +1,33 @@
 """An exactly-once changelog sink for streaming aggregates.
 
 A streaming aggregate in ``update`` mode emits, per micro-batch, the new value of every key that
-changed. ``foreachBatch`` writes those rows to ``<folder>/batch_id=<n>``, replacing that folder if
-the batch is replayed after a failure, so a restart from the checkpoint never loses or doubles a
-batch. The current value of a key is its value in the latest batch that touched it.
+changed. ``foreachBatch`` writes those rows once per attempt to a new folder
+``<folder>/batch_id=<n>/attempt=<id>``; nothing is ever overwritten or deleted. The current value of
+a key is its value in the latest batch that touched it. A batch replayed after a restart recomputes
+the same values from the checkpointed state and offsets, so a second attempt, or the part of an
+attempt that a crash cut short, can only repeat values that are already right.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+
+
+def attempt_folder(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing ``batch_id``."""
+    return f"{folder}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
 
 
 def start_changelog(updates: DataFrame, folder: str, checkpoint: str, processing_time: str | None = None,
@@ -29,10 +39,10 @@ def start_changelog(updates: DataFrame, folder: str, checkpoint: str, processing
     """
     spark = updates.sparkSession
     # An empty seed batch makes the folder readable before the first micro-batch lands.
-    spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(f"{folder}/{BATCH}=-1")
+    spark.createDataFrame([], updates.schema).write.mode("errorifexists").parquet(attempt_folder(folder, -1))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+        batch.write.mode("errorifexists").parquet(attempt_folder(folder, batch_id))
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -105,7 +105,7 @@ def test_feed_ingest_restart_and_redelivery(spark, sf001, scratch):
         dst.write(src.read())
     final = sf.run_stream_feed_ingest(spark, sf001, out, source=stream_dir, max_files_per_trigger=1)
     assert normalise(final.collect()) == normalise(feed.load_products(t.feed_pages).collect())
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch_id")
+    quarantined = sf.read_quarantine(spark, out)
     assert normalise(quarantined.collect()) == normalise(feed.quarantine(t.feed_pages).collect())
 
 
@@ -128,3 +128,29 @@ def test_continuous_counts_follow_new_files(spark, sf001, scratch):
         assert partial <= sum(r["reply_cnt"] for r in expected.collect())
     finally:
         query.stop()
+
+
+def _repeat_an_attempt(folder):
+    """Simulate a batch written twice (a replay after a crash): copy one attempt folder under a new id."""
+    import shutil
+
+    batches = sorted(d for d in os.listdir(folder) if d.startswith("batch_id=") and d != "batch_id=-1")
+    src_batch = os.path.join(folder, batches[-1])
+    attempt = sorted(os.listdir(src_batch))[0]
+    shutil.copytree(os.path.join(src_batch, attempt), os.path.join(src_batch, "attempt=replayed"))
+
+
+def test_a_batch_written_twice_counts_once(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    out = os.path.join(scratch, "likes")
+    sc.run_stream_content_like_counts(spark, sf001, out)
+    _repeat_an_attempt(os.path.join(out, "changes"))
+    again = sc.current(sc.CONTENT_LIKES_STREAM, spark, sf001, out)
+    expected = counters.content_like_counts(t.contents, t.content_like).select("id", "like_cnt")
+    assert normalise(again.collect()) == normalise(expected.collect())
+
+    feed_out = os.path.join(scratch, "feed")
+    sf.run_stream_feed_ingest(spark, sf001, feed_out)
+    _repeat_an_attempt(os.path.join(feed_out, "products"))
+    assert normalise(sf.read_ingested_products(spark, feed_out).collect()) == normalise(
+        feed.load_products(t.feed_pages).collect())
