@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,9 +56,47 @@ def start_changelog(updates: DataFrame, folder: str, checkpoint: str, processing
     return writer.start()
 
 
-def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The current value of every key: the row from the latest batch that emitted it."""
-    changes = spark.read.schema(_with_batch(schema)).parquet(folder)
+def _latest_snapshot(spark: SparkSession, snapshots: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last batch it covers, or (None, -1) without one."""
+    stored = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+    try:
+        snaps = spark.read.schema(stored).parquet(snapshots)
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        # No snapshot folder yet: the changelog has never been compacted.
+        return None, -1
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop(ATTEMPT).withColumnRenamed("upto", BATCH), int(upto)
+
+
+def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str],
+                snapshots: str | None = None) -> DataFrame:
+    """The current value of every key: the row from the latest batch that emitted it.
+
+    With a ``snapshots`` folder, the newest compacted snapshot stands in for every batch it covers,
+    and only later batches are read (the ``batch_id`` filter prunes the older folders).
+    """
+    changes = spark.read.schema(_with_batch(schema)).parquet(folder).drop(ATTEMPT)
+    if snapshots is not None:
+        snap, upto = _latest_snapshot(spark, snapshots, schema)
+        if snap is not None:
+            changes = snap.unionByName(changes.where(F.col(BATCH) > upto))
     values = [c for c in schema.names if c not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("__nj_v")
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col("__nj_v")[v].alias(v) for v in values])
+
+
+def compact(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str], snapshots: str) -> int:
+    """Write the current value of every key as a snapshot covering all batches landed so far.
+
+    Readers then skip the covered batch folders. Nothing is deleted; old folders can be expired
+    by the storage's own retention. Returns the last batch id the snapshot covers.
+    """
+    upto = spark.read.schema(_with_batch(schema)).parquet(folder).agg(F.max(BATCH)).first()[0]
+    upto = -1 if upto is None else int(upto)
+    # Read after ``upto`` was fixed, so the snapshot holds values as of ``upto`` or later; a batch
+    # after ``upto`` that lands meanwhile is read again later and re-states the same values.
+    current = read_latest(spark, folder, schema, keys, snapshots)
+    current.write.mode("errorifexists").parquet(f"{snapshots}/upto={upto}/{ATTEMPT}={uuid.uuid4().hex}")
+    return upto

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from nightjar.functions import is_live, wall_date
 from nightjar.sources.sinks import new_output_folder
 from nightjar.sources.tables import table_path
-from nightjar.streaming.changelog import read_latest, start_changelog
+from nightjar.streaming.changelog import compact, read_latest, start_changelog
 
 COUNT_SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType())])
 
@@ -92,12 +92,24 @@ def _changes(out_dir: str) -> str:
     return f"{out_dir}/changes"
 
 
+def _snapshots(out_dir: str) -> str:
+    return f"{out_dir}/snapshots"
+
+
 def current(spec: StreamCounter, spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """The counter's result as of the latest finished micro-batch (the changelog is listed now)."""
-    latest = read_latest(spark, _changes(out_dir), spec.schema, list(spec.keys))
+    latest = read_latest(spark, _changes(out_dir), spec.schema, list(spec.keys), _snapshots(out_dir))
     return spec.finish(spark, tables_dir, latest)
 
 
+def compact_counter(spec: StreamCounter, spark: SparkSession, out_dir: str) -> int:
+    """Fold the counter's changelog into a snapshot so later reads skip the covered batches.
+
+    Safe while the stream runs. Returns the last batch id the snapshot covers.
+    """
+    return compact(spark, _changes(out_dir), spec.schema, list(spec.keys), _snapshots(out_dir))
+
+
 def run_stream(spec: StreamCounter, spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                source: str | None = None, max_files_per_trigger: int | None = None,
                processing_time: str | None = None) -> DataFrame:

@@ -154,3 +154,20 @@ def test_a_batch_written_twice_counts_once(spark, sf001, scratch):
     _repeat_an_attempt(os.path.join(feed_out, "products"))
     assert normalise(sf.read_ingested_products(spark, feed_out).collect()) == normalise(
         feed.load_products(t.feed_pages).collect())
+
+
+def test_compacted_changelog_reads_the_same(spark, odd, scratch):
+    t = Tables(spark, odd)
+    stream_dir = _stage(spark, t.activity_like, scratch, parts=3)
+    release = _hold_back(stream_dir, 2)
+    out = os.path.join(scratch, "out")
+    sc.run_stream_activity_like_counts(spark, odd, out, source=stream_dir, max_files_per_trigger=1)
+    upto = sc.compact_counter(sc.ACTIVITY_LIKES_STREAM, spark, out)
+    assert upto >= 1
+    release()
+    final = sc.run_stream_activity_like_counts(spark, odd, out, source=stream_dir, max_files_per_trigger=1)
+    expected = counters.activity_like_counts(t.activity, t.activity_like).select("id", "like_cnt")
+    assert normalise(final.collect()) == normalise(expected.collect())
+    sc.compact_counter(sc.ACTIVITY_LIKES_STREAM, spark, out)
+    again = sc.current(sc.ACTIVITY_LIKES_STREAM, spark, odd, out)
+    assert normalise(again.collect()) == normalise(expected.collect())
