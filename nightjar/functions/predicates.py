@@ -51,17 +51,32 @@ def _bound(df: DataFrame | None, column: str, moment: dt.datetime) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+DAY_SUFFIX = "_day"
+
+
+def day_column(column: str) -> str:
+    """The name of the derived day column a table may be partitioned by (``reg_dt`` -> ``reg_dt_day``)."""
+    return column + DAY_SUFFIX
+
+
 def in_day_range(df: DataFrame | None, column: str, first: str | dt.date, last: str | dt.date) -> Column:
     """``column`` falls on a wall-clock day from ``first`` to ``last``, both inclusive.
 
     Written as a half-open timestamp range rather than ``to_date(column)`` so that it is a plain
     range predicate on the raw column (pushed to Parquet, prunes row groups). A NULL timestamp
-    gives NULL, which a filter drops.
+    gives NULL, which a filter drops. When the table also carries the derived day column
+    (``<column>_day``, as written by ``sources.layout.write_by_day``), the same range is added on
+    it, so a table partitioned by day is pruned to the partitions in range.
     """
     lo = dt.datetime.combine(_as_date(first), dt.time())
     hi = dt.datetime.combine(_as_date(last) + dt.timedelta(days=1), dt.time())
     c = F.col(column)
-    return (c >= _bound(df, column, lo)) & (c < _bound(df, column, hi))
+    cond = (c >= _bound(df, column, lo)) & (c < _bound(df, column, hi))
+    if df is not None and day_column(column) in df.columns:
+        d = F.col(day_column(column))
+        cond = cond & (d >= F.lit(_as_date(first).isoformat()).cast("date")) & (
+            d <= F.lit(_as_date(last).isoformat()).cast("date"))
+    return cond
 
 
 def on_day(df: DataFrame | None, column: str, day: str | dt.date) -> Column:

@@ -95,3 +95,16 @@ def test_follow_counters_share_one_pair_shuffle(spark, tables):
 def test_dangling_follows_marks_pairs_without_shuffling_them_by_one_end(tables):
     plan = plan_of(quality.dangling_follows(tables.follow, tables.users))
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_day_partitioned_activity_is_pruned(spark, tables, scratch):
+    import os
+
+    from nightjar.sources.layout import write_by_day
+
+    by_day = write_by_day(tables.activity, os.path.join(scratch, "activity.parquet"))
+    plan = plan_of(daily.reset_streaks(tables.users, by_day, "2027-01-01"))
+    assert "PartitionFilters: [isnotnull(reg_dt_day" in plan and "reg_dt_day" in plan
+    got = daily.reset_streaks(tables.users, by_day, "2027-01-01").select("uid", "continue_num").collect()
+    want = daily.reset_streaks(tables.users, tables.activity, "2027-01-01").select("uid", "continue_num").collect()
+    assert sorted(got) == sorted(want)
