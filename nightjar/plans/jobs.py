@@ -181,6 +181,11 @@ def run_load_products(spark: SparkSession, tables_dir: str, out_dir: str | None
     return snapshot
 
 
+def run_feed_page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page number: attempts and their outcomes, to spot pages that never came back ok."""
+    return feed.page_outcomes(Tables(spark, tables_dir).feed_pages)
+
+
 def run_feed_repeated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor codes listed more than once in the night's valid responses."""
     return feed.repeated_products(Tables(spark, tables_dir).feed_pages)
