@@ -98,3 +98,21 @@ def test_command_line_job(spark, sf001, scratch, capsys):
     out = os.path.join(scratch, "drift")
     assert main(["job", "counter_drift_contents", "--tables", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["id", "stored_like_cnt", "like_cnt"]
+
+
+def test_run_clock_sources(spark, sf001):
+    import datetime as dt
+
+    from nightjar.plans.clock import RUN_DATE_KEY, resolve_run_date, resolve_run_ts
+    from nightjar.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    assert resolve_run_date(spark, t) == dt.date(2027, 1, 1)  # the night of the latest feed fetch
+    assert resolve_run_ts(spark, t) == dt.datetime(2027, 1, 1, 2, 30)
+    assert resolve_run_date(spark, t, "2026-12-15") == dt.date(2026, 12, 15)
+    spark.conf.set(RUN_DATE_KEY, "2026-12-20")
+    try:
+        assert resolve_run_date(spark, t) == dt.date(2026, 12, 20)
+        assert resolve_run_ts(spark, t) == dt.datetime(2026, 12, 20, 2, 30)
+    finally:
+        spark.conf.unset(RUN_DATE_KEY)
