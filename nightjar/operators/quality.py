@@ -71,13 +71,15 @@ def self_follows(follow: DataFrame) -> DataFrame:
             .groupBy("uid").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def hot_keys(table: DataFrame, table_name: str, column: str, min_share: float = 0.01) -> DataFrame:
+def hot_keys(table: DataFrame, table_name: str, column: str, min_share: float = 0.01,
+             total: int | None = None) -> DataFrame:
     """Non-NULL key values holding at least ``min_share`` of the table's rows (NULL keys count in the total).
 
-    The total comes from one count; the per-key counts are a partial-aggregated group-by, and the
-    threshold leaves at most ``1 / min_share`` rows.
+    The total comes from one count (or ``total`` when the caller already has it); the per-key
+    counts are a partial-aggregated group-by, and the threshold leaves at most ``1 / min_share`` rows.
     """
-    total = table.count()
+    if total is None:
+        total = table.count()
     per_key = table.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value")).agg(
         F.count(F.lit(1)).alias("n_rows"))
     share = Fraction(min_share).limit_denominator(10**6)

@@ -316,7 +316,8 @@ def run_self_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_hot_key_report(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of a child table's rows (skew to plan for)."""
     t = Tables(spark, tables_dir)
-    parts = [quality.hot_keys(t[name], name, column, min_share) for name, column in quality.HOT_KEY_COLUMNS]
+    totals = {name: t[name].count() for name in dict(quality.HOT_KEY_COLUMNS)}
+    parts = [quality.hot_keys(t[name], name, column, min_share, totals[name]) for name, column in quality.HOT_KEY_COLUMNS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
