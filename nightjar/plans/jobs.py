@@ -8,6 +8,7 @@ overwritten. Report jobs return their DataFrame lazily. The run clock comes from
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -453,14 +454,28 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
     day = resolve_run_date(spark, t, run_date)
     ts = resolve_run_ts(spark, t, run_ts)
     base = out_dir or new_output_folder(spark, "nightly")
-    out: dict[str, DataFrame] = {}
-    _, snapshot, _ = load_feed(spark, t.feed_pages, f"{base}/feed")
-    out["products"] = snapshot if snapshot is not None else t.products
-    out["goods"] = (write_next_state(catalog.sync_goods(t.goods, snapshot, ts), f"{base}/goods")
-                    if snapshot is not None else t.goods)
-    out["push_fatigue"] = write_next_state(daily.reset_push_fatigue(t.push_fatigue), f"{base}/push_fatigue")
-    out["users"] = write_next_state(nightly.nightly_users(t.users, t.activity, t.follow, day), f"{base}/users")
-    out["activity"] = write_next_state(nightly.nightly_activity(t.activity, t.activity_like, t.reply),
-                                       f"{base}/activity")
-    out["contents"] = write_next_state(counters.content_like_counts(t.contents, t.content_like), f"{base}/contents")
+
+    def catalog_side() -> dict[str, DataFrame]:
+        _, snapshot, _ = load_feed(spark, t.feed_pages, f"{base}/feed")
+        if snapshot is None:
+            return {"products": t.products, "goods": t.goods}
+        return {"products": snapshot,
+                "goods": write_next_state(catalog.sync_goods(t.goods, snapshot, ts), f"{base}/goods")}
+
+    steps = {
+        "catalog": catalog_side,
+        "push_fatigue": lambda: write_next_state(daily.reset_push_fatigue(t.push_fatigue), f"{base}/push_fatigue"),
+        "users": lambda: write_next_state(nightly.nightly_users(t.users, t.activity, t.follow, day), f"{base}/users"),
+        "activity": lambda: write_next_state(nightly.nightly_activity(t.activity, t.activity_like, t.reply),
+                                             f"{base}/activity"),
+        "contents": lambda: write_next_state(counters.content_like_counts(t.contents, t.content_like),
+                                             f"{base}/contents"),
+    }
+    # The rewrites share no output and read only stored inputs, so they are submitted together:
+    # Spark schedules their stages side by side and the cluster stays busy across stage boundaries.
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        results = {name: f.result() for name, f in futures.items()}
+    out: dict[str, DataFrame] = dict(results.pop("catalog"))
+    out.update(results)
     return out
