@@ -444,7 +444,8 @@ def run_nightly_change_report(spark: SparkSession, tables_dir: str, run_date: st
 def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         run_date: str | dt.date | None = None,
                         run_ts: str | dt.datetime | None = None) -> dict[str, DataFrame]:
-    """The whole night as one job: every table the nightly schedule rewrites, each written once.
+    """The whole night as one job: every table the nightly schedule rewrites, each written once,
+    plus the change report of the night.
 
     The feed is validated first. Without an ok response the stored snapshot and catalog are kept
     as they were (nothing is delisted because a fetch failed); the other tables are still refreshed.
@@ -471,10 +472,25 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
         "contents": lambda: write_next_state(counters.content_like_counts(t.contents, t.content_like),
                                              f"{base}/contents"),
     }
+
+    def change_report(catalog_out: dict[str, DataFrame], fed: bool) -> DataFrame:
+        """What the night changes, per counter or flag, against the snapshot the sync really used."""
+        report = nightly.change_report(t.users, t.activity, t.activity_like, t.reply, t.contents, t.content_like,
+                                       t.follow, t.goods, catalog_out["products"], day, ts)
+        if not fed:
+            # Without an ok response the catalog is kept as it was.
+            report = report.withColumn("n_changed", F.when(F.col("table_name") == "goods", F.lit(0).cast("bigint"))
+                                       .otherwise(F.col("n_changed")))
+        return write_next_state(report, f"{base}/change_report")
+
     # The rewrites share no output and read only stored inputs, so they are submitted together:
     # Spark schedules their stages side by side and the cluster stays busy across stage boundaries.
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    # The change report waits for the catalog step, whose snapshot it compares against.
+    with ThreadPoolExecutor(max_workers=len(steps) + 1) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
+        catalog_out = futures["catalog"].result()
+        fed = catalog_out["products"] is not t.products
+        futures["change_report"] = pool.submit(change_report, catalog_out, fed)
         results = {name: f.result() for name, f in futures.items()}
     out: dict[str, DataFrame] = dict(results.pop("catalog"))
     out.update(results)

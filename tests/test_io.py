@@ -79,7 +79,7 @@ def test_paged_feed_source_lands_once_and_loads(spark, scratch):
 
 def test_nightly_refresh_equals_the_single_jobs(spark, sf001, scratch):
     night = jobs.run_nightly_refresh(spark, sf001, os.path.join(scratch, "night"))
-    assert set(night) == {"products", "goods", "push_fatigue", "users", "activity", "contents"}
+    assert set(night) == {"products", "goods", "push_fatigue", "users", "activity", "contents", "change_report"}
     pairs = {
         "users": jobs.run_nightly_users(spark, sf001),
         "activity": jobs.run_nightly_activity(spark, sf001),
@@ -90,6 +90,13 @@ def test_nightly_refresh_equals_the_single_jobs(spark, sf001, scratch):
     for name, single in pairs.items():
         assert normalise(night[name].collect()) == normalise(single.collect()), name
     assert night["push_fatigue"].count() == 0
+    from nightjar.plans import nightly
+    from nightjar.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    report = nightly.change_report(t.users, t.activity, t.activity_like, t.reply, t.contents, t.content_like,
+                                   t.follow, t.goods, night["products"], "2027-01-01", "2027-01-01 02:30:00")
+    assert normalise(night["change_report"].collect()) == normalise(report.collect())
 
 
 def test_command_line_job(spark, sf001, scratch, capsys):
@@ -116,3 +123,19 @@ def test_run_clock_sources(spark, sf001):
         assert resolve_run_ts(spark, t) == dt.datetime(2026, 12, 20, 2, 30)
     finally:
         spark.conf.unset(RUN_DATE_KEY)
+
+
+def test_nightly_refresh_without_an_ok_response_keeps_the_catalog(spark, sf001, scratch):
+    tables = os.path.join(scratch, "tables")
+    for name in ("users", "activity", "activity_like", "reply", "contents", "content_like", "follow",
+                 "push_fatigue", "goods", "products"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    # A made-up failed response for the test.
+    bad = [(1, dt.datetime(2027, 1, 1, 1, 0), 1, '{"code":"E9999","result":null}')]
+    spark.createDataFrame(bad, schemas.FEED_PAGES).write.parquet(os.path.join(tables, "feed_pages.parquet"))
+    night = jobs.run_nightly_refresh(spark, tables, os.path.join(scratch, "night"))
+    goods = spark.read.parquet(os.path.join(tables, "goods.parquet"))
+    assert normalise(night["goods"].collect()) == normalise(goods.collect())
+    changed = {(r["table_name"], r["column_name"]): r["n_changed"] for r in night["change_report"].collect()}
+    assert changed[("goods", "sale_yn")] == 0 and changed[("goods", "inserted")] == 0
+    assert changed[("users", "continue_num")] > 0
