@@ -268,3 +268,14 @@ def test_case_insensitive_codes_with_a_collation(spark):
     assert lcase == {"a1": "Y", "B2 ": "Y", "c3": "N"}
     added = catalog.new_goods_rows(goods, products, "2024-01-16 02:30:00", "UTF8_LCASE").collect()
     assert [r["goods_code"] for r in added] == ["D4"]
+
+
+def test_small_key_marking_falls_back_to_a_shuffle_join(spark):
+    from nightjar.operators.relational import mark_matching_small
+
+    left = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k long")
+    keys = spark.createDataFrame([(2,), (2,), (None,), (3,)], "c long")
+    for limit in (0, 10):
+        out = mark_matching_small(left, "k", keys, "c", "hit", limit=limit).collect()
+        assert sorted((r["k"] is None, r["k"] or 0, r["hit"]) for r in out) == [
+            (False, 1, False), (False, 2, True), (False, 2, True), (True, 0, False)]
