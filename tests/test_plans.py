@@ -108,3 +108,16 @@ def test_day_partitioned_activity_is_pruned(spark, tables, scratch):
     got = daily.reset_streaks(tables.users, by_day, "2027-01-01").select("uid", "continue_num").collect()
     want = daily.reset_streaks(tables.users, tables.activity, "2027-01-01").select("uid", "continue_num").collect()
     assert sorted(got) == sorted(want)
+
+
+def test_library_runs_no_python_per_row_code():
+    """Every operator stays in JVM expressions: no UDFs, pandas maps or RDD code in the package."""
+    import pathlib
+
+    import nightjar
+
+    root = pathlib.Path(nightjar.__file__).parent
+    banned = ("udf(", "pandas_udf", "mapInPandas", "applyInPandas", ".rdd", "localCheckpoint")
+    for path in root.rglob("*.py"):
+        text = path.read_text(encoding="utf-8")
+        assert not [b for b in banned if b in text], path
