@@ -21,9 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Outputs and streaming checkpoints go here because executors on every host can reach it.
     """
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose the setting as a conf.
+        context = None
+    folder = context.getConf().get("spark.checkpoint.dir", None) if context is not None else None
+    if not folder and context is not None:
+        folder = context.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return folder.rstrip("/")
