@@ -72,14 +72,23 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("id").eqNullSafe(keep_id).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", runs: int = RUNS,
+def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", runs: int = RUNS,
                 fan_in: int = FAN_IN) -> DataFrame:
-    """The input without copies: for each distinct text one row, that with the largest id, all columns."""
+    """Whole rows with their group: ``row`` (a struct of the input's columns), ``id, digest, bytes``.
+
+    ``keep_id, group_size, keep_rows`` are NULL for texts that occur once.
+    """
     records = _records(docs, id_col, text_col, runs)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     keyed = docs.select(row, F.col(id_col).alias("id"), *_digest(F.col(text_col)),
                         F.pmod(F.xxhash64(F.col(id_col)), F.lit(runs)).cast("int").alias("run"))
-    found = (keyed.join(_copied(records, runs, fan_in), ["run", "digest", "bytes"], "left")
+    return keyed.join(_copied(records, runs, fan_in), ["run", "digest", "bytes"], "left").drop("run")
+
+
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", runs: int = RUNS,
+                fan_in: int = FAN_IN) -> DataFrame:
+    """The input without copies: for each distinct text one row, that with the largest id, all columns."""
+    found = (mark_copies(docs, id_col, text_col, runs, fan_in)
              .where(F.col("group_size").isNull() | F.col("id").eqNullSafe(F.col("keep_id"))))
     once = found.where("coalesce(keep_rows, 1) = 1").select("row")
     repeated = (found.where("keep_rows > 1").groupBy("id", "digest", "bytes")

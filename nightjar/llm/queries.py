@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm import exact_dedup, license_scan, quality_rules, source_mix
+from nightjar.llm import exact_dedup, language_id, license_scan, packing, quality_rules, source_mix, url_filter, warc
+from nightjar.sources.sinks import new_output_folder
 from nightjar.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
 
-def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which document stays for each distinct text, and how many rows share it."""
-    return exact_dedup.find_copies(read_table(spark, tables_dir, "documents"))
+
+def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces of training sequences. The tokenizer is read from TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def run_warc_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages under the shared folder and list the records that the archives hold."""
+    manifest = warc.write_archives(read_table(spark, tables_dir, "pages"), new_output_folder(spark, "warc"))
+    return warc.read_archives(spark, manifest, payloads=False).drop("url", "payload")
+
+
+def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that never learns from the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = language_id.held_out(F.col("doc_id"))
+    model = language_id.train_on(docs, ~held_out)
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.accepted"))
+
+
+def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block each page by its url."""
+    return url_filter.filter_urls(read_table(spark, tables_dir, "pages"))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,6 +45,11 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_mix.mix_sources(read_table(spark, tables_dir, "documents"))
 
 
+def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays for each distinct text, and how many rows share it."""
+    return exact_dedup.find_copies(read_table(spark, tables_dir, "documents"))
+
+
 def run_quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measurements, failure bits and the current policy's verdict for each document."""
     ledger = quality_rules.build_ledger(quality_rules.measure(read_table(spark, tables_dir, "documents")))
@@ -33,25 +64,9 @@ def run_license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
 
 
-def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
-
-
-def run_warc_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
-
-
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raise NotImplementedError
 
 
-def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
-
-
-def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
-
-
 def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     raise NotImplementedError
