@@ -49,3 +49,43 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between each pair of neighbouring bounds; 0 where they are equal."""
     total = np.concatenate([np.zeros((1, *values.shape[1:]), dtype=np.float64), np.cumsum(values, axis=0, dtype=np.float64)])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash for each word, the same in every task."""
+    from xxhash import xxh3_64_intdigest
+
+    distinct = np.fromiter(map(xxh3_64_intdigest, words.distinct), dtype=np.uint64, count=len(words.distinct))
+    return distinct[words.codes]
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values, so that any of them can be used as a hash."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
+    return x ^ (x >> np.uint64(28))
+
+
+def rolling(values: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every ``length`` values in a row, one for each start."""
+    out = np.zeros(max(len(values) - length + 1, 0), dtype=np.uint64)
+    for k in range(length if len(out) else 0):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + values[k:k + len(out)]
+    return mix(out)
+
+
+def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key as one table, for batches in which equal keys stand side by side."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if waiting and len(keys) and waiting[-1].column(key)[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        for start, stop in zip([0, *cuts], [*cuts, len(keys)]):
+            waiting.append(batch.slice(start, stop - start))
+            if stop < len(keys):
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -158,3 +158,10 @@ def predict(text: Column, model: Model) -> Column:
 def held_out(id_col: Column) -> Column:
     """True for the fifth of the documents that is never learned from; NULL ids belong to it."""
     return F.coalesce(F.pmod(F.crc32(id_col.cast("string")), F.lit(5)) == 0, F.lit(True))
+
+
+def keep_recognised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
+    """The documents whose language is recognised, with all columns; the labelled ones among them teach the model."""
+    model = train_on(docs, ~held_out(F.col(id_col)), id_col, text_col, label_col)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return docs.select(row, predict(F.col(text_col), model).alias("found")).where("found.accepted").select("row.*")

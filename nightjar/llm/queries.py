@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm import exact_dedup, language_id, license_scan, packing, quality_rules, source_mix, url_filter, warc
+from nightjar.llm import exact_dedup, jaccard_join, language_id, license_scan, packing, quality_rules, repeated_passages, source_mix, url_filter, warc
 from nightjar.sources.sinks import new_output_folder
 from nightjar.sources.tables import read_table
 
@@ -65,8 +65,10 @@ def run_license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Words of each document that remain once passages of earlier documents are removed."""
+    return repeated_passages.cut_repeats(read_table(spark, tables_dir, "documents"), texts=False).drop("text")
 
 
 def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of documents that share at least 85% of their runs of four words."""
+    return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), n=4, percent=85)
