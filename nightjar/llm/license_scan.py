@@ -20,6 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightjar.llm.expressions import computed_here
 from nightjar.llm.license_signatures import Signature, signatures
 
 # Phrase to label.
@@ -98,8 +99,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: Sequence[str] =
             F.array_union(state["labels"], F.array(d["label"])).alias("labels"),
             F.least(state["best"], d["priority"]).alias("best")))
 
-    resolved = found.withColumn("resolved", F.aggregate(F.coalesce(
-        F.col("detections"), F.array().cast("array<struct<first:int,minus_last:int,priority:int,label:string>>")), start, resolve))
+    resolved = found.withColumn("resolved", computed_here(F.aggregate(F.coalesce(
+        F.col("detections"), F.array().cast("array<struct<first:int,minus_last:int,priority:int,label:string>>")), start, resolve)))
     score = F.when(F.size("base_list") > 0, F.lit(1.0))
     for priority, confidence in CONFIDENCE.items():
         score = score.when(F.col("resolved.best") == priority, F.lit(confidence))

@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightjar.llm.expressions import computed_here
+
 BLANK = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -80,7 +82,7 @@ def measure(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc
         F.lit(0), lambda total, n: total + n)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_letters"]
     return found.select(*[F.col(f"kept.`{c}`").alias(c) for c in keep], *[F.col(c).cast("long").alias(c) for c in counts],
-                        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+                        computed_here(F.coalesce(covered, F.lit(0)).cast("long")).alias("n_repeat_words"))
 
 
 def build_ledger(measured: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

@@ -65,10 +65,12 @@ def _dictionary(records: list[bytes]) -> bytes:
         size += len(samples[-1])
         if size >= SAMPLE_BYTES:
             break
-    try:
-        return zstandard.train_dictionary(min(DICTIONARY_BYTES, size // 8), samples).as_bytes()
-    except (zstandard.ZstdError, ValueError):
-        return b""
+    for share in (8, 32):
+        try:
+            return zstandard.train_dictionary(min(DICTIONARY_BYTES, size // share), samples).as_bytes()
+        except (zstandard.ZstdError, ValueError):
+            continue
+    return b""
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", id_col: str = "page_id",
@@ -104,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         dictionary, count = _dictionary(first), 0
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_checksum=True)
-        with store.open_output_stream(f"{top}/{name}") as out:
+        with store.open_output_stream(f"{top}/{name}", compression=None) as out:
             if dictionary:
                 out.write(struct.pack("<II", SKIPPABLE, len(dictionary)) + dictionary)
             for part in (first, records):
@@ -171,7 +173,7 @@ def read_archives(spark: SparkSession, manifest: DataFrame, payloads: bool = Tru
 
         for path in (p.as_py() for b in batches for p in b.column(0)):
             store, name = fs.FileSystem.from_uri(path)
-            with store.open_input_stream(name) as source:
+            with store.open_input_stream(name, compression=None) as source:
                 found = map(_parse, _records_of(source))
                 while rows := list(islice(found, RECORDS_PER_BATCH)):
                     columns = list(zip(*rows))
