@@ -51,11 +51,13 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash for each word, the same in every task."""
+def word_hashes(words: Words, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash for each word, the same in every task; with ``lower``, A to Z count as a to z."""
     from xxhash import xxh3_64_intdigest
 
-    distinct = np.fromiter(map(xxh3_64_intdigest, words.distinct), dtype=np.uint64, count=len(words.distinct))
+    # bytes.lower() changes A to Z only.
+    spelled = (w.encode().lower() for w in words.distinct) if lower else words.distinct
+    distinct = np.fromiter(map(xxh3_64_intdigest, spelled), dtype=np.uint64, count=len(words.distinct))
     return distinct[words.codes]
 
 

@@ -27,7 +27,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +47,8 @@ class Sets(NamedTuple):
 
 def ngram_sets(texts: pa.Array, n: int) -> Sets:
     """The set of word n-grams of each text, A to Z lower-cased."""
-    words = words_of(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    hashes, length = word_hashes(words), np.diff(words.bounds)
+    words = words_of(texts)
+    hashes, length = word_hashes(words, lower=True), np.diff(words.bounds)
     grams = rolling(hashes, n)
     owner = np.repeat(np.arange(len(length)), length)[:len(grams)]
     whole = np.arange(len(grams)) + n <= words.bounds[owner + 1] if len(grams) else np.zeros(0, dtype=bool)
