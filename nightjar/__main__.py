@@ -10,11 +10,13 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
 from nightjar.plans import jobs
+from nightjar.plans.clock import RUN_DATE_KEY, RUN_TS_KEY
 from nightjar.sources.sinks import write_next_state
 from nightjar.streaming import counters as stream_counters
 from nightjar.streaming import feed as stream_feed
@@ -40,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("name")
     one.add_argument("--tables", required=True)
     one.add_argument("--out", required=True)
+    one.add_argument("--run-date")
+    one.add_argument("--run-ts")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"nightjar-{args.command}").getOrCreate()
@@ -48,8 +52,14 @@ def main(argv: list[str] | None = None) -> int:
         for name, df in tables.items():
             print(f"{name}: {df.count()} rows")
     else:
-        result = _job(args.name)(spark, args.tables)
-        write_next_state(result, args.out)
+        for key, value in ((RUN_DATE_KEY, args.run_date), (RUN_TS_KEY, args.run_ts)):
+            if value:
+                spark.conf.set(key, value)
+        job = _job(args.name)
+        if "out_dir" in inspect.signature(job).parameters:
+            job(spark, args.tables, out_dir=args.out)
+        else:
+            write_next_state(job(spark, args.tables), args.out)
         print(args.out)
     return 0
 

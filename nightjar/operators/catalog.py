@@ -33,7 +33,7 @@ def _ts_literal(run_ts: str | dt.datetime):
 def delist_products(goods: DataFrame, products: DataFrame, collation: str | None = None) -> DataFrame:
     """The catalog's next state: rows whose code the snapshot lacks get ``sale_yn = 'N'``."""
     marked = mark_not_in(goods, "goods_code", products, "goodsCode", _MISSING, collation)
-    new = F.when(F.col(_MISSING), F.lit("N")).otherwise(F.col("sale_yn"))
+    new = F.when(F.col(_MISSING) & F.col("goods_code").isNotNull(), F.lit("N")).otherwise(F.col("sale_yn"))
     return replace_column(marked, "sale_yn", new).drop(_MISSING)
 
 
@@ -147,7 +147,7 @@ _GOODS_COLS = ("goods_code, goods_name, goods_img_s, goods_img_b, limit_day, sal
 
 DELIST_PRODUCTS_SQL = f"""
 SELECT {_GOODS_COLS},
-       CASE WHEN goods_code NOT IN (SELECT goodsCode FROM products) THEN 'N' ELSE sale_yn END AS sale_yn,
+       CASE WHEN goods_code IS NOT NULL AND goods_code NOT IN (SELECT goodsCode FROM products) THEN 'N' ELSE sale_yn END AS sale_yn,
        del_yn, reg_dt, mod_dt, del_dt, buy_cnt, order_num, category_id
 FROM goods
 """
@@ -210,7 +210,7 @@ FROM codes c
 
 GOODS_STATUS_SUMMARY_SQL = f"""
 WITH synced AS (
-  SELECT CASE WHEN goods_code NOT IN (SELECT goodsCode FROM products) THEN 'N' ELSE sale_yn END AS sale_yn,
+  SELECT CASE WHEN goods_code IS NOT NULL AND goods_code NOT IN (SELECT goodsCode FROM products) THEN 'N' ELSE sale_yn END AS sale_yn,
          del_yn, 0 AS is_new FROM goods
   UNION ALL
   SELECT 'N', 'N', 1 FROM products WHERE goodsCode NOT IN (SELECT goods_code FROM goods))

@@ -16,7 +16,7 @@ from nightjar.operators.counters import (
     ACTIVITY_LIKES, ACTIVITY_REPLIES, CONTENT_LIKES, USER_ACTIVITY, USER_FOLLOWERS, USER_FOLLOWING,
     CountRule, live_counts, with_recount,
 )
-from nightjar.operators.relational import mark_matching_small
+from nightjar.operators.relational import mark_matching_spread
 
 
 def orphans(child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -31,19 +31,19 @@ def dangling_follows(follow: DataFrame, users: DataFrame) -> DataFrame:
     """Live edges whose follower or followed account is not a known user, per (uid, following_uid) pair.
 
     One account may follow, or be followed by, a large share of all edges, so the pairs are never
-    shuffled by a single end. Instead the unknown ids are found among the distinct ends (a join of
-    unique ids with unique users) and, when few enough, broadcast to mark the pairs in place.
+    shuffled by a single end. The unknown ids are found among the distinct ends (a join of unique ids
+    with unique users), and the pairs look them up by one end and a part taken from the other.
     """
     pairs = (follow.where(is_live("del_yn")).groupBy("uid", "following_uid")
              .agg(F.count(F.lit(1)).alias("n_rows")))
     ends = (pairs.select(F.col("uid").alias("__nj_id")).unionByName(pairs.select(F.col("following_uid").alias("__nj_id")))
             .where(F.col("__nj_id").isNotNull()).distinct())
     known = users.where(F.col("uid").isNotNull()).select(F.col("uid").alias("__nj_id"))
-    # Checkpointed (in the shared checkpoint folder): the small id set is counted and broadcast
-    # twice, and its lineage reaches back over the whole follow table.
+    # Checkpointed (in the shared checkpoint folder): it is used twice, and its lineage reaches back
+    # over the whole follow table.
     unknown = ends.join(known, "__nj_id", "left_anti").checkpoint(eager=True)
-    pairs = mark_matching_small(pairs, "uid", unknown, "__nj_id", "__nj_src_unknown")
-    pairs = mark_matching_small(pairs, "following_uid", unknown, "__nj_id", "__nj_dst_unknown")
+    pairs = mark_matching_spread(pairs, "uid", "following_uid", unknown, "__nj_id", "__nj_src_unknown")
+    pairs = mark_matching_spread(pairs, "following_uid", "uid", unknown, "__nj_id", "__nj_dst_unknown")
     src_unknown, dst_unknown = F.col("__nj_src_unknown"), F.col("__nj_dst_unknown")
     missing = (F.when(src_unknown & dst_unknown, F.lit("both")).when(src_unknown, F.lit("follower"))
                .when(dst_unknown, F.lit("followed")))
@@ -52,10 +52,12 @@ def dangling_follows(follow: DataFrame, users: DataFrame) -> DataFrame:
 
 def duplicate_like_ids(activity_like: DataFrame) -> DataFrame:
     """Like ids held by two or more rows, and how many distinct whole rows they are (NULLs equal)."""
-    whole = activity_like.groupBy(*activity_like.columns).agg(F.count(F.lit(1)).alias("__nj_c"))
-    return (whole.groupBy("id").agg(F.sum("__nj_c").cast("bigint").alias("n_rows"),
-                                    F.count(F.lit(1)).alias("n_distinct"))
-            .where(F.col("n_rows") >= 2))
+    # Few ids repeat: find them first, then compare whole rows for those only.
+    repeated = activity_like.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
+    repeated = repeated.select(F.col("id").alias("__nj_id"))
+    rows = activity_like.join(repeated, F.col("id").eqNullSafe(F.col("__nj_id")), "left_semi")
+    return (rows.groupBy(*activity_like.columns).agg(F.count(F.lit(1)).alias("__nj_c"))
+            .groupBy("id").agg(F.sum("__nj_c").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")))
 
 
 def duplicate_follow_edges(follow: DataFrame) -> DataFrame:

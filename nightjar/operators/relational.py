@@ -78,23 +78,14 @@ def replace_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select(*[value.alias(c) if c == name else F.col(c) for c in df.columns])
 
 
-# Largest key set ``mark_matching_small`` broadcasts: about 8 MB of BIGINT keys. Above it the
-# marker join is a shuffle join like any other.
-BROADCAST_KEYS_LIMIT = 1_000_000
+def mark_matching_spread(left: DataFrame, left_col: str, spread_col: str, keys: DataFrame, key_col: str, out: str,
+                         salts: int = 64) -> DataFrame:
+    """``mark_matching`` for a ``left`` in which one key may hold a large share of the rows.
 
-
-def mark_matching_small(left: DataFrame, left_col: str, keys: DataFrame, key_col: str, out: str,
-                        limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
-    """``mark_matching`` that broadcasts the key set when it is proven small.
-
-    The distinct keys are counted first (one small action). Up to ``limit`` keys the set is
-    broadcast, so ``left`` is marked where it lies, without a shuffle: a key that holds a large
-    share of ``left`` never lands in one task. Above ``limit`` it falls back to the shuffle join.
+    Rows are dealt into ``salts`` parts by a hash of ``spread_col`` and joined on key and part, with
+    each distinct key repeated once per part, so a hot key's rows are spread over many tasks.
     """
-    k = distinct_keys(keys, key_col)
-    n = k.count()
-    if n > limit:
-        return mark_matching(left, left_col, keys, key_col, out)
-    small = F.broadcast(k)
-    joined = left.join(small, left[left_col] == small[_KEY], "left")
-    return joined.select(*[left[c] for c in left.columns], F.coalesce(small[_HIT], F.lit(False)).alias(out))
+    part = F.pmod(F.xxhash64(spread_col), F.lit(salts)).cast("int")
+    k = distinct_keys(keys, key_col).withColumn("__nj_part", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = left.join(k, (left[left_col] == k[_KEY]) & (part == k["__nj_part"]), "left")
+    return joined.select(*[left[c] for c in left.columns], F.coalesce(k[_HIT], F.lit(False)).alias(out))

@@ -104,8 +104,8 @@ def mutual_follows(follow: DataFrame) -> DataFrame:
                      & (F.col("uid") != F.col("following_uid")))
     folded = e.select(F.least("uid", "following_uid").alias("uid_a"), F.greatest("uid", "following_uid").alias("uid_b"),
                       (F.col("uid") < F.col("following_uid")).alias("__nj_dir"))
-    return (folded.groupBy("uid_a", "uid_b").agg(F.count_distinct("__nj_dir").alias("__nj_dirs"))
-            .where(F.col("__nj_dirs") == 2).select("uid_a", "uid_b"))
+    return (folded.groupBy("uid_a", "uid_b").agg(F.bool_or("__nj_dir").alias("__nj_up"), F.bool_or(~F.col("__nj_dir")).alias("__nj_down"))
+            .where(F.col("__nj_up") & F.col("__nj_down")).select("uid_a", "uid_b"))
 
 
 def repeat_content_likers(content_like: DataFrame) -> DataFrame:

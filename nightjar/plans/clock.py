@@ -1,10 +1,9 @@
 """The run clock of a nightly job.
 
 The nightly schedule fires the streak reset at 00:05 and the catalog insert at 02:30, business
-time, and "yesterday" is the day before the run date. A job takes its clock from, in order: an
-explicit argument, the session settings ``spark.nightjar.runDate`` / ``spark.nightjar.runTs``, or
-the night of the tables folder itself, which is the date of its latest landed feed fetch (the feed
-is landed once per night, so a folder replayed later is still processed as of its own night).
+time, and "yesterday" is the day before the run date. The clock is an input: an explicit argument, or
+the session settings ``spark.nightjar.runDate`` / ``spark.nightjar.runTs``. It is never guessed from
+the data, because the reset runs before the night's feed is fetched.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-from nightjar.sources.tables import Tables
 
 RUN_DATE_KEY = "spark.nightjar.runDate"
 RUN_TS_KEY = "spark.nightjar.runTs"
@@ -27,27 +23,19 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def night_of(tables: Tables) -> dt.date:
-    """The night a tables folder belongs to: the date of its latest feed fetch."""
-    latest = tables.feed_pages.agg(F.max("fetched_at")).first()[0]
-    if latest is None:
-        raise ValueError(f"no landed feed in {tables.dir}; pass run_date explicitly")
-    return latest.date()
-
-
-def resolve_run_date(spark: SparkSession, tables: Tables, run_date: str | dt.date | None = None) -> dt.date:
-    if run_date is not None:
-        return run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
-    conf = _conf(spark, RUN_DATE_KEY)
-    if conf:
-        return dt.date.fromisoformat(conf)
-    return night_of(tables)
+def resolve_run_date(spark: SparkSession, run_date: str | dt.date | None = None) -> dt.date:
+    value = run_date if run_date is not None else _conf(spark, RUN_DATE_KEY)
+    if value is None:
+        raise ValueError(f"no run date: pass run_date or set {RUN_DATE_KEY}")
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def resolve_run_ts(spark: SparkSession, tables: Tables, run_ts: str | dt.datetime | None = None) -> dt.datetime:
-    if run_ts is not None:
-        return run_ts if isinstance(run_ts, dt.datetime) else dt.datetime.fromisoformat(run_ts)
-    conf = _conf(spark, RUN_TS_KEY)
-    if conf:
-        return dt.datetime.fromisoformat(conf)
-    return dt.datetime.combine(resolve_run_date(spark, tables), SYNC_TIME)
+def resolve_run_ts(spark: SparkSession, run_ts: str | dt.datetime | None = None,
+                   run_date: str | dt.date | None = None) -> dt.datetime:
+    """The catalog sync's time; without one, its usual slot on the run date."""
+    value = run_ts if run_ts is not None else _conf(spark, RUN_TS_KEY)
+    if value is not None:
+        return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
+    if run_date is None and _conf(spark, RUN_DATE_KEY) is None:
+        raise ValueError(f"no run time: pass run_ts or set {RUN_TS_KEY} or {RUN_DATE_KEY}")
+    return dt.datetime.combine(resolve_run_date(spark, run_date), SYNC_TIME)

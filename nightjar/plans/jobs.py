@@ -98,7 +98,7 @@ def run_reset_streaks(spark: SparkSession, tables_dir: str, out_dir: str | None
                       run_date: str | dt.date | None = None) -> DataFrame:
     """Write users after the nightly streak reset of the run date; return the written copy."""
     t = Tables(spark, tables_dir)
-    day = resolve_run_date(spark, t, run_date)
+    day = resolve_run_date(spark, run_date)
     return write_next_state(daily.reset_streaks(t.users, t.activity, day), out_dir, "users")
 
 
@@ -107,7 +107,7 @@ def run_replay_streak_resets(spark: SparkSession, tables_dir: str, out_dir: str
                              last_run_date: str | dt.date | None = None) -> DataFrame:
     """Backfill: replay the reset for every night of the month ending at the last run date."""
     t = Tables(spark, tables_dir)
-    last = resolve_run_date(spark, t, last_run_date)
+    last = resolve_run_date(spark, last_run_date)
     first = (dt.date.fromisoformat(str(first_run_date)) if first_run_date is not None
              else last - dt.timedelta(days=30))
     return write_next_state(daily.replay_streak_resets(t.users, t.activity, first, last), out_dir, "users")
@@ -116,13 +116,13 @@ def run_replay_streak_resets(spark: SparkSession, tables_dir: str, out_dir: str
 def run_streak_reset_candidates(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
     """Users whose positive streak the reset of the run date breaks."""
     t = Tables(spark, tables_dir)
-    return daily.streak_reset_candidates(t.users, t.activity, resolve_run_date(spark, t, run_date))
+    return daily.streak_reset_candidates(t.users, t.activity, resolve_run_date(spark, run_date))
 
 
 def run_yesterday_active_users(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
     """Users with any activity on the day before the run date (the set that keeps streaks)."""
     t = Tables(spark, tables_dir)
-    return daily.yesterday_active_users(t.activity, t.users, resolve_run_date(spark, t, run_date))
+    return daily.yesterday_active_users(t.activity, t.users, resolve_run_date(spark, run_date))
 
 
 def run_reset_push_fatigue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -212,18 +212,17 @@ def run_delist_products(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def run_add_new_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          run_ts: str | dt.datetime | None = None) -> DataFrame:
-    """Append the new snapshot products: only the new rows are written (as an appended batch)."""
+    """Write goods with the new snapshot products appended; return the written copy."""
     t = Tables(spark, tables_dir)
-    ts = resolve_run_ts(spark, t, run_ts)
-    added = write_next_state(catalog.new_goods_rows(t.goods, t.products, ts), out_dir, "goods_appended")
-    return t.goods.unionByName(added)
+    ts = resolve_run_ts(spark, run_ts)
+    return write_next_state(catalog.add_new_products(t.goods, t.products, ts), out_dir, "goods")
 
 
 def run_sync_goods(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    run_ts: str | dt.datetime | None = None) -> DataFrame:
     """Write goods delisted and extended with new snapshot codes; return the written copy."""
     t = Tables(spark, tables_dir)
-    ts = resolve_run_ts(spark, t, run_ts)
+    ts = resolve_run_ts(spark, run_ts)
     return write_next_state(catalog.sync_goods(t.goods, t.products, ts), out_dir, "goods")
 
 
@@ -258,7 +257,7 @@ def run_goods_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_goods_status_summary(spark: SparkSession, tables_dir: str, run_ts: str | dt.datetime | None = None) -> DataFrame:
     """Rows per sale and delete flag after the sync, and how many the sync appended."""
     t = Tables(spark, tables_dir)
-    return catalog.goods_status_summary(t.goods, t.products, resolve_run_ts(spark, t, run_ts))
+    return catalog.goods_status_summary(t.goods, t.products, resolve_run_ts(spark, run_ts))
 
 
 def run_new_goods_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +408,7 @@ def run_nightly_users(spark: SparkSession, tables_dir: str, out_dir: str | None
                       run_date: str | dt.date | None = None) -> DataFrame:
     """Write users after one night (streaks, activity, following, followers); return the copy."""
     t = Tables(spark, tables_dir)
-    day = resolve_run_date(spark, t, run_date)
+    day = resolve_run_date(spark, run_date)
     return write_next_state(nightly.nightly_users(t.users, t.activity, t.follow, day), out_dir, "users")
 
 
@@ -423,7 +422,7 @@ def run_nightly_goods(spark: SparkSession, tables_dir: str, out_dir: str | None
                       run_ts: str | dt.datetime | None = None) -> DataFrame:
     """Feed -> snapshot -> reconciled catalog. With no ok response nothing is replaced."""
     t = Tables(spark, tables_dir)
-    ts = resolve_run_ts(spark, t, run_ts)
+    ts = resolve_run_ts(spark, run_ts)
     base = out_dir or new_output_folder(spark, "nightly_goods")
     _, snapshot, _ = load_feed(spark, t.feed_pages, f"{base}/feed")
     if snapshot is None:
@@ -435,8 +434,8 @@ def run_nightly_change_report(spark: SparkSession, tables_dir: str, run_date: st
                               run_ts: str | dt.datetime | None = None) -> DataFrame:
     """Per counter or flag the night rewrites: input rows and how many change."""
     t = Tables(spark, tables_dir)
-    day = resolve_run_date(spark, t, run_date)
-    ts = resolve_run_ts(spark, t, run_ts)
+    day = resolve_run_date(spark, run_date)
+    ts = resolve_run_ts(spark, run_ts, day)
     return nightly.change_report(t.users, t.activity, t.activity_like, t.reply, t.contents, t.content_like,
                                  t.follow, t.goods, t.products, day, ts)
 
@@ -449,19 +448,25 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The feed is validated first. Without an ok response the stored snapshot and catalog are kept
     as they were (nothing is delisted because a fetch failed); the other tables are still refreshed.
+    When some page has only invalid responses, new products are added but no sale flag changes, and
+    the change report says so in ``feed_complete``.
     Returns the next state of each table, read back from where it was written.
     """
     t = Tables(spark, tables_dir)
-    day = resolve_run_date(spark, t, run_date)
-    ts = resolve_run_ts(spark, t, run_ts)
+    day = resolve_run_date(spark, run_date)
+    ts = resolve_run_ts(spark, run_ts, day)
     base = out_dir or new_output_folder(spark, "nightly")
 
     def catalog_side() -> dict[str, DataFrame]:
-        _, snapshot, _ = load_feed(spark, t.feed_pages, f"{base}/feed")
+        statuses, snapshot, _ = load_feed(spark, t.feed_pages, f"{base}/feed")
         if snapshot is None:
-            return {"products": t.products, "goods": t.goods}
-        return {"products": snapshot,
-                "goods": write_next_state(catalog.sync_goods(t.goods, snapshot, ts), f"{base}/goods")}
+            return {"products": t.products, "goods": t.goods, "complete": False}
+        # A page that never came back would look like discontinued products.
+        failed = statuses.groupBy("page_no").agg(F.bool_and(F.col("status") == feed.INVALID).alias("failed")).where("failed")
+        complete = failed.isEmpty()
+        step = catalog.sync_goods if complete else catalog.add_new_products
+        return {"products": snapshot, "goods": write_next_state(step(t.goods, snapshot, ts), f"{base}/goods"),
+                "complete": complete}
 
     steps = {
         "catalog": catalog_side,
@@ -473,14 +478,14 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
                                              f"{base}/contents"),
     }
 
-    def change_report(catalog_out: dict[str, DataFrame], fed: bool) -> DataFrame:
+    def change_report(catalog_out: dict[str, DataFrame], fed: bool, complete: bool) -> DataFrame:
         """What the night changes, per counter or flag, against the snapshot the sync really used."""
         report = nightly.change_report(t.users, t.activity, t.activity_like, t.reply, t.contents, t.content_like,
                                        t.follow, t.goods, catalog_out["products"], day, ts)
-        if not fed:
-            # Without an ok response the catalog is kept as it was.
-            report = report.withColumn("n_changed", F.when(F.col("table_name") == "goods", F.lit(0).cast("bigint"))
-                                       .otherwise(F.col("n_changed")))
+        # Without an ok response the catalog is kept as it was; with a page missing, its sale flags are.
+        kept = (F.col("table_name") == "goods") & (F.lit(not fed) | (F.lit(not complete) & (F.col("column_name") == "sale_yn")))
+        report = report.withColumn("n_changed", F.when(kept, F.lit(0).cast("bigint")).otherwise(F.col("n_changed")))
+        report = report.withColumn("feed_complete", F.lit(complete))
         return write_next_state(report, f"{base}/change_report")
 
     # The rewrites share no output and read only stored inputs, so they are submitted together:
@@ -489,8 +494,9 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
     with ThreadPoolExecutor(max_workers=len(steps) + 1) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
         catalog_out = futures["catalog"].result()
+        complete = catalog_out.pop("complete")
         fed = catalog_out["products"] is not t.products
-        futures["change_report"] = pool.submit(change_report, catalog_out, fed)
+        futures["change_report"] = pool.submit(change_report, catalog_out, fed, complete)
         results = {name: f.result() for name, f in futures.items()}
     out: dict[str, DataFrame] = dict(results.pop("catalog"))
     out.update(results)

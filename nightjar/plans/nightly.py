@@ -71,7 +71,7 @@ def change_report(users: DataFrame, activity: DataFrame, activity_like: DataFram
     c = with_recount(contents.select("id", "del_yn", "like_cnt"), content_like, CONTENT_LIKES, "__nj_l")
     contents_rows = _report_rows(c, "contents", [("like_cnt", "like_cnt", "__nj_l")])
     g = mark_not_in(goods.select("goods_code", "sale_yn"), "goods_code", products, "goodsCode", "__nj_missing")
-    g = g.withColumn("__nj_s", F.when(F.col("__nj_missing"), F.lit("N")).otherwise(F.col("sale_yn")))
+    g = g.withColumn("__nj_s", F.when(F.col("__nj_missing") & F.col("goods_code").isNotNull(), F.lit("N")).otherwise(F.col("sale_yn")))
     goods_rows = _report_rows(g, "goods", [("sale_yn", "sale_yn", "__nj_s")])
     # Input rows and appended rows in one aggregate over a tagged union (no join needed).
     tagged = goods.select(F.lit(1).alias("__nj_in"), F.lit(0).alias("__nj_add")).unionByName(

@@ -46,7 +46,7 @@ c AS (SELECT c.like_cnt AS old_like_cnt,
                                             WHERE l.content_id = c.id AND l.del_yn = 'N') ELSE 0 END AS like_cnt
       FROM contents c),
 g AS (SELECT sale_yn AS old_sale_yn,
-             CASE WHEN goods_code NOT IN (SELECT goodsCode FROM products) THEN 'N' ELSE sale_yn END AS sale_yn
+             CASE WHEN goods_code IS NOT NULL AND goods_code NOT IN (SELECT goodsCode FROM products) THEN 'N' ELSE sale_yn END AS sale_yn
       FROM goods)
 SELECT 'users' AS table_name, 'continue_num' AS column_name, count(*) AS n_rows,
        count(*) FILTER (WHERE continue_num IS DISTINCT FROM old_continue_num) AS n_changed FROM u
@@ -66,7 +66,7 @@ WITH snap AS ({LOAD_PRODUCTS_SQL}),
 ready AS (SELECT count(*) > 0 AS ok FROM snap)
 SELECT goods_code, goods_name, goods_img_s, goods_img_b, limit_day, sale_price, discount_price, content,
        brand_name, brand_icon_img, discount_rate,
-       CASE WHEN (SELECT ok FROM ready) AND goods_code NOT IN (SELECT goodsCode FROM snap) THEN 'N' ELSE sale_yn END AS sale_yn,
+       CASE WHEN (SELECT ok FROM ready) AND goods_code IS NOT NULL AND goods_code NOT IN (SELECT goodsCode FROM snap) THEN 'N' ELSE sale_yn END AS sale_yn,
        del_yn, reg_dt, mod_dt, del_dt, buy_cnt, order_num, category_id
 FROM goods
 UNION ALL

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from nightjar.schemas import FEED_PAGES
 
+# Fetch times are wall-clock times of the business.
+BUSINESS_ZONE = "Asia/Seoul"
 
-def read_landed_bodies(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+
+def read_landed_bodies(spark: SparkSession, folder: str, pattern: str = "*.json", zone: str = BUSINESS_ZONE) -> DataFrame:
     """One row per landed response file: ``fetch_id``, ``fetched_at``, ``page_no``, ``body``.
 
-    Files are named ``<fetch_id>-<page_no>.json``; the file's modification time is the fetch time.
+    Files are named ``<fetch_id>-<page_no>.json``; the file's modification time is the fetch
+    time, as a clock in ``zone`` shows it.
     Each file is read whole (``wholetext``), so a body of any size stays one row.
     """
     raw = (spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
@@ -30,7 +35,7 @@ def read_landed_bodies(spark: SparkSession, folder: str, pattern: str = "*.json"
     page = F.regexp_extract("_name", r"^(\d+)-(\d+)\.", 2)
     return raw.select(
         stem.try_cast("bigint").alias("fetch_id"),
-        F.col("_mtime").cast("timestamp_ntz").alias("fetched_at"),
+        F.convert_timezone(F.current_timezone(), F.lit(zone), F.col("_mtime").cast("timestamp_ntz")).alias("fetched_at"),
         page.try_cast("bigint").alias("page_no"),
         "body",
     )
@@ -47,6 +52,7 @@ class _PagesReader(DataSourceReader):
         self.fetcher = options["fetcher"]
         self.first_page = int(options.get("first_page", "1"))
         self.pages = int(options["pages"])
+        self.zone = options.get("zone", BUSINESS_ZONE)
         self.fetch_base = int(options.get("fetch_id_base", "0"))
 
     def partitions(self):
@@ -56,14 +62,14 @@ class _PagesReader(DataSourceReader):
         module, _, name = self.fetcher.partition(":")
         fetch = getattr(importlib.import_module(module), name)
         body = fetch(partition.page_no)
-        yield (self.fetch_base + partition.page_no, dt.datetime.now(), partition.page_no, body)
+        yield (self.fetch_base + partition.page_no, dt.datetime.now(ZoneInfo(self.zone)).replace(tzinfo=None), partition.page_no, body)
 
 
 class FeedPagesSource(DataSource):
     """Fetch the vendor's paged feed with one Spark partition per page.
 
     Options: ``fetcher`` (``"module:function"``; the function takes a page number and returns the
-    response body as text), ``pages``, optional ``first_page`` and ``fetch_id_base``. The source
+    response body as text), ``pages``, optional ``first_page``, ``fetch_id_base`` and ``zone``. The source
     calls the vendor, so a recomputed partition fetches again: land its output once with
     ``land_feed_pages`` and run every later step on the landed copy.
     """

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.functions.predicates import day_column, wall_date
-from nightjar.sources.sinks import check_not_an_input
 
 
 def with_day(df: DataFrame, ts_column: str = "reg_dt") -> DataFrame:
@@ -26,7 +25,6 @@ def write_by_day(df: DataFrame, path: str, ts_column: str = "reg_dt") -> DataFra
     writes one file per day it holds, which for time-ordered input is one or two. Returns the
     written table.
     """
-    check_not_an_input(df, path)
     day = day_column(ts_column)
     out = with_day(df, ts_column).sortWithinPartitions(day)
     out.write.mode("errorifexists").partitionBy(day).parquet(path)

@@ -2,13 +2,12 @@
 
 Parquet tables cannot be updated in place, and overwriting a path while a plan still reads it
 deletes the input before the job fails. Every run therefore writes to a new folder under the
-cluster's shared folder (``spark.checkpoint.dir``) or to a folder the caller names, and an output
-path that is also one of the plan's inputs is refused.
+cluster's shared folder (``spark.checkpoint.dir``) or to a folder the caller names. A folder that
+exists, and so every input of the plan, is refused.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,32 +40,6 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{_SUBDIR}/{name}/run-{uuid.uuid4().hex}"
 
 
-def _norm(path: str) -> str:
-    """Compare local paths with or without the ``file:`` scheme; other schemes compare as written."""
-    if path.startswith("file:"):
-        return "/" + os.path.normpath(path[len("file:"):]).lstrip("/")
-    if "://" in path:
-        return path.rstrip("/")
-    return os.path.normpath(os.path.abspath(path))
-
-
-def _input_files(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        # Some relations (JDBC, local data) list no files.
-        return []
-
-
-def check_not_an_input(df: DataFrame, path: str) -> None:
-    """Refuse to write to a folder the plan reads from."""
-    target = _norm(path)
-    for f in _input_files(df):
-        nf = _norm(f)
-        if nf == target or nf.startswith(target + "/"):
-            raise ValueError(f"output {path} is also an input of the plan ({f})")
-
-
 def write_next_state(df: DataFrame, path: str | None = None, name: str = "table") -> DataFrame:
     """Write ``df`` as a new Parquet table and return a scan of what was written.
 
@@ -75,7 +48,6 @@ def write_next_state(df: DataFrame, path: str | None = None, name: str = "table"
     """
     spark = df.sparkSession
     target = path or new_output_folder(spark, name)
-    check_not_an_input(df, target)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

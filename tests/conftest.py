@@ -11,6 +11,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+             .config("spark.nightjar.runDate", "2027-01-01")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     conf = session.sparkContext.getConf().get("spark.checkpoint.dir", None)

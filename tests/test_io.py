@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from nightjar import schemas
 from nightjar.plans import jobs
@@ -16,7 +17,7 @@ def test_refuses_to_write_over_an_input(spark, scratch):
     src = os.path.join(scratch, "users.parquet")
     spark.createDataFrame([(1, "N")], "uid long, del_yn string").write.parquet(src)
     df = spark.read.parquet(src)
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException):
         write_next_state(df, src)
     assert spark.read.parquet(src).count() == 1
 
@@ -84,19 +85,23 @@ def test_nightly_refresh_equals_the_single_jobs(spark, sf001, scratch):
         "users": jobs.run_nightly_users(spark, sf001),
         "activity": jobs.run_nightly_activity(spark, sf001),
         "contents": jobs.run_content_like_counts(spark, sf001),
-        "goods": jobs.run_nightly_goods(spark, sf001),
         "products": jobs.run_load_products(spark, sf001),
     }
     for name, single in pairs.items():
         assert normalise(night[name].collect()) == normalise(single.collect()), name
     assert night["push_fatigue"].count() == 0
+    from nightjar.operators import catalog
     from nightjar.plans import nightly
     from nightjar.sources.tables import Tables
 
     t = Tables(spark, sf001)
     report = nightly.change_report(t.users, t.activity, t.activity_like, t.reply, t.contents, t.content_like,
                                    t.follow, t.goods, night["products"], "2027-01-01", "2027-01-01 02:30:00")
-    assert normalise(night["change_report"].collect()) == normalise(report.collect())
+    # Some pages of this night never came back: products are added, but none goes off sale.
+    added = catalog.add_new_products(t.goods, night["products"], "2027-01-01 02:30:00")
+    assert normalise(night["goods"].collect()) == normalise(added.collect())
+    want = [(*r[:3], 0 if r[:2] == ("goods", "sale_yn") else r[3], False) for r in report.collect()]
+    assert normalise(night["change_report"].collect()) == normalise(want)
 
 
 def test_command_line_job(spark, sf001, scratch, capsys):
@@ -111,18 +116,33 @@ def test_run_clock_sources(spark, sf001):
     import datetime as dt
 
     from nightjar.plans.clock import RUN_DATE_KEY, resolve_run_date, resolve_run_ts
-    from nightjar.sources.tables import Tables
 
-    t = Tables(spark, sf001)
-    assert resolve_run_date(spark, t) == dt.date(2027, 1, 1)  # the night of the latest feed fetch
-    assert resolve_run_ts(spark, t) == dt.datetime(2027, 1, 1, 2, 30)
-    assert resolve_run_date(spark, t, "2026-12-15") == dt.date(2026, 12, 15)
-    spark.conf.set(RUN_DATE_KEY, "2026-12-20")
+    assert resolve_run_date(spark, "2026-12-15") == dt.date(2026, 12, 15)
+    before = spark.conf.get(RUN_DATE_KEY)
     try:
-        assert resolve_run_date(spark, t) == dt.date(2026, 12, 20)
-        assert resolve_run_ts(spark, t) == dt.datetime(2026, 12, 20, 2, 30)
+        spark.conf.set(RUN_DATE_KEY, "2026-12-20")
+        assert resolve_run_date(spark) == dt.date(2026, 12, 20)
+        assert resolve_run_ts(spark) == dt.datetime(2026, 12, 20, 2, 30)
+        spark.conf.set(RUN_DATE_KEY, "")
+        for resolve in (resolve_run_date, resolve_run_ts):
+            with pytest.raises(ValueError):
+                resolve(spark)
     finally:
-        spark.conf.unset(RUN_DATE_KEY)
+        spark.conf.set(RUN_DATE_KEY, before)
+
+
+def test_streak_reset_does_not_read_the_feed(spark, sf001, scratch):
+    tables = os.path.join(scratch, "tables")
+    for name in ("users", "activity"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    alone = jobs.run_reset_streaks(spark, tables, run_date="2027-01-01")
+    assert normalise(alone.collect()) == normalise(jobs.run_reset_streaks(spark, sf001, run_date="2027-01-01").collect())
+
+
+def test_added_products_are_stored_with_the_catalog(spark, sf001, scratch):
+    jobs.run_add_new_products(spark, sf001, os.path.join(scratch, "goods"), "2027-01-01 02:30:00")
+    stored = spark.read.parquet(os.path.join(scratch, "goods"))
+    assert stored.count() > spark.read.parquet(os.path.join(sf001, "goods.parquet")).count()
 
 
 def test_nightly_refresh_without_an_ok_response_keeps_the_catalog(spark, sf001, scratch):

@@ -165,7 +165,8 @@ def test_sync_goods_cases(spark, goods_codes, feed_codes):
     goods, products = _goods(spark, goods_codes), _products(spark, feed_codes)
     delisted = catalog.delist_products(goods, products)
     off = sorted((r["goods_code"] for r in delisted.collect() if r["sale_yn"] == "N"), key=lambda x: (x is None, x or ""))
-    assert off == _not_in_sql(goods_codes, feed_codes)
+    # A row without a code is never taken off sale, not even by an empty snapshot.
+    assert off == [c for c in _not_in_sql(goods_codes, feed_codes) if c is not None]
     assert delisted.count() == len(goods_codes)
     added = catalog.add_new_products(goods, products, "2024-01-16 02:30:00")
     new = added.collect()[len(goods_codes):]
@@ -270,12 +271,28 @@ def test_case_insensitive_codes_with_a_collation(spark):
     assert [r["goods_code"] for r in added] == ["D4"]
 
 
-def test_small_key_marking_falls_back_to_a_shuffle_join(spark):
-    from nightjar.operators.relational import mark_matching_small
+def test_spread_key_marking_keeps_the_rows(spark):
+    from nightjar.operators.relational import mark_matching_spread
 
-    left = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k long")
+    left = spark.createDataFrame([(1, 5), (2, 6), (None, 7), (2, None), (2, 6)], "k long, other long")
     keys = spark.createDataFrame([(2,), (2,), (None,), (3,)], "c long")
-    for limit in (0, 10):
-        out = mark_matching_small(left, "k", keys, "c", "hit", limit=limit).collect()
-        assert sorted((r["k"] is None, r["k"] or 0, r["hit"]) for r in out) == [
-            (False, 1, False), (False, 2, True), (False, 2, True), (True, 0, False)]
+    for salts in (1, 16):
+        out = mark_matching_spread(left, "k", "other", keys, "c", "hit", salts=salts).collect()
+        assert sorted((r["k"] or 0, r["hit"]) for r in out) == [(0, False), (1, False), (2, True), (2, True), (2, True)]
+
+
+@pytest.mark.parametrize("body,status", [
+    # Made-up response bodies; only the first and the last but one are one JSON object.
+    ('{"code":"0000","result":{"goodsList":[{"goodsCode":"A"}]}}', "ok"),
+    ('{"code":"0000","result":{"goodsList":[{"goodsCode":"A"}]}} {"a":1}', "invalid"),
+    ('{"code":"0000","result":{"goodsList":[{"goodsCode":"A"}]}} x}', "invalid"),
+    ('{"code":"0000","result":{"goodsList":[{"goodsCode":"A"}]}}]}', "invalid"),
+    ("{'code':'0000','result':{'goodsList':[{'goodsCode':'A'}]}}", "invalid"),
+    (' {"code":"0000","result":{"goodsList":[]}}\n', "empty"),
+    ('[{"code":"0000"}]', "invalid"),
+])
+def test_a_body_is_exactly_one_object(spark, body, status):
+    from nightjar.operators import feed
+
+    pages = spark.createDataFrame([(1, dt.datetime(2027, 1, 1, 1, 0), 1, body)], schemas.FEED_PAGES)
+    assert [r["status"] for r in feed.classify_responses(pages).collect()] == [status]
