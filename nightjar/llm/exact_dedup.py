@@ -82,7 +82,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     keyed = docs.select(row, F.col(id_col).alias("id"), *_digest(F.col(text_col)),
                         F.pmod(F.xxhash64(F.col(id_col)), F.lit(runs)).cast("int").alias("run"))
-    return keyed.join(_copied(records, runs, fan_in), ["run", "digest", "bytes"], "left").drop("run")
+    # The table of copies grows with the input, so it is never sent to all tasks.
+    return keyed.join(_copied(records, runs, fan_in).hint("merge"), ["run", "digest", "bytes"], "left").drop("run")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", runs: int = RUNS,

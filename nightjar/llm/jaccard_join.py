@@ -205,7 +205,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
     # Each block meets every block of its cluster, itself included.
-    tasks = (source.join(dealt, "id")
+    # Texts are joined by sorting at every size: the cluster table grows with the documents.
+    tasks = (source.join(dealt.hint("merge"), "id")
              .select("id", "text", "cluster", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"))
              .select("id", "text", "block",
                      F.xxhash64("cluster", F.least("block", "partner"), F.greatest("block", "partner")).alias("task")))
@@ -219,4 +220,4 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """The input with one document of each group, that with the smallest id; NULL ids always stay."""
     extra = similar_groups(docs, id_col, text_col, n, percent).where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(extra, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(extra.hint("merge"), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
