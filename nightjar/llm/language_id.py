@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.llm.batches import sums, words_of
+from nightjar.llm.batches import chunks, sums, words_of
 
 SAMPLE_ROWS = 2000
 SAMPLE_CHARS = 20_000
@@ -34,8 +34,10 @@ BUCKETS = 1 << 16
 DIMENSIONS = 16
 UNKNOWN = "und"
 # Distinct words whose scores a task remembers before it starts afresh.
-REMEMBERED = 500_000
-NEW_WORDS = 50_000
+REMEMBERED = 300_000
+NEW_WORDS = 10_000
+# Texts are scored in pieces of about this many bytes.
+PIECE_BYTES = 2 << 20
 
 
 class Model(NamedTuple):
@@ -117,9 +119,12 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.
 def train_on(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
              rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> Model:
     """Fit the model on a bounded sample of the labelled rows for which ``usable`` holds."""
-    sample = (docs.where(usable & F.col(label_col).isNotNull() & (F.length(text_col) <= chars) & F.rlike(text_col, F.lit(r"\p{L}")))
-              .select(F.xxhash64(id_col, text_col).alias("order"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-              .orderBy("order", "text", "label").limit(rows).collect())
+    labelled = (docs.where(usable & F.col(label_col).isNotNull() & (F.length(text_col) <= chars) & F.rlike(text_col, F.lit(r"\p{L}")))
+                .select(F.xxhash64(id_col, text_col).alias("order"), F.col(text_col).alias("text"), F.col(label_col).alias("label")))
+    # The hashes alone find the sample; then only its texts reach the driver.
+    last = labelled.select("order").distinct().orderBy("order").limit(rows).agg(F.max("order")).first()[0]
+    sample = labelled.where(F.col("order") <= F.lit(last)).groupBy("order").agg(
+        F.min(F.struct("label", "text")).alias("row")).orderBy("order").select("row.*").collect() if last is not None else []
     return train([r.text for r in sample], [r.label for r in sample])
 
 
@@ -134,19 +139,25 @@ def predict(text: Column, model: Model) -> Column:
         table = nothing_known = np.zeros((0, by_bucket.shape[1]))
         names = np.array(model.languages, dtype=object)
         for part in parts:
-            words = words_of(pa.array(part, type=pa.large_string()))
-            if len(known) > REMEMBERED:
-                known, table = {}, nothing_known
-            new = [w for w in words.distinct if w not in known]
-            for i in range(0, len(new), NEW_WORDS):
-                some = new[i:i + NEW_WORDS]
-                known.update(zip(some, range(len(table), len(table) + len(some))))
-                grams, ends = subwords(some)
-                table = np.concatenate([table, sums(by_bucket[grams].sum(axis=1), ends)])
-            place = np.fromiter(map(known.__getitem__, words.distinct), dtype=np.int64, count=len(words.distinct))
-            total = sums(table[place[words.codes]], words.bounds)
-            logits = total[:, :-1] / np.maximum(total[:, -1:], 1) + model.bias
-            p = _softmax(logits / model.temperature)
+            if part.empty:
+                yield pd.DataFrame({"language": [], "score": [], "accepted": []}).astype({"language": object, "accepted": bool})
+                continue
+            batch = pa.RecordBatch.from_arrays([pa.array(part, type=pa.large_string())], names=["text"])
+            found = []
+            for piece in chunks([batch], "text", PIECE_BYTES):
+                words = words_of(piece.column("text"))
+                if len(known) > REMEMBERED:
+                    known, table = {}, nothing_known
+                new = [w for w in words.distinct if w not in known]
+                for i in range(0, len(new), NEW_WORDS):
+                    some = new[i:i + NEW_WORDS]
+                    known.update(zip(some, range(len(table), len(table) + len(some))))
+                    grams, ends = subwords(some)
+                    table = np.concatenate([table, sums(by_bucket[grams].sum(axis=1), ends)])
+                place = np.fromiter(map(known.__getitem__, words.distinct), dtype=np.int64, count=len(words.distinct))
+                total = sums(table[place[words.codes]], words.bounds)
+                found.append(_softmax((total[:, :-1] / np.maximum(total[:, -1:], 1) + model.bias) / model.temperature))
+            p = np.concatenate(found)
             yield pd.DataFrame({"language": names[p.argmax(axis=1)], "score": p.max(axis=1),
                                 "accepted": p.max(axis=1) >= model.threshold})
 
