@@ -145,8 +145,8 @@ def tree_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[t
     return links
 
 
-def _describe(n: int, percent: int):
-    """Per document its id, set size, a hash of the whole set, and its group keys."""
+def _describe(n: int, percent: int | None):
+    """Per document its id, set size, a hash of the whole set, and (with ``percent``) its group keys."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -157,9 +157,10 @@ def _describe(n: int, percent: int):
             # Of the copies within a batch, one finds the similar documents for all.
             known = np.flatnonzero(batch.column("id").is_valid().to_numpy(zero_copy_only=False))
             first = np.zeros(len(size), dtype=bool)
-            first[known[np.unique(same[known], return_index=True)[1]]] = True
+            if percent is not None:
+                first[known[np.unique(same[known], return_index=True)[1]]] = True
             keys, owner = group_keys(Sets(
-                sets.values[np.repeat(first, size)], np.concatenate([[0], np.cumsum(np.where(first, size, 0))])), percent)
+                sets.values[np.repeat(first, size)], np.concatenate([[0], np.cumsum(np.where(first, size, 0))])), percent or 100)
             order = np.argsort(owner, kind="stable")
             ends = np.searchsorted(owner[order], np.arange(len(size) + 1))
             yield pa.RecordBatch.from_arrays(
@@ -189,10 +190,12 @@ def _join(n: int, percent: int):
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: ``<id>, n_shingles, component_id``, the smallest id reachable by links."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = land(source.mapInArrow(_describe(n, percent), "id long, size long, same long, keys array<long>"), "ngram-sets")
+    schema = "id long, size long, same long, keys array<long>"
+    described = land(source.mapInArrow(_describe(n, None), schema).drop("keys"), "ngram-sets")
 
     # Documents that share a key meet at the smallest of them; who meets forms a cluster.
-    keyed = described.select("id", F.explode("keys").alias("key"))
+    # The keys are most of the data and are read once, so they are computed here and never stored.
+    keyed = source.mapInArrow(_describe(n, percent), schema).select("id", F.explode("keys").alias("key"))
     meeting = keyed.select("id", F.min("id").over(Window.partitionBy("key")).alias("least"))
     clusters = connected_components(meeting.where("id <> least").distinct().toDF("a", "b"))
 
@@ -220,4 +223,4 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """The input with one document of each group, that with the smallest id; NULL ids always stay."""
     extra = similar_groups(docs, id_col, text_col, n, percent).where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(extra.hint("merge"), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(extra, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
