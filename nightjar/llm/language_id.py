@@ -21,7 +21,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,19 +130,16 @@ def train_on(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col:
 def predict(text: Column, model: Model) -> Column:
     """A struct ``language, score, accepted`` for each whole text."""
 
-    @F.pandas_udf("language string, score double, accepted boolean")
-    def classify(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("language string, score double, accepted boolean")
+    def classify(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, int] = {}
         # Class scores and a count of 1 for each bucket. The last row, all 0, stands for "no n-gram".
         by_bucket = np.pad(np.column_stack([model.scores, np.ones(BUCKETS)]), ((0, 1), (0, 0)))
         table = nothing_known = np.zeros((0, by_bucket.shape[1]))
-        names = np.array(model.languages, dtype=object)
+        names = pa.array(model.languages, type=pa.string())
         for part in parts:
-            if part.empty:
-                yield pd.DataFrame({"language": [], "score": [], "accepted": []}).astype({"language": object, "accepted": bool})
-                continue
-            batch = pa.RecordBatch.from_arrays([pa.array(part, type=pa.large_string())], names=["text"])
-            found = []
+            batch = pa.RecordBatch.from_arrays([part], names=["text"])
+            found = [np.zeros((0, len(names)))]
             for piece in chunks([batch], "text", PIECE_BYTES):
                 words = words_of(piece.column("text"))
                 if len(known) > REMEMBERED:
@@ -158,8 +154,10 @@ def predict(text: Column, model: Model) -> Column:
                 total = sums(table[place[words.codes]], words.bounds)
                 found.append(_softmax((total[:, :-1] / np.maximum(total[:, -1:], 1) + model.bias) / model.temperature))
             p = np.concatenate(found)
-            yield pd.DataFrame({"language": names[p.argmax(axis=1)], "score": p.max(axis=1),
-                                "accepted": p.max(axis=1) >= model.threshold})
+            score = p.max(axis=1)
+            yield pa.StructArray.from_arrays(
+                [names.take(pa.array(p.argmax(axis=1))), pa.array(score), pa.array(score >= model.threshold)],
+                names=["language", "score", "accepted"])
 
     found = classify(F.coalesce(text, F.lit("")))
     nothing = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
