@@ -24,7 +24,9 @@ def land(df: DataFrame, name: str) -> DataFrame:
 def _point(pairs: DataFrame) -> DataFrame:
     """``node, other`` to the edges from all others and the node to the smallest of them."""
     least = pairs.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
-    return pairs.join(least, "node")
+    # Adaptive execution splits a hub's rows only in a join whose sides are both shuffled for it,
+    # so the small side gives up the partitioning that it has from the grouping.
+    return pairs.join(least.repartition("node", "least"), "node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
