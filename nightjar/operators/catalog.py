@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.operators.relational import mark_not_in, filter_not_in, replace_column
@@ -25,7 +25,9 @@ _MISSING = "__nj_missing"
 NEW_FLAG = "__nj_new"
 
 
-def _ts_literal(run_ts: str | dt.datetime):
+def _ts_literal(run_ts: str | dt.datetime | Column) -> Column:
+    if isinstance(run_ts, Column):
+        return run_ts
     text = run_ts.strftime("%Y-%m-%d %H:%M:%S") if isinstance(run_ts, dt.datetime) else str(run_ts)
     return F.lit(text).cast("timestamp_ntz")
 
@@ -40,7 +42,11 @@ def delist_products(goods: DataFrame, products: DataFrame, collation: str | None
 def new_goods_rows(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime,
                    collation: str | None = None) -> DataFrame:
     """Snapshot rows whose code the catalog lacks, as catalog rows with the insert defaults."""
-    fresh = filter_not_in(products, "goodsCode", goods, "goods_code", collation)
+    return as_goods_rows(filter_not_in(products, "goodsCode", goods, "goods_code", collation), goods, run_ts)
+
+
+def as_goods_rows(fresh: DataFrame, goods: DataFrame, run_ts: str | dt.datetime | Column) -> DataFrame:
+    """Snapshot rows in the columns of ``goods``, with the insert defaults."""
     ts = _ts_literal(run_ts)
     copied = {dst: F.col(src) for src, dst in NEW_GOODS_COLUMNS}
     defaults = {

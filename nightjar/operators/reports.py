@@ -153,7 +153,33 @@ def follower_count_quantiles(users: DataFrame, follow: DataFrame, quantiles=QUAN
         F.col("q").cast("double"), F.col("follower_num").cast("bigint"))
 
 
+def signup_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per sign-up week: its users, and how many of them have live activity in each later week.
+
+    Weeks begin on Monday. Activity is first reduced to one row per user and week, so a very active
+    account weighs no more than any other in the join.
+    """
+    signed_up = (users.where(F.col("uid").isNotNull() & F.col("reg_dt").isNotNull())
+                 .select("uid", F.trunc(wall_date("reg_dt"), "week").alias("signup_week")).distinct())
+    active = (activity.where(is_live("del_yn") & F.col("uid").isNotNull() & F.col("reg_dt").isNotNull())
+              .select("uid", F.trunc(wall_date("reg_dt"), "week").alias("week")).distinct())
+    weeks_later = F.floor(F.date_diff("week", "signup_week") / 7).cast("bigint")
+    returned = (signed_up.join(active, "uid").where("week >= signup_week")
+                .groupBy("signup_week", weeks_later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("n_active")))
+    size = signed_up.groupBy("signup_week").agg(F.count(F.lit(1)).alias("n_users"))
+    return returned.join(size, "signup_week").select("signup_week", "weeks_later", "n_users", "n_active")
+
+
 # Reference SQL (DuckDB).
+SIGNUP_RETENTION_SQL = """
+WITH u AS (SELECT DISTINCT uid, CAST(date_trunc('week', reg_dt) AS DATE) AS signup_week FROM users WHERE reg_dt IS NOT NULL)
+SELECT u.signup_week, date_diff('day', u.signup_week, CAST(date_trunc('week', a.reg_dt) AS DATE)) // 7 AS weeks_later,
+       (SELECT count(DISTINCT v.uid) FROM u v WHERE v.signup_week = u.signup_week) AS n_users,
+       count(DISTINCT a.uid) AS n_active
+FROM u JOIN activity a ON a.uid = u.uid AND a.del_yn = 'N' AND date_trunc('week', a.reg_dt) >= u.signup_week
+GROUP BY u.signup_week, weeks_later
+"""
+
 DAILY_ACTIVITY_COUNTS_SQL = """
 SELECT CAST(reg_dt AS DATE) AS day, count(DISTINCT id) AS n_activity, count(DISTINCT uid) AS n_users
 FROM activity WHERE del_yn = 'N' AND reg_dt IS NOT NULL GROUP BY CAST(reg_dt AS DATE)

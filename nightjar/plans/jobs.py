@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.operators import catalog, counters, daily, feed, quality, reports
+from nightjar.operators import catalog, counters, daily, feed, history, quality, reports
 from nightjar.plans import nightly
 from nightjar.plans.clock import resolve_run_date, resolve_run_ts
 from nightjar.sources.sinks import new_output_folder, write_next_state
@@ -148,8 +148,9 @@ def run_feed_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return write_next_state(feed.quarantine(Tables(spark, tables_dir).feed_pages), out_dir, "feed_quarantine")
 
 
-def load_feed(spark: SparkSession, feed_pages: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, dict]:
-    """Validate, quarantine and load one night's responses.
+def load_feed(spark: SparkSession, feed_pages: DataFrame, out_dir: str | None = None,
+              keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame | None, dict]:
+    """Validate, quarantine and load one night's responses, or several nights' with ``keep=("run_date",)``.
 
     Returns (statuses, snapshot, counts per status). The statuses are written first and checked
     with one small aggregate; the snapshot is written only when some response is ok, as a whole
@@ -158,16 +159,16 @@ def load_feed(spark: SparkSession, feed_pages: DataFrame, out_dir: str | None =
     base = out_dir or new_output_folder(spark, "feed")
     # The bodies are parsed once and reused by the three writes below; if an executor is lost the
     # cached blocks are recomputed from the landed bodies.
-    parsed = feed.parse_responses(feed_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = feed.parse_responses(feed_pages, keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        statuses = write_next_state(parsed.select("fetch_id", "page_no", "fetched_at", "status", "n_products"),
+        statuses = write_next_state(parsed.select(*keep, "fetch_id", "page_no", "fetched_at", "status", "n_products"),
                                     f"{base}/status")
         counts = {r["status"]: r["n"] for r in statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         write_next_state(parsed.where(F.col("status") == feed.INVALID)
-                         .select("fetch_id", "page_no", "fetched_at", "body"), f"{base}/quarantine")
+                         .select(*keep, "fetch_id", "page_no", "fetched_at", "body"), f"{base}/quarantine")
         if not counts.get(feed.OK):
             return statuses, None, counts
-        snapshot = write_next_state(feed.products_from_responses(parsed), f"{base}/products")
+        snapshot = write_next_state(feed.products_from_responses(parsed, keep=keep), f"{base}/products")
     finally:
         parsed.unpersist()
     return statuses, snapshot, counts
@@ -402,6 +403,45 @@ def run_follower_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.follower_count_quantiles(t.users, t.follow)
 
 
+# Landed nights ------------------------------------------------------------------------------------
+
+def run_counter_drift_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed night and stored counter: rows, and those that disagree with a recount."""
+    t = Tables(spark, tables_dir)
+    return history.counter_drift(t.users_nights, t.posts_nights, t.links_nights)
+
+
+def run_streak_reset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaks that a past night's reset broke or kept by mistake."""
+    t = Tables(spark, tables_dir)
+    return history.streak_faults(t.users_nights, t.posts_nights)
+
+
+def run_vendor_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods during which each vendor product was listed at one pair of prices."""
+    return history.price_periods(Tables(spark, tables_dir).feed_nights)
+
+
+def run_signup_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sign-up week: how many of its users were active in each later week."""
+    t = Tables(spark, tables_dir)
+    return reports.signup_retention(t.users, t.activity)
+
+
+def run_replay_goods_nights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the catalog up to date from several nights' landed feeds; return the written catalog.
+
+    Also writes the requested pages that each night lacks (``missing_pages``) and the rejected bodies.
+    """
+    t = Tables(spark, tables_dir)
+    base = out_dir or new_output_folder(spark, "replay_goods")
+    statuses, snapshots, _ = load_feed(spark, t.feed_nights, f"{base}/feed", keep=("run_date",))
+    missing = write_next_state(history.missing_pages(statuses, t.feed_requests), f"{base}/missing_pages")
+    if snapshots is None:
+        return write_next_state(t.goods, f"{base}/goods")
+    return write_next_state(history.replay_goods(t.goods, snapshots, t.feed_requests, missing), f"{base}/goods")
+
+
 # The whole night ----------------------------------------------------------------------------------
 
 def run_nightly_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLE_NAMES = ("users", "activity", "activity_like", "reply", "contents", "content_like", "follow",
-               "push_fatigue", "feed_pages", "products", "goods")
+               "push_fatigue", "feed_pages", "products", "goods", "users_nights", "posts_nights", "links_nights")
 
 
 def data_dir(*parts: str) -> str:
