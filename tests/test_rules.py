@@ -254,6 +254,20 @@ def test_unreadable_numbers_become_null_and_are_reported(spark):
     assert errors == {"salePrice": '"abc"', "discountRate": "1234.5", "limitDay": "true", "realPrice": '""'}
 
 
+def test_numbers_keep_their_text(spark):
+    # A made-up product whose text fields hold numbers.
+    body = ('{"code":"0000","result":{"goodsList":[{"goodsCode":1.10,"mdCode":1e5,"endDate":12345678901234567890.123,'
+            '"content":{"a":[2.50,"3.0"]},"goodsName":"-1.0 \\"2.0","limitDay":9007199254740993.0,"discountRate":1234.50,'
+            '"salePrice":"1e99","realPrice":-0.5}]}}')
+    pages = _pages(spark, [body])
+    row = feed.load_products(pages).collect()[0]
+    assert (row["goodsCode"], row["mdCode"], row["endDate"]) == ("1.10", "1e5", "12345678901234567890.123")
+    assert (row["content"], row["goodsName"]) == ('{"a":[2.50,"3.0"]}', '-1.0 "2.0')
+    assert (row["limitDay"], row["realPrice"], row["discountRate"]) == (9007199254740993, 0, None)
+    errors = {r["field"]: (r["goodsCode"], r["raw_value"]) for r in feed.type_errors(pages).collect()}
+    assert errors == {"discountRate": ("1.10", "1234.50"), "salePrice": ("1.10", '"1e99"')}
+
+
 def test_push_fatigue_reset_keeps_schema(spark):
     log = spark.createDataFrame([(1, "like", dt.datetime(2024, 1, 15, 9, 0))], schemas.PUSH_FATIGUE)
     once = daily.reset_push_fatigue(log)
