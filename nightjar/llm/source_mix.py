@@ -7,7 +7,8 @@ target weights. A source's slots are ranked, and the slot of rank ``r`` reads bl
 source's shuffled token stream, starting over at its end.
 
 Targets follow the weights, but no source is read more than ``max_passes`` times: what it cannot
-take is shared among the others by weight until none is above its limit.
+take is shared among the others by weight until none is above its limit. A source is read for its
+target to the word, so the length of a slot never decides what a small source gives.
 
 The shuffled stream of a source is never sorted in one task: documents are dealt into ``buckets``
 by a hash, ordered inside their bucket, and placed by the running total of the buckets before.
@@ -80,7 +81,7 @@ def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), max_passes: int = MAX_PASSES, slots: int = SLOTS,
+                weights: tuple[int, ...] = (1, 2, 3), max_passes: int = MAX_PASSES,
                 buckets: int = BUCKETS, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``<id>, size, source_size, target, taken`` and the columns in ``keep``.
 
@@ -94,11 +95,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     per_bucket = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     targets = source_targets(per_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")),
                              weights, max_passes)
-    turns = schedule(targets, slots).groupBy("source").agg(F.count(F.lit(1)).alias("turns"))
-    # turns * total / slots in whole words, in an order that cannot overflow.
-    read = (F.col("turns") * F.expr(f"total div {slots}") + F.expr(f"(turns * (total % {slots})) div {slots}"))
-    plan = (targets.alias("t").join(turns.alias("u"), F.col("t.source").eqNullSafe(F.col("u.source")), "left")
-            .select("t.*", F.coalesce(F.least(read, F.col("source_size") * max_passes), F.lit(0)).alias("read")))
+    # Whole words of the target, not whole slots: a slot of a large corpus can hold more than a small source.
+    plan = targets.withColumn("read", F.round("target").cast("long"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("offset", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)))
     placed = (offsets.alias("o").join(plan.alias("p"), F.col("o.source").eqNullSafe(F.col("p.source")))

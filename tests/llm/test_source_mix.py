@@ -23,8 +23,8 @@ def shares(sizes, weights=(1, 2, 3), limit=3):
     return target
 
 
-def check(docs, slots=source_mix.SLOTS):
-    rows = source_mix.mix_sources(docs, slots=slots).collect()
+def check(docs):
+    rows = source_mix.mix_sources(docs).collect()
     texts = docs.select("doc_id", "text", "source").collect()
     size = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))
     assert sorted(((r.doc_id, r.size) for r in rows), key=str) == sorted(((r.doc_id, size(r.text)) for r in texts), key=str)
@@ -40,7 +40,7 @@ def check(docs, slots=source_mix.SLOTS):
     want = shares(sizes)
     for s in sizes:
         assert target[s] == pytest.approx(want[s])
-        assert abs(taken[s] - want[s]) <= 2 + 20 * sum(sizes.values()) / slots
+        assert abs(taken[s] - want[s]) <= 1
     return {r.doc_id: r.taken for r in rows}
 
 
@@ -54,6 +54,16 @@ def test_small_and_missing_sources(spark):
     check(documents(spark, texts, sources=["big"] * 50 + ["small"] * 2 + [None, "none", "none", "big"]))
 
 
+def test_a_small_source_of_a_large_corpus_reaches_its_target(spark):
+    # 1500 words beside 4 * 10^9, of which a millionth is more than the small source may give.
+    sizes = [("big", 2_000_000_000)] * 2 + [("small", 1500)]
+    docs = spark.createDataFrame([(i, str(n), s) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(source_mix, "word_count", lambda text: text.cast("long"))
+        taken = {r.doc_id: r.taken for r in source_mix.mix_sources(docs).collect()}
+    assert taken[2] == 4500 and taken[0] + taken[1] == 4_000_001_500 - 4500
+
+
 def test_schedule_is_even_in_every_stretch(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 100), ("c", 100)], "source string, source_size long")
     slots = source_mix.schedule(source_mix.source_targets(sizes), 600).collect()
