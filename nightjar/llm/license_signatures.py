@@ -2,8 +2,9 @@
 
 Patterns are matched against lower-case text whose words are joined by single spaces, so
 punctuation, line breaks and letter case never matter. A signature applies only to texts that
-contain its keyword. Priority 1 outranks 2, which outranks 3: explicit identifiers, then sentences
-that grant or name a licence, then loose mentions.
+contain its keyword, which is therefore a word of everything its pattern matches. Priority 1 outranks
+2, which outranks 3: explicit identifiers, then sentences that grant or name a licence, then loose
+mentions.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ NAMES: tuple[tuple[str, str, str], ...] = (
     ("artistic", "artistic", r"artistic"),
     ("beerware", "beerware", r"beerware"),
     ("boost", "boost", r"boost software"),
-    ("bsd", "bsd", r"(?:new |modified |simplified |revised |original )?(?:[234] clause )?(?:free)?bsd(?: [234] clause)?"),
+    ("bsd", "bsd", r"(?:new |modified |simplified |revised |original )?(?:[234] clause )?bsd(?: [234] clause)?"),
+    ("bsd", "freebsd", r"(?:new |modified |simplified |revised |original )?(?:[234] clause )?freebsd(?: [234] clause)?"),
     ("bsl", "business", r"business source"),
     ("cddl", "distribution", r"common development and distribution"),
     ("cecill", "cecill", r"cecill"),
@@ -106,7 +108,7 @@ PHRASES: tuple[Signature, ...] = (
     Signature("cc", r"cc by sa" + VERSION, "cc-by-sa", 2),
     Signature("cc0", r"cc0" + VERSION, "cc0", 2),
     Signature("permission", r"permission is hereby granted free of charge to any person obtaining a copy", "mit", 1),
-    Signature("merchantability", r"the software is provided as is without warranty of any kind", "mit", 2),
+    Signature("warranty", r"the software is provided as is without warranty of any kind", "mit", 2),
     Signature("permission", r"permission to use copy modify and (?:or )?distribute this software for any purpose", "isc", 1),
     Signature("redistribution", r"redistribution and use in source and binary forms with or without modification", "bsd", 1),
     Signature("endorse", r"neither the name of .{1,80}? may be used to endorse or promote products", "bsd", 1),
@@ -119,7 +121,7 @@ PHRASES: tuple[Signature, ...] = (
     Signature("lgplv3", r"lgplv3", "lgpl", 2),
     Signature("unencumbered", r"free and unencumbered software released into the public domain", "unlicense", 1),
     Signature("domain", r"(?:placed |released |dedicated )?(?:in|into|to) the public domain", "public-domain", 2),
-    Signature("misrepresented", r"altered source versions must be plainly marked as such", "zlib", 1),
+    Signature("altered", r"altered source versions must be plainly marked as such", "zlib", 1),
     Signature("proprietary", r"proprietary and confidential", "proprietary", 2),
     Signature("permission", r"(?:may|must) not be (?:reproduced|copied|redistributed) without (?:the )?(?:prior |written )*permission", "restricted", 2),
     Signature("prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution)(?: \w+){0,8}? (?:is )?(?:strictly )?prohibited", "restricted", 2),

@@ -1,6 +1,7 @@
 import re
 
 from nightjar.llm import license_scan
+from nightjar.llm.license_signatures import signatures
 from tests.llm.rows import documents, given
 
 
@@ -36,3 +37,39 @@ def test_detections_inside_others_are_dropped(spark):
     }
     rows = license_scan.scan_licenses(documents(spark, list(texts)), keep=("text",)).collect()
     assert {r.text: r.labels for r in rows} == texts
+
+
+def wordings(parsed):
+    """Texts that take every branch and every optional part of a parsed pattern."""
+    texts = {""}
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                part = {chr(value)}
+            case "SUBPATTERN":
+                part = wordings(value[3])
+            case "BRANCH":
+                part = set().union(*map(wordings, value[1]))
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                part = wordings(value[2]) | ({""} if value[0] == 0 else set())
+            case _:
+                part = {"1"}
+        texts = {a + b for a in texts for b in part}
+    return texts
+
+
+def test_every_wording_of_a_signature_contains_its_keyword():
+    for signature in signatures():
+        missed = [t for t in wordings(re._parser.parse(signature.pattern)) if signature.keyword not in t.split(" ")]
+        assert not missed, (signature.keyword, missed[0])
+
+
+def test_keywords_let_every_wording_through(spark):
+    texts = {
+        "licensed under the FreeBSD License": "bsd",
+        "released under the 2-clause FreeBSD license": "bsd",
+        "Altered source versions must be plainly marked as such": "zlib",
+        "The software is provided as is, without warranty of any kind": "mit",
+    }
+    rows = license_scan.scan_licenses(documents(spark, list(texts)), keep=("text",)).collect()
+    assert {r.text: r.labels for r in rows} == texts
