@@ -42,6 +42,9 @@ BLOCK = 2000
 LEAF = 32
 # Groups of a set that serve as keys.
 MOST_KEYS = 48
+# Up to this many groups, empty ones give keys as well. With more, similar sets that share only empty
+# groups are rarer than one in 10^9.
+MOST_GAPS = 24
 
 
 class Sets(NamedTuple):
@@ -93,11 +96,18 @@ def group_keys(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
             owner, group = owner[order][first], group[order][first]
         else:
             content, owner, group = np.zeros(0, dtype=np.uint64), owner[:0], group[:0]
-        # Where there are few groups, an empty one can be the only one that two sets share.
-        for i in np.flatnonzero(used & (count <= 4)):
-            if missing := set(range(count[i])) - set(group[owner == i].tolist()):
-                content = np.append(content, np.zeros(len(missing), dtype=np.uint64))
-                owner, group = np.append(owner, [i] * len(missing)), np.append(group, sorted(missing))
+        # Where there are few groups, an empty one can be the only one that two sets share. It names too
+        # many sets by itself, so it is a key together with each n-gram of the set's beginning.
+        few = np.where(used & (count <= MOST_GAPS), count, 0)
+        filled = np.zeros((len(size), MOST_GAPS), dtype=bool)
+        near = group < MOST_GAPS
+        filled[owner[near], group[near]] = True
+        holder, gap = np.nonzero(~filled & (np.arange(MOST_GAPS) < few[:, None]))
+        # Similar sets differ in too few n-grams to have their smallest common one any later.
+        begin = (size - np.ceil(size * least - 1e-9).astype(np.int64) + 1)[holder]
+        place = np.arange(begin.sum()) + np.repeat(sets.bounds[holder] - np.cumsum(begin) + begin, begin)
+        content = np.append(content, mix(sets.values[place] ^ np.uint64(0x14057B7EF767814F)))
+        owner, group = np.append(owner, np.repeat(holder, begin)), np.append(group, np.repeat(gap, begin))
         salt = (level[owner] * 1_000_003 + group).astype(np.uint64)
         keys.append(mix(content + mix(salt)))
         owners.append(owner)

@@ -91,6 +91,20 @@ def test_similar_sets_share_a_group_key():
             assert set(keys[owner == 0]) & set(keys[owner == 1])
 
 
+def test_similar_sets_meet_when_they_share_only_an_empty_group():
+    rng = np.random.default_rng(7)
+    for percent, common, more in ((80, 16, 4), (80, 24, 6), (85, 23, 4), (80, 40, 10)):
+        sets = []
+        for _ in range(5000):
+            both = rng.integers(0, 2**63, common + more).astype(np.uint64)
+            sets += [np.sort(both[:common]), np.sort(both)]
+        bounds = np.append(0, np.cumsum([len(s) for s in sets]))
+        keys, owner = jaccard_join.group_keys(jaccard_join.Sets(np.concatenate(sets), bounds), percent)
+        pairs = np.unique(np.stack([keys, owner]), axis=1)
+        same = (pairs[0, 1:] == pairs[0, :-1]) & (pairs[1, 1:] // 2 == pairs[1, :-1] // 2)
+        assert len(np.unique(pairs[1, 1:][same] // 2)) == 5000, (percent, common, more)
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (101, 102), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in connected_components(edges).collect()}
