@@ -1,10 +1,11 @@
 """URL filtering with fixed rules and a tree of path templates.
 
 Rules (host and path prefix) decide where they fit; the longest wins. All other urls are judged by
-the path templates of their host. Segments that vary (numbers, hashes, and children of a node with
-very many of them) become the wildcard ``*``. The verdicts of the rules are the labels: a template's
+the path templates of their host. Segments that vary (numbers and hashes) become the wildcard ``*``. So
+do the children of a node with very many of them, but only together with those whose labels are alike:
+``*`` without labels, ``*allow`` and ``*block`` with one verdict only; others keep their names. The verdicts of the rules are the labels: a template's
 purity is the share of blocked pages among its labelled ones, smoothed towards one half by
-``PRIOR_PAGES`` pages, so a template without labels is never rejected. Sibling templates whose shares
+``PRIOR_PAGES`` pages, so a template without labels is never rejected. Sibling templates with labels whose shares
 fall into the same band are merged, so that rare branches borrow from those that behave alike. A
 template is rejected when its purity reaches ``reject_at``.
 
@@ -63,13 +64,17 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) -> Col
 
 
 def path_templates(paths: DataFrame, most_children: int = MOST_CHILDREN) -> DataFrame:
-    """``host, shape`` (distinct) to ``host, shape, template``: nodes with many children are generalised."""
-    segments = paths.select("host", "shape", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
+    """``host, shape, labelled, blocked`` (distinct shapes) to ``host, shape, template``: nodes with many children are generalised."""
+    segments = paths.select("host", "shape", "labelled", "blocked", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
     segments = segments.withColumn("parent", F.expr("substring_index(shape, '/', depth)"))
-    wide = (segments.select("host", "parent", "depth", "segment").distinct().groupBy("host", "parent", "depth")
-            .agg(F.count(F.lit(1)).alias("children")).where(F.col("children") > most_children).drop("children"))
-    named = (segments.join(wide.withColumn("wide", F.lit(True)), ["host", "parent", "depth"], "left")
-             .withColumn("segment", F.when(F.col("wide") & (F.col("segment") != ""), "*").otherwise(F.col("segment"))))
+    node = ["host", "parent", "depth"]
+    children = segments.groupBy(*node, "segment").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    wide = children.groupBy(*node).agg(F.count(F.lit(1)).alias("children")).where(F.col("children") > most_children)
+    alike = (F.when(F.col("segment") == "", "").when(F.col("labelled") == 0, "*").when(F.col("blocked") == 0, "*allow")
+             .when(F.col("blocked") == F.col("labelled"), "*block").otherwise(F.col("segment")))
+    general = children.join(wide, node, "left_semi").select(*node, "segment", alike.alias("general"))
+    named = (segments.drop("labelled", "blocked").join(general, [*node, "segment"], "left")
+             .withColumn("segment", F.coalesce("general", "segment")))
     # One group holds the segments of one path.
     ordered = F.sort_array(F.collect_list(F.struct("depth", "segment")))
     return (named.groupBy("host", "shape").agg(ordered.alias("parts"))
@@ -80,7 +85,8 @@ def judge_templates(counts: DataFrame, prior: float = PRIOR_PAGES, reject_at: fl
     """``host, template, labelled, blocked`` to ``host, template, purity, rejected``."""
     purity = lambda blocked, labelled: (blocked + prior / 2) / (labelled + prior)
     branch = (counts.withColumn("parent", F.regexp_replace("template", r"/[^/]*/?$", ""))
-              .withColumn("band", F.floor(purity(F.col("blocked"), F.col("labelled")) * bands)))
+              .withColumn("band", F.when(F.col("labelled") == 0, -1).otherwise(
+                  F.floor(purity(F.col("blocked"), F.col("labelled")) * bands))))
     merged = branch.groupBy("host", "parent", "band").agg(purity(F.sum("blocked"), F.sum("labelled")).alias("purity"))
     return (branch.join(merged, ["host", "parent", "band"])
             .select("host", "template", "purity", (F.col("purity") >= reject_at).alias("rejected")))
@@ -95,7 +101,7 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         "shape", F.regexp_replace("path", VARIABLE, "*"))
     blocked = F.when(F.col("match.verdict") == "block", 1)
     shapes = ruled.groupBy("host", "shape").agg(F.count("match").alias("labelled"), F.count(blocked).alias("blocked"))
-    templates = path_templates(shapes.select("host", "shape"), most_children)
+    templates = path_templates(shapes, most_children)
     judged = judge_templates(shapes.join(templates, ["host", "shape"]).groupBy("host", "template").agg(
         F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
     by_shape = templates.join(judged, ["host", "template"])

@@ -45,3 +45,14 @@ def test_templates_follow_the_labels_of_their_pages(spark):
 def test_nodes_with_many_children_are_generalised(spark):
     rows = judge(spark, [f"http://h/u/name{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}/home" for i in range(100)] + ["http://h/about/us"])
     assert rows[0].template == "/u/*/home" and rows[100].template == "/about/us"
+
+
+def test_pages_without_labels_are_not_blocked_for_their_siblings(spark):
+    names = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    for children in (20, 100):
+        urls = [f"http://x.net/to-{name}/123" for name in names[:children]] + [f"http://x.net/es/{i}" for i in range(40)]
+        rows = judge(spark, urls)
+        assert [rows[i].verdict for i in range(len(urls))] == ["allow"] * children + ["block"] * 40
+    # Rare branches that are all blocked say nothing about one without labels.
+    rows = judge(spark, [f"http://h/x/a{name}" for name in names[:40]] + ["http://h/x/other"], rules=(url_filter.Rule("block", "h", "/x/a"),))
+    assert rows[40].verdict == "allow"
