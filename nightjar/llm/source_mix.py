@@ -4,7 +4,7 @@ The mix is as long as the corpus. It is cut into ``slots`` blocks of equal token
 takes the point ``frac(n * golden ratio)`` on the unit line, on which each source owns a stretch as
 long as its target share; so every stretch of the schedule, not only the whole, is close to the
 target weights. A source's slots are ranked, and the slot of rank ``r`` reads block ``r`` of that
-source's shuffled token stream, starting over at its end.
+source's shuffled token stream, starting over at its end. The mixed corpus is written in this order.
 
 Targets follow the weights, but no source is read more than ``max_passes`` times: what it cannot
 take is shared among the others by weight until none is above its limit. A source is read for its
@@ -80,13 +80,10 @@ def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
                       (F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1).alias("turn"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), max_passes: int = MAX_PASSES,
-                buckets: int = BUCKETS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per document: ``<id>, size, source_size, target, taken`` and the columns in ``keep``.
-
-    ``taken`` counts the words that the mix reads from the document, repeats included.
-    """
+def _read_streams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                  weights: tuple[int, ...] = (1, 2, 3), max_passes: int = MAX_PASSES, buckets: int = BUCKETS,
+                  keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """What the mix reads of each document, where the document starts in its source's stream, and the targets."""
     kept = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.lit(None)
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         word_count(F.col(text_col)).alias("size"),
@@ -109,25 +106,46 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rest = F.expr("coalesce(read % nullif(source_size, 0), 0)") - start
     taken = F.expr("coalesce(read div nullif(source_size, 0), 0)") * F.col("size") + F.greatest(
         F.lit(0), F.least(rest, F.col("size")))
-    return (docs_in_order.alias("d").join(
+    read = (docs_in_order.alias("d").join(
         placed.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.bucket") == F.col("q.bucket")))
-        .select(F.col("d.id").alias(id_col), "size", "source_size", F.col("target").cast("double").alias("target"),
-                taken.cast("long").alias("taken"), *[F.col(f"kept.`{c}`").alias(f"{c}") for c in keep]))
+        .select(F.col("d.id").alias(id_col), F.col("d.source").alias("source"), "size", "source_size",
+                F.col("target").cast("double").alias("target"), taken.cast("long").alias("taken"),
+                start.alias("start"), "read", *[F.col(f"kept.`{c}`").alias(f"{c}") for c in keep]))
+    return read, targets
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """One row per document: ``<id>, size, source_size, target, taken``.
+
+    ``taken`` counts the words that the mix reads from the document, repeats included.
+    """
+    return _read_streams(docs, id_col, **options)[0].select(id_col, "size", "source_size", "target", "taken")
 
 
 def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                     **options) -> DataFrame:
-    """The mixed corpus: every document as often as the mix reads it, with the input's columns.
+                     slots: int = SLOTS, **options) -> DataFrame:
+    """The mixed corpus in the order of the schedule: every document as often as the mix reads it, with the input's columns.
 
     Where the mix stops inside a document (at most once per source), the last copy holds the words
     read, joined by single spaces.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                       F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
-    mixed = mix_sources(row, "id", "text", "source", keep=("row",), **options).where("taken > 0")
-    copies = mixed.select("row", "size", F.explode(F.expr(
-        "transform(sequence(1, cast(ceil(taken / size) as int)), i -> least(size, taken - (i - 1) * size))")).alias("words"))
+    mixed, targets = _read_streams(row, keep=("row",), id_col="id", **options)
+    copies = mixed.where("taken > 0").select("id", "source", "row", "size", "source_size", "start", "read", F.posexplode(F.expr(
+        "transform(sequence(1, cast(ceil(taken / size) as int)), i -> least(size, taken - (i - 1) * size))")).alias("pass", "words"))
+    # The schedule has the same length for every corpus, so the texts need not move to meet it.
+    order = schedule(targets, slots)
+    turns = order.groupBy("source").agg(F.count(F.lit(1)).alias("turns"))
+    timed = (copies.alias("c").join(F.broadcast(turns.alias("t")), F.col("c.source").eqNullSafe(F.col("t.source")), "left")
+             .select("c.*", F.expr("(pass * source_size + start) * turns div read").alias("turn")))
+    # A source too small for a slot is spread over the mix.
+    slot = F.coalesce("o.slot", F.pmod(F.xxhash64("c.id", "c.pass"), F.lit(slots)))
+    placed = (timed.alias("c").join(F.broadcast(order.alias("o")), F.col("c.source").eqNullSafe(F.col("o.source"))
+                                    & (F.col("c.turn") == F.col("o.turn")), "left")
+              .select("c.row", "c.size", "c.words", slot.alias("slot"))
+              .repartitionByRange("slot").sortWithinPartitions("slot"))
     words = F.regexp_extract_all(F.col(f"row.`{text_col}`"), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), " "))
-    return copies.select(*[
+    return placed.select(*[
         (F.coalesce(text, F.col(f"row.`{c}`")) if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -85,6 +85,14 @@ def test_repeated_documents_hold_the_words_taken(spark):
     assert words == {k: v for k, v in taken.items() if v}
 
 
+def test_every_stretch_of_the_mixed_corpus_follows_the_weights(spark):
+    docs = documents(spark, ["one two three four"] * 900, sources=["a", "b", "c"] * 300)
+    mixed = [r.source for r in source_mix.repeat_documents(docs).collect()]
+    for first in range(0, 900, 90):
+        part = mixed[first:first + 90]
+        assert abs(part.count("a") - 15) <= 3 and abs(part.count("b") - 30) <= 3 and abs(part.count("c") - 45) <= 3
+
+
 def test_no_rows(spark):
     assert source_mix.mix_sources(documents(spark, ["a"]).where("false")).count() == 0
     assert source_mix.mix_sources(documents(spark, [None, ""])).count() == 2
