@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm import exact_dedup, jaccard_join, language_id, license_scan, packing, quality_rules, repeated_passages, source_mix, url_filter, warc
+from nightjar.llm import (
+    exact_dedup, importance_sampling, jaccard_join, language_id, license_scan, minhash, packing, quality_rules, repeated_passages, source_mix,
+    url_filter, warc)
 from nightjar.sources.sinks import new_output_folder
 from nightjar.sources.tables import read_table
 
@@ -72,3 +74,14 @@ def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their runs of four words."""
     return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def run_minhash_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs, found by MinHash."""
+    return minhash.near_copies(read_table(spark, tables_dir, "documents"), n=2, percent=80)
+
+
+def run_target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of all documents whose words resemble those of the benchmark texts."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance_sampling.resample(docs, target, longest=1, percent=10)
