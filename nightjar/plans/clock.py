@@ -32,8 +32,11 @@ def resolve_run_date(spark: SparkSession, run_date: str | dt.date | None = None)
 
 def resolve_run_ts(spark: SparkSession, run_ts: str | dt.datetime | None = None,
                    run_date: str | dt.date | None = None) -> dt.datetime:
-    """The catalog sync's time; without one, its usual slot on the run date."""
-    value = run_ts if run_ts is not None else _conf(spark, RUN_TS_KEY)
+    """The catalog sync's time; without one, its usual slot on the run date.
+
+    An argument always comes before the session's settings, so a given date is never overridden by a stored time.
+    """
+    value = run_ts if run_ts is not None or run_date is not None else _conf(spark, RUN_TS_KEY)
     if value is not None:
         return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
     if run_date is None and _conf(spark, RUN_DATE_KEY) is None:

@@ -11,6 +11,8 @@ attempt that a crash cut short, can only repeat values that are already right.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,30 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH = "batch_id"
 ATTEMPT = "attempt"
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state on disk rather than on the heap, as it grows with the table.
+
+    A query copies the session's settings when it starts, so the old setting is back for all others.
+    """
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    if before not in (None, IN_MEMORY_STORE):
+        yield
+        return
+    spark.conf.set(STATE_STORE_KEY, ON_DISK_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
+
 
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
@@ -32,18 +58,18 @@ def attempt_folder(folder: str, batch_id: int) -> str:
 
 
 def start_changelog(updates: DataFrame, folder: str, checkpoint: str, processing_time: str | None = None,
-                    query_name: str | None = None) -> StreamingQuery:
+                    query_name: str | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
     """Run ``updates`` (a streaming aggregate) in update mode into a changelog folder.
 
     With ``processing_time`` the query runs continuously at that interval; otherwise it processes
-    the data available now and stops.
+    the data available now and stops. ``prepare`` turns the rows of each batch into those to write.
     """
     spark = updates.sparkSession
     # An empty seed batch makes the folder readable before the first micro-batch lands.
-    spark.createDataFrame([], updates.schema).write.mode("errorifexists").parquet(attempt_folder(folder, -1))
+    prepare(spark.createDataFrame([], updates.schema)).write.mode("errorifexists").parquet(attempt_folder(folder, -1))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(attempt_folder(folder, batch_id))
+        prepare(batch).write.mode("errorifexists").parquet(attempt_folder(folder, batch_id))
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -87,6 +113,16 @@ def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: li
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col("__nj_v")[v].alias(v) for v in values])
 
 
+def read_totals(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str], value: str) -> DataFrame:
+    """The sum of ``value`` over all batches, for changelogs of differences.
+
+    A batch holds one row per key, so attempts at the same batch repeat it and count once.
+    """
+    changes = spark.read.schema(_with_batch(schema)).parquet(folder)
+    return (changes.groupBy(*keys, BATCH).agg(F.max(value).alias(value))
+            .groupBy(*keys).agg(F.sum(value).alias(value)))
+
+
 def compact(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str], snapshots: str) -> int:
     """Write the current value of every key as a snapshot covering all batches landed so far.
 

@@ -27,11 +27,7 @@ from pyspark.sql import types as T
 from nightjar.functions import is_live, wall_date
 from nightjar.sources.sinks import new_output_folder
 from nightjar.sources.tables import table_path
-from nightjar.streaming.changelog import compact, read_latest, start_changelog
-
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from nightjar.streaming.changelog import compact, read_latest, start_changelog, state_on_disk
 
 COUNT_SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType())])
 
@@ -123,12 +119,10 @@ def run_stream(spec: StreamCounter, spark: SparkSession, tables_dir: str, out_di
     the query keeps running. Progress lives in ``<out_dir>/checkpoint``: running again with the same
     ``out_dir`` continues where the last run stopped.
     """
-    if spark.conf.get(STATE_STORE_KEY, None) in (None, IN_MEMORY_STORE):
-        # The ids seen so far grow with the table; keep them on disk rather than on the heap.
-        spark.conf.set(STATE_STORE_KEY, ON_DISK_STORE)
     out = out_dir or new_output_folder(spark, spec.name)
     rows = read_stream(spark, source or table_path(tables_dir, spec.source_table), max_files_per_trigger)
-    query = start_changelog(spec.updates(rows), _changes(out), f"{out}/checkpoint", processing_time=processing_time)
+    with state_on_disk(spark):
+        query = start_changelog(spec.updates(rows), _changes(out), f"{out}/checkpoint", processing_time=processing_time)
     if processing_time is None:
         query.awaitTermination()
     return current(spec, spark, tables_dir, out)
