@@ -82,6 +82,24 @@ def sync_goods(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime,
     return kept.unionByName(added)
 
 
+def refresh_goods_details(goods: DataFrame, products: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+    """The catalog's next state with the vendor's current prices, names and other details.
+
+    Each detail is taken by itself, where the listings of the row's code agree on one value; where they
+    hold none, or several, the stored value stays. ``mod_dt`` becomes ``run_ts`` for rows that change.
+    """
+    details = [(src, dst) for src, dst in NEW_GOODS_COLUMNS if dst != "goods_code"]
+    agreed = products.where(F.col("goodsCode").isNotNull()).groupBy(F.col("goodsCode").alias("__nj_code")).agg(
+        *[F.when(F.min(src) == F.max(src), F.min(src)).alias(f"__nj_{dst}") for src, dst in details])
+    joined = goods.join(agreed, F.col("goods_code") == F.col("__nj_code"), "left")
+    changed, new = F.lit(False), {}
+    for _, dst in details:
+        new[dst] = F.coalesce(F.col(f"__nj_{dst}").cast(goods.schema[dst].dataType), F.col(dst))
+        changed = changed | ~F.col(dst).eqNullSafe(new[dst])
+    new["mod_dt"] = F.when(changed, _ts_literal(run_ts)).otherwise(F.col("mod_dt"))
+    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in goods.columns])
+
+
 def codes_missing_from_snapshot(goods: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct catalog codes ``NOT IN`` the snapshot, with their row and on-sale counts."""
     per_code = (goods.where(F.col("goods_code").isNotNull()).groupBy("goods_code")
@@ -228,3 +246,21 @@ SELECT brandName AS brand_name, count(*) AS n_new
 FROM products WHERE goodsCode NOT IN (SELECT goods_code FROM goods)
 GROUP BY brandName
 """
+
+
+_DETAILS = {"goods_name": "goodsName", "goods_img_s": "goodsImgS", "goods_img_b": "goodsImgB", "limit_day": "limitDay",
+            "sale_price": "salePrice", "discount_price": "discountPrice", "content": "content", "brand_name": "brandName",
+            "brand_icon_img": "brandIconImg", "discount_rate": "discountRate"}
+REFRESH_GOODS_DETAILS_SQL = f"""
+WITH fresh AS (
+  SELECT g.*, {", ".join(f"CASE WHEN (SELECT count(DISTINCT p.{src}) FROM products p WHERE p.goodsCode = g.goods_code) = 1 "
+                         f"THEN (SELECT max(p.{src}) FROM products p WHERE p.goodsCode = g.goods_code) ELSE g.{dst} END AS new_{dst}"
+                         for dst, src in _DETAILS.items())}
+  FROM goods g)
+SELECT goods_code, new_goods_name AS goods_name, new_goods_img_s AS goods_img_s, new_goods_img_b AS goods_img_b, new_limit_day AS limit_day,
+       new_sale_price AS sale_price, new_discount_price AS discount_price, new_content AS content, new_brand_name AS brand_name,
+       new_brand_icon_img AS brand_icon_img, new_discount_rate AS discount_rate, sale_yn, del_yn, reg_dt,
+       CASE WHEN {" OR ".join(f"{dst} IS DISTINCT FROM new_{dst}" for dst in _DETAILS)} THEN TIMESTAMP '2027-01-01 02:30:00' ELSE mod_dt END AS mod_dt,
+       del_dt, buy_cnt, order_num, category_id
+FROM fresh
+"""

@@ -40,15 +40,19 @@ ACTIVITY_COUNTERS = (NightCounter("like_cnt", "activity_like", "post_id", "id"),
 CONTENT_COUNTERS = (NightCounter("like_cnt", "content_like", "post_id", "uid"),)
 
 
+def _live_counts(links: DataFrame, counter: NightCounter) -> DataFrame:
+    """Per night and parent key: the counter's distinct live values, as ``run_date, key, n``."""
+    pair = sorted((counter.foreign_key, counter.value))
+    live = links.where((F.col("kind") == counter.kind) & is_live("del_yn")).select(NIGHT, *pair).dropna(subset=pair)
+    return live.distinct().groupBy(NIGHT, F.col(counter.foreign_key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _drift(parents: DataFrame, key: str, table_name: str, counters: tuple[NightCounter, ...],
            children: dict[str, DataFrame]) -> DataFrame:
     recounted = parents.select(NIGHT, F.col(key).alias("key"), "del_yn", *[c.column for c in counters])
     drifted = []
     for c in counters:
-        pair = sorted((c.foreign_key, c.value))
-        live = children[c.kind].where((F.col("kind") == c.kind) & is_live("del_yn")).select(NIGHT, *pair).dropna(subset=pair)
-        counts = (live.distinct().groupBy(NIGHT, F.col(c.foreign_key).alias("key"))
-                  .agg(F.count(F.lit(1)).alias(f"n_{c.column}")))
+        counts = _live_counts(children[c.kind], c).withColumnRenamed("n", f"n_{c.column}")
         recounted = recounted.join(counts, [NIGHT, "key"], "left")
         n = F.coalesce(f"n_{c.column}", F.lit(0))
         if c.require_live_parent:
@@ -68,6 +72,38 @@ def counter_drift(users: DataFrame, posts: DataFrame, links: DataFrame) -> DataF
             .unionByName(_drift(posts.where("kind = 'contents'"), "id", "contents", CONTENT_COUNTERS, children)))
 
 
+def changed_counters(users: DataFrame, posts: DataFrame, links: DataFrame) -> DataFrame:
+    """The counters whose recount differs from that of the night before, with both values.
+
+    Each night is counted once. Its counts above 0 then speak for that night as new values and for the
+    next one as old values, so one aggregate compares all nights and no two nights are joined.
+    """
+    nights = sorted(r[0] for r in users.select(NIGHT).union(posts.select(NIGHT)).union(links.select(NIGHT)).distinct().collect())
+    parts = []
+    for table, parents, key, counters in (
+            ("users", users, "uid", USER_COUNTERS), ("activity", posts.where("kind = 'activity'"), "id", ACTIVITY_COUNTERS),
+            ("contents", posts.where("kind = 'contents'"), "id", CONTENT_COUNTERS)):
+        for c in counters:
+            counts = _live_counts(posts if c.kind == "activity" else links, c)
+            owners = parents.where(is_live("del_yn")) if c.require_live_parent else parents
+            # A parent that the night lacks has no counter, whatever links point at it.
+            listed = counts.join(owners.select(NIGHT, F.col(key).alias("key")), [NIGHT, "key"], "left_semi")
+            parts.append(listed.select(NIGHT, F.lit(table).alias("table_name"), F.lit(c.column).alias("column_name"),
+                                       F.col("key").alias("parent_id"), "n"))
+    counted = parts[0]
+    for part in parts[1:]:
+        counted = counted.unionByName(part)
+    if len(nights) < 2:
+        return counted.select(NIGHT, "table_name", "column_name", "parent_id", F.col("n").alias("old_count"), F.col("n").alias("new_count")).limit(0)
+    after = F.create_map(*[F.lit(n) for pair in zip(nights, nights[1:]) for n in pair])
+    zero = F.lit(0).cast("bigint")
+    both = F.array(F.struct(F.col(NIGHT).alias("night"), zero.alias("old"), F.col("n").alias("new")),
+                   F.struct(after[F.col(NIGHT)].alias("night"), F.col("n").alias("old"), zero.alias("new")))
+    return (counted.select("table_name", "column_name", "parent_id", F.inline(both)).where(F.col("night") > F.lit(nights[0]))
+            .groupBy(F.col("night").alias(NIGHT), "table_name", "column_name", "parent_id")
+            .agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count")).where("old_count <> new_count"))
+
+
 def streak_faults(users: DataFrame, posts: DataFrame) -> DataFrame:
     """Streaks that a night's reset broke (``lost``) or kept (``kept``) by mistake.
 
@@ -112,6 +148,24 @@ def price_periods(feed_nights: DataFrame) -> DataFrame:
             .drop("run"))
 
 
+def outdated_prices(goods: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Catalog prices that the last night listing their code contradicts, and since which night.
+
+    ``feeds`` are landed responses with their ``run_date``. Only nights that list a code judge its prices.
+    """
+    products = feed.products_from_responses(feed.parse_responses(feeds, (NIGHT,)), keep=(NIGHT,))
+    listed = products.where("goodsCode is not null").select(NIGHT, "goodsCode", "salePrice", "discountPrice").distinct()
+    prices = ["goods_code", "sale_price", "discount_price"]
+    stored = goods.where("goods_code is not null").select(*prices).distinct()
+    agrees = F.col("sale_price").eqNullSafe(F.col("salePrice")) & F.col("discount_price").eqNullSafe(F.col("discountPrice"))
+    nights = (stored.join(listed, stored["goods_code"] == listed["goodsCode"]).groupBy(*prices, NIGHT)
+              .agg(F.bool_or(agrees).alias("agrees"))
+              .withColumn("last_right", F.max(F.when(F.col("agrees"), F.col(NIGHT))).over(Window.partitionBy(*prices))))
+    return (nights.where(F.col("last_right").isNull() | (F.col(NIGHT) > F.col("last_right"))).groupBy(*prices)
+            .agg(F.min(NIGHT).alias("outdated_since"), F.first("last_right").isNotNull().alias("was_right"),
+                 F.count(F.lit(1)).alias("n_nights")))
+
+
 def missing_pages(statuses: DataFrame, requests: DataFrame) -> DataFrame:
     """Pages requested for a landed night that never came back valid."""
     valid = statuses.where(F.col("status") != feed.INVALID).select(NIGHT, "page_no").distinct()
@@ -184,3 +238,32 @@ f AS (
 SELECT run_date, uid, CASE WHEN continue_num = 0 THEN 'lost' ELSE 'kept' END AS fault, previous_num, continue_num
 FROM f WHERE (continue_num = 0 AND previous_num > 0 AND before) OR (continue_num > 0 AND NOT before AND NOT since)
 """
+
+
+def _changes_sql(table_name: str, column: str, parents: str, key: str, recount: str, live: bool = True) -> str:
+    gate = f"EXISTS (SELECT 1 FROM {parents} o WHERE o.{key} = k.parent_id AND o.run_date = {{0}}{' AND o.del_yn = ' + chr(39) + 'N' + chr(39) if live else ''})"
+    count = f"CASE WHEN {gate} THEN ({recount}) ELSE 0 END"
+    return f"""
+SELECT * FROM (SELECT k.night AS run_date, '{table_name}' AS table_name, '{column}' AS column_name, k.parent_id,
+                      {count.format("k.before")} AS old_count, {count.format("k.night")} AS new_count
+               FROM (SELECT night, before, parent_id FROM nights, (SELECT DISTINCT {key} AS parent_id FROM {parents}) WHERE before IS NOT NULL) k)
+WHERE old_count <> new_count
+"""
+
+
+def _recount_sql(child: str, kind: str, value: str, foreign_key: str) -> str:
+    return (f"SELECT count(DISTINCT c.{value}) FROM {child} c WHERE c.kind = '{kind}' AND c.del_yn = 'N' "
+            f"AND c.run_date = {{0}} AND c.{foreign_key} = k.parent_id")
+
+
+CHANGED_COUNTERS_SQL = """
+WITH nights AS (SELECT run_date AS night, lag(run_date) OVER (ORDER BY run_date) AS before
+                FROM (SELECT run_date FROM users_nights UNION SELECT run_date FROM posts_nights UNION SELECT run_date FROM links_nights))
+""" + " UNION ALL ".join((
+    _changes_sql("users", "activity_num", "users_nights", "uid", _recount_sql("posts_nights", "activity", "id", "uid")),
+    _changes_sql("users", "following_num", "users_nights", "uid", _recount_sql("links_nights", "follow", "following_uid", "uid"), False),
+    _changes_sql("users", "follower_num", "users_nights", "uid", _recount_sql("links_nights", "follow", "uid", "following_uid"), False),
+    _changes_sql("activity", "like_cnt", _POSTS_SQL.format("activity"), "id", _recount_sql("links_nights", "activity_like", "id", "post_id")),
+    _changes_sql("activity", "reply_cnt", _POSTS_SQL.format("activity"), "id", _recount_sql("links_nights", "reply", "id", "post_id")),
+    _changes_sql("contents", "like_cnt", _POSTS_SQL.format("contents"), "id", _recount_sql("links_nights", "content_like", "uid", "post_id")),
+))

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.operators import catalog, counters, daily, feed, history, quality, reports
+from nightjar.operators import catalog, counters, daily, feed, graph, history, quality, recoding, reports
 from nightjar.plans import nightly
 from nightjar.plans.clock import resolve_run_date, resolve_run_ts
 from nightjar.sources.sinks import new_output_folder, write_next_state
@@ -403,6 +403,31 @@ def run_follower_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.follower_count_quantiles(t.users, t.follow)
 
 
+def run_follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten accounts that each user may want to follow."""
+    t = Tables(spark, tables_dir)
+    return graph.follow_suggestions(t.users, t.follow)
+
+
+def run_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's influence in the follow graph."""
+    t = Tables(spark, tables_dir)
+    return graph.influence_rank(t.users, t.follow)
+
+
+def run_recoded_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog products that the vendor now lists under a new code."""
+    t = Tables(spark, tables_dir)
+    return recoding.recoded_products(t.goods, t.products)
+
+
+def run_refresh_goods_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              run_ts: str | dt.datetime | None = None) -> DataFrame:
+    """Write the catalog with the vendor's current details of the products it already has; return the copy."""
+    t = Tables(spark, tables_dir)
+    return write_next_state(catalog.refresh_goods_details(t.goods, t.products, resolve_run_ts(spark, run_ts)), out_dir, "goods")
+
+
 # Landed nights ------------------------------------------------------------------------------------
 
 def run_counter_drift_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,6 +436,19 @@ def run_counter_drift_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.counter_drift(t.users_nights, t.posts_nights, t.links_nights)
 
 
+def run_changed_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counters that changed since the night before, with old and new value."""
+    t = Tables(spark, tables_dir)
+    return history.changed_counters(t.users_nights, t.posts_nights, t.links_nights)
+
+
+def run_outdated_prices_since(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
+    """Since which night each wrong catalog price has been out of date. ``run_date`` is the night of ``feed_pages``."""
+    t = Tables(spark, tables_dir)
+    tonight = t.feed_pages.withColumn("run_date", F.lit(resolve_run_date(spark, run_date)))
+    return history.outdated_prices(t.goods, t.feed_nights.unionByName(tonight))
+
+
 def run_streak_reset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaks that a past night's reset broke or kept by mistake."""
     t = Tables(spark, tables_dir)

@@ -40,7 +40,7 @@ class NewestCopy(StatefulProcessor):
         self.newest = handle.getValueState("newest", "day int, parents array<bigint>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
-        day, before = self.newest.get() if self.newest.exists() else (None, [])
+        day, before = self.newest.get() or (None, [])
         seen, parents = day, set(before)
         for part in rows:
             last = int(part["day"].max())
