@@ -181,7 +181,7 @@ def read_archives(spark: SparkSession, manifest: DataFrame, payloads: bool = Tru
                         columns[-1] = [None] * len(rows)
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    # One task per archive, or as many tasks as the session uses after a shuffle.
-    spread = manifest.select("path").repartition("path")
+    # The list of archives is short, and adaptive execution would read them all in one task without a given number.
+    spread = manifest.select("path").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
     return spread.mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload string")

@@ -53,3 +53,17 @@ def test_a_damaged_payload_is_noticed():
     record = warc._record(1, "u", b"payload", None, "2020-01-01T00:00:00Z")
     with pytest.raises(ValueError):
         warc._parse(record.replace(b"payload", b"pAyload"))
+
+
+def test_archives_are_read_side_by_side(spark, scratch):
+    from pyspark.sql import functions as F
+
+    rows = [(i, "u", f"page {i}") for i in range(400)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, False)
+    try:
+        manifest = warc.write_archives(pages(spark, rows), scratch + "/out")
+    finally:
+        spark.conf.unset(merging)
+    assert manifest.count() > 1
+    assert warc.read_archives(spark, manifest).select(F.spark_partition_id()).distinct().count() > 1
