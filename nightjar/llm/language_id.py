@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.batches import chunks, sums, words_of
@@ -73,10 +73,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.5, reject_rate: float = 0.002,
           seed: int = 7) -> Model:
-    """Fit the model on these texts; every fifth one is left for the calibration."""
+    """Fit the model on these texts; every fifth one is left for the calibration. Without texts it knows no language."""
     languages = sorted(set(labels))
     if not languages:
-        raise ValueError("no labelled documents to learn from")
+        return Model([], np.zeros((BUCKETS, 0), dtype=np.float32), np.zeros(0), 1.0, 0.0)
     rng = np.random.default_rng(seed)
     docs = [(words, languages.index(label)) for text, label in zip(texts, labels) if (words := text.split())]
 
@@ -89,9 +89,12 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.
     emb = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS))
     out, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
     learn = [d for i, d in enumerate(docs) if i % 5]
-    steps, step = max(1, epochs * len(learn)), 0
+    # Every language is seen equally often: texts of a rare one come round again, at other stretches.
+    own = [found for y in range(len(languages)) if len(found := np.flatnonzero([label == y for _, label in learn]))]
+    most = max(map(len, own), default=0)
+    steps, step = max(1, epochs * most * len(own)), 0
     for _ in range(epochs):
-        for i in rng.permutation(len(learn)):
+        for i in rng.permutation(np.concatenate([np.resize(rng.permutation(found), most) for found in own] or [[]])).astype(int):
             words, y = learn[i]
             at = stretch(words)
             lr = rate * (1 - step / steps)
@@ -117,18 +120,31 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 0.
 
 def train_on(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
              rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> Model:
-    """Fit the model on a bounded sample of the labelled rows for which ``usable`` holds."""
-    labelled = (docs.where(usable & F.col(label_col).isNotNull() & (F.length(text_col) <= chars) & F.rlike(text_col, F.lit(r"\p{L}")))
-                .select(F.xxhash64(id_col, text_col).alias("order"), F.col(text_col).alias("text"), F.col(label_col).alias("label")))
+    """Fit the model on a bounded sample of the labelled rows for which ``usable`` holds.
+
+    The languages share the ``rows`` alike, so a rare one is learned as well as a frequent one. Of a long
+    text the first ``chars`` characters are enough to learn from.
+    """
+    text = F.substring(text_col, 1, chars)
+    labelled = (docs.where(usable & F.col(label_col).isNotNull() & F.rlike(text, F.lit(r"\p{L}")))
+                .select(F.xxhash64(id_col, text_col).alias("order"), text.alias("text"), F.col(label_col).alias("label")))
     # The hashes alone find the sample; then only its texts reach the driver.
-    last = labelled.select("order").distinct().orderBy("order").limit(rows).agg(F.max("order")).first()[0]
-    sample = labelled.where(F.col("order") <= F.lit(last)).groupBy("order").agg(
-        F.min(F.struct("label", "text")).alias("row")).orderBy("order").select("row.*").collect() if last is not None else []
+    hashes = labelled.select("label", "order").distinct()
+    share = max(1, rows // max(1, hashes.select("label").distinct().count()))
+    first = hashes.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("order"))).where(F.col("place") <= share)
+    last = {r[0]: r[1] for r in first.groupBy("label").agg(F.max("order")).limit(rows).collect()}
+    chosen = F.lit(False)
+    for label, order in last.items():
+        chosen = chosen | ((F.col("label") == label) & (F.col("order") <= F.lit(order)))
+    sample = labelled.where(chosen).groupBy("label", "order").agg(F.min("text").alias("text")).orderBy("order", "label").collect()
     return train([r.text for r in sample], [r.label for r in sample])
 
 
 def predict(text: Column, model: Model) -> Column:
-    """A struct ``language, score, accepted`` for each whole text."""
+    """A struct ``language, score, accepted`` for each whole text; ``und`` where there is nothing to go by."""
+    nothing = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    if not model.languages:
+        return nothing
 
     @F.arrow_udf("language string, score double, accepted boolean")
     def classify(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -160,7 +176,6 @@ def predict(text: Column, model: Model) -> Column:
                 names=["language", "score", "accepted"])
 
     found = classify(F.coalesce(text, F.lit("")))
-    nothing = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     return F.when(F.rlike(text, F.lit(r"\p{L}")), found).otherwise(nothing)
 
 
@@ -170,7 +185,12 @@ def held_out(id_col: Column) -> Column:
 
 
 def keep_recognised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> DataFrame:
-    """The documents whose language is recognised, with all columns; the labelled ones among them teach the model."""
+    """The documents whose language is recognised, with all columns; the labelled ones among them teach the model.
+
+    Where no document is labelled, nothing can be told apart and all documents stay.
+    """
     model = train_on(docs, ~held_out(F.col(id_col)), id_col, text_col, label_col)
+    if not model.languages:
+        return docs
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     return docs.select(row, predict(F.col(text_col), model).alias("found")).where("found.accepted").select("row.*")
