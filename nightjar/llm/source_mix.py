@@ -1,10 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is as long as the corpus. It is cut into ``slots`` blocks of equal token count. Slot ``n``
-takes the point ``frac(n * golden ratio)`` on the unit line, on which each source owns a stretch as
-long as its target share; so every stretch of the schedule, not only the whole, is close to the
-target weights. A source's slots are ranked, and the slot of rank ``r`` reads block ``r`` of that
-source's shuffled token stream, starting over at its end. The mixed corpus is written in this order.
+The mix is as long as the corpus. It is cut into slots of equal token count. Slot ``n`` takes the point
+``frac(n * golden ratio)`` on the unit line, on which each source owns a stretch as long as its target
+share; so every stretch of the schedule, not only the whole, is close to the target weights. After
+``CYCLE`` slots the schedule starts over, as often as it takes for slots of at most ``SLOT_WORDS`` words;
+its table is therefore equally small for every corpus. A source's slots are ranked, and the slot of rank
+``r`` reads block ``r`` of that source's shuffled token stream, starting over at its end. The mixed corpus
+is written in this order.
 
 Targets follow the weights, but no source is read more than ``max_passes`` times: what it cannot
 take is shared among the others by weight until none is above its limit. A source is read for its
@@ -23,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GOLDEN = 0.6180339887498949
-SLOTS = 1 << 20
+CYCLE = 1 << 16
+SLOT_WORDS = 512
 BUCKETS = 1024
 MAX_PASSES = 3
 # Cells of the unit line by which points find the stretch that holds them.
@@ -62,7 +65,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_p
                     F.least("limit", F.coalesce(F.col("shared") * F.col("weight"), F.col("limit"))).alias("target")))
 
 
-def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
+def schedule(targets: DataFrame, slots: int = CYCLE) -> DataFrame:
     """The order of the mix: ``slot, source, turn``, where ``turn`` ranks the slots of a source from 0."""
     spark = targets.sparkSession
     order = Window.orderBy(F.asc_nulls_last("source"))
@@ -114,16 +117,39 @@ def _read_streams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return read, targets
 
 
+def _with_slot(reads: DataFrame, targets: DataFrame, passed: Column, cycle: int = CYCLE) -> DataFrame:
+    """``reads`` and the slot at which the mix comes to the document after ``passed`` whole readings of its source."""
+    order = schedule(targets, cycle)
+    turns = order.groupBy("source").agg(F.count(F.lit(1)).alias("turns"))
+    cycles = F.greatest(F.lit(1), F.ceil(F.col("total") / (cycle * SLOT_WORDS)))
+    plan = (targets.alias("p").join(turns.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")), "left")
+            .select("p.source", cycles.alias("cycles"), "t.turns"))
+    # One row per source, and one per slot of a cycle: neither grows with the documents.
+    ranked = (reads.alias("r").join(F.broadcast(plan.alias("p")), F.col("r.source").eqNullSafe(F.col("p.source")), "left")
+              .select("r.*", "p.cycles", "p.turns").withColumn("turn", F.least(
+                  F.floor((passed * F.col("source_size") + F.col("start")) / F.nullif("read", F.lit(0)) * F.col("turns") * F.col("cycles")),
+                  F.col("turns") * F.col("cycles") - 1)))
+    met = ranked.alias("r").join(F.broadcast(order.alias("o")), F.col("r.source").eqNullSafe(F.col("o.source"))
+                                 & (F.expr("r.turn % r.turns") == F.col("o.turn")), "left")
+    # A source too small for a slot is spread over the mix.
+    slot = F.coalesce(F.expr("r.turn div r.turns") * cycle + F.col("o.slot"), F.pmod(F.xxhash64("r.start", "r.source", passed), F.col("r.cycles") * cycle))
+    return met.select("r.*", slot.alias("slot")).drop("cycles", "turns", "turn")
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One row per document: ``<id>, size, source_size, target, taken``.
+    """One row per document: ``<id>, size, source_size, target, taken, first_slot``.
 
-    ``taken`` counts the words that the mix reads from the document, repeats included.
+    ``taken`` counts the words that the mix reads from the document, repeats included, and ``first_slot``
+    is where in the schedule it first does so; it is NULL for documents that are left out.
     """
-    return _read_streams(docs, id_col, **options)[0].select(id_col, "size", "source_size", "target", "taken")
+    read, targets = _read_streams(docs.select(F.col(id_col).alias("id"), *[F.col(f"`{c}`").alias(n) for n, c in (
+        ("text", options.pop("text_col", "text")), ("source", options.pop("source_col", "source")))]), "id", **options)
+    return _with_slot(read, targets, F.lit(0)).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "taken", F.when(F.col("taken") > 0, F.col("slot")).alias("first_slot"))
 
 
 def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                     slots: int = SLOTS, **options) -> DataFrame:
+                     **options) -> DataFrame:
     """The mixed corpus in the order of the schedule: every document as often as the mix reads it, with the input's columns.
 
     Where the mix stops inside a document (at most once per source), the last copy holds the words
@@ -134,17 +160,7 @@ def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     mixed, targets = _read_streams(row, keep=("row",), id_col="id", **options)
     copies = mixed.where("taken > 0").select("id", "source", "row", "size", "source_size", "start", "read", F.posexplode(F.expr(
         "transform(sequence(1, cast(ceil(taken / size) as int)), i -> least(size, taken - (i - 1) * size))")).alias("pass", "words"))
-    # The schedule has the same length for every corpus, so the texts need not move to meet it.
-    order = schedule(targets, slots)
-    turns = order.groupBy("source").agg(F.count(F.lit(1)).alias("turns"))
-    timed = (copies.alias("c").join(F.broadcast(turns.alias("t")), F.col("c.source").eqNullSafe(F.col("t.source")), "left")
-             .select("c.*", F.expr("(pass * source_size + start) * turns div read").alias("turn")))
-    # A source too small for a slot is spread over the mix.
-    slot = F.coalesce("o.slot", F.pmod(F.xxhash64("c.id", "c.pass"), F.lit(slots)))
-    placed = (timed.alias("c").join(F.broadcast(order.alias("o")), F.col("c.source").eqNullSafe(F.col("o.source"))
-                                    & (F.col("c.turn") == F.col("o.turn")), "left")
-              .select("c.row", "c.size", "c.words", slot.alias("slot"))
-              .repartitionByRange("slot").sortWithinPartitions("slot"))
+    placed = _with_slot(copies, targets, F.col("pass")).repartitionByRange("slot").sortWithinPartitions("slot")
     words = F.regexp_extract_all(F.col(f"row.`{text_col}`"), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), " "))
     return placed.select(*[

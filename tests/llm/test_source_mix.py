@@ -93,6 +93,18 @@ def test_every_stretch_of_the_mixed_corpus_follows_the_weights(spark):
         assert abs(part.count("a") - 15) <= 3 and abs(part.count("b") - 30) <= 3 and abs(part.count("c") - 45) <= 3
 
 
+def test_a_long_mix_repeats_the_schedule(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLOT_WORDS", 1)
+    monkeypatch.setattr(source_mix, "CYCLE", 60)
+    docs = documents(spark, ["one two three four"] * 900, sources=["a", "b", "c"] * 300)
+    read, targets = source_mix._read_streams(docs.select("doc_id", "text", "source"))
+    slots = source_mix._with_slot(read, targets, source_mix.F.lit(0), cycle=60).where("taken > 0").select("source", "slot").collect()
+    assert max(r.slot for r in slots) > 3500
+    for first in range(0, 1200, 120):
+        part = [r.source for r in slots if first <= r.slot < first + 120]
+        assert abs(part.count("a") - 5) <= 2 and abs(part.count("b") - 10) <= 2
+
+
 def test_no_rows(spark):
     assert source_mix.mix_sources(documents(spark, ["a"]).where("false")).count() == 0
     assert source_mix.mix_sources(documents(spark, [None, ""])).count() == 2
