@@ -9,8 +9,9 @@ padding; those transitions are looked up directly.
 
 No row is shuffled: each partition packs its own stream, and only its last windows can be short.
 
-Documents are tokenized by their blank-separated parts, each distinct part once per task, which gives
-the ids of the whole text because this kind of tokenizer never joins characters across a blank.
+Documents are tokenized by their blank-separated parts, which gives the ids of the whole text because this
+kind of tokenizer never joins characters across a blank, nor a letter and the punctuation after it. Each
+distinct part is tokenized once and remembered by the worker process for its next tasks.
 
 Defined cases: a NULL or empty text is only its end token. NULL ids and repeated rows are packed like
 other documents. Long documents continue in the next windows.
@@ -18,11 +19,14 @@ other documents. Long documents continue in the next windows.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from pathlib import Path
+from types import ModuleType
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +43,8 @@ SENTENCE_COST = 4
 WORD_COST = 24
 # Longest stretch without a cut.
 STRETCH = 256
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+PUNCTUATION = ".,!?;:"
 # Words that are tokenized in one call.
 JOINED = 500
 
@@ -96,6 +101,27 @@ class _Stream(NamedTuple):
     costs: np.ndarray
 
 
+def _split_word(word: str) -> tuple[str, str]:
+    """A word without the punctuation at its end, and that punctuation."""
+    stem = word.rstrip(PUNCTUATION)
+    # The letter before it may itself turn into a letter and a sign.
+    if not stem or not normalize("NFC", stem[-1]).lower()[-1].isalnum():
+        return word, ""
+    # The tokenizer lower-cases too; beyond ASCII, and next to other signs, that is left to it.
+    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), word[len(stem):]
+
+
+def _encoder(tokenizer: str, end_id: int) -> _Encoder:
+    """The encoder of this worker process with the words that its earlier tasks learned.
+
+    Tasks bring their own copy of this module, so what is to outlast them is kept in a module beside it.
+    """
+    memory = sys.modules.setdefault("nightjar_packing_memory", ModuleType("nightjar_packing_memory"))
+    if getattr(memory, "key", None) != (tokenizer, end_id):
+        memory.key, memory.encoder = (tokenizer, end_id), _Encoder(tokenizer, end_id)
+    return memory.encoder
+
+
 class _Encoder:
     def __init__(self, tokenizer: str, end_id: int):
         from tokenizers import Tokenizer
@@ -107,23 +133,39 @@ class _Encoder:
         self.known: dict[str, int] = {"": 0}
         self.flat = np.array([self.end_id], dtype=np.uint32)
         self.first, self.count, self.closes = np.array([0]), np.array([1]), np.array([False])
+        self.parts: dict[str, int] = {"": 0}
+        self.part_ids, self.part_first, self.part_count = np.zeros(0, dtype=np.uint32), np.array([0]), np.array([0])
 
     def learn(self, new: list[str]) -> None:
-        """Tokenize new words, many in one text; a token belongs to the word in which it begins."""
+        """The ids of new words: those of their letters and of the punctuation at their end."""
+        split = [_split_word(w) for w in new]
+        if unseen := [p for p in dict.fromkeys(p for pair in split for p in pair) if p not in self.parts]:
+            self.tokenize(unseen)
+        at = np.fromiter((self.parts[p] for pair in split for p in pair), dtype=np.int64, count=2 * len(new))
+        length = self.part_count[at]
+        count = length[::2] + length[1::2]
+        self.known.update(zip(new, range(len(self.first), len(self.first) + len(new))))
+        self.first = np.append(self.first, len(self.flat) + np.cumsum(count) - count)
+        self.count = np.append(self.count, count)
+        self.closes = np.append(self.closes, [w.endswith((".", "!", "?")) for w in new])
+        self.flat = np.append(self.flat, self.part_ids[
+            np.arange(length.sum()) + np.repeat(self.part_first[at] - np.cumsum(length) + length, length)])
+
+    def tokenize(self, parts: list[str]) -> None:
+        """Tokenize many parts in one text; a token belongs to the part in which it begins."""
         ids, owner = [], []
-        for i in range(0, len(new), JOINED):
-            some = new[i:i + JOINED]
+        for i in range(0, len(parts), JOINED):
+            some = parts[i:i + JOINED]
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             begins = np.cumsum([0] + [len(w) + 1 for w in some[:-1]])
             at = np.fromiter((a for a, _ in found.offsets), dtype=np.int64, count=len(found))
             ids.append(np.array(found.ids, dtype=np.uint32))
             owner.append(np.searchsorted(begins, at, side="right") - 1 + i)
-        count = np.bincount(np.concatenate(owner), minlength=len(new))
-        self.known.update(zip(new, range(len(self.first), len(self.first) + len(new))))
-        self.first = np.append(self.first, len(self.flat) + np.cumsum(count) - count)
-        self.count = np.append(self.count, count)
-        self.closes = np.append(self.closes, [w.endswith((".", "!", "?")) for w in new])
-        self.flat = np.append(self.flat, np.concatenate(ids))
+        count = np.bincount(np.concatenate(owner), minlength=len(parts))
+        self.parts.update(zip(parts, range(len(self.part_first), len(self.part_first) + len(parts))))
+        self.part_first = np.append(self.part_first, len(self.part_ids) + np.cumsum(count) - count)
+        self.part_count = np.append(self.part_count, count)
+        self.part_ids = np.append(self.part_ids, np.concatenate(ids))
 
     def encode(self, keys: pa.Array, texts: pa.Array) -> _Stream:
         if len(self.known) > REMEMBERED:
@@ -212,7 +254,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting = _Encoder(tokenizer, end_id), None
+        encoder, waiting = _encoder(tokenizer, end_id), None
         sequence = TaskContext.get().partitionId() << 40
         for batch in chunks(batches, "text"):
             out, waiting, sequence = _pack(_join(waiting, encoder.encode(batch.column("key"), batch.column("text"))), size, sequence, False)
