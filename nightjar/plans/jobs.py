@@ -526,8 +526,8 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The feed is validated first. Without an ok response the stored snapshot and catalog are kept
     as they were (nothing is delisted because a fetch failed); the other tables are still refreshed.
-    When some page has only invalid responses, new products are added but no sale flag changes, and
-    the change report says so in ``feed_complete``.
+    When some page has only invalid responses, or ``feed_requests`` lists a page of this night that never
+    landed, new products are added but no sale flag changes, and the change report says so in ``feed_complete``.
     Returns the next state of each table, read back from where it was written.
     """
     t = Tables(spark, tables_dir)
@@ -542,6 +542,8 @@ def run_nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
         # A page that never came back would look like discontinued products.
         failed = statuses.groupBy("page_no").agg(F.bool_and(F.col("status") == feed.INVALID).alias("failed")).where("failed")
         complete = failed.isEmpty()
+        if complete and (requests := t.find("feed_requests")) is not None:
+            complete = history.missing_pages(statuses.withColumn(history.NIGHT, F.lit(day)), requests).isEmpty()
         step = catalog.sync_goods if complete else catalog.add_new_products
         return {"products": snapshot, "goods": write_next_state(step(t.goods, snapshot, ts), f"{base}/goods"),
                 "complete": complete}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,5 +60,14 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.dir, name)
         return self._cache[name]
 
+    def find(self, name: str) -> DataFrame | None:
+        """The table, or None where the folder does not hold it."""
+        try:
+            return self[name]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def path(self, name: str) -> str:
         return table_path(self.dir, name)

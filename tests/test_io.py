@@ -159,3 +159,21 @@ def test_nightly_refresh_without_an_ok_response_keeps_the_catalog(spark, sf001,
     changed = {(r["table_name"], r["column_name"]): r["n_changed"] for r in night["change_report"].collect()}
     assert changed[("goods", "sale_yn")] == 0 and changed[("goods", "inserted")] == 0
     assert changed[("users", "continue_num")] > 0
+
+
+def test_nightly_refresh_takes_nothing_off_sale_while_a_requested_page_is_missing(spark, sf001, scratch):
+    # Made-up responses and requests for the test: the second page was asked for and never landed.
+    landed = [(1, dt.datetime(2027, 1, 1, 1, 0), 1, '{"code":"0000","result":{"goodsList":[{"goodsCode":"new"}]}}')]
+    for last_page in (1, 2):
+        tables = os.path.join(scratch, f"tables-{last_page}")
+        for name in ("users", "activity", "activity_like", "reply", "contents", "content_like", "follow", "push_fatigue"):
+            spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).limit(5).write.parquet(os.path.join(tables, f"{name}.parquet"))
+        _copy_tables(spark, sf001, tables, landed)
+        requests = [(p, p, dt.date(2027, 1, 1)) for p in range(1, last_page + 1)] + [(9, 9, dt.date(2026, 12, 31))]
+        spark.createDataFrame(requests, "request_id long, page_no long, run_date date").write.parquet(
+            os.path.join(tables, "feed_requests.parquet"))
+        night = jobs.run_nightly_refresh(spark, tables, os.path.join(scratch, f"night-{last_page}"))
+        on_sale = night["goods"].where("sale_yn = 'Y' and goods_code is not null").count()
+        assert (on_sale > 0) == (last_page == 2)
+        assert {r["feed_complete"] for r in night["change_report"].collect()} == {last_page == 1}
+        assert night["goods"].where("goods_code = 'new'").count() == 1

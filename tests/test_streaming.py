@@ -5,6 +5,7 @@ The final state must equal the batch rule over all rows, with nothing lost or co
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightjar.operators import counters, daily, feed, reports
@@ -74,6 +75,30 @@ def test_follow_counts_stream_equals_batch(spark, odd, scratch):
     assert normalise(final.collect()) == normalise(expected.collect())
 
 
+RESTARTED = {
+    "content_like": (sc.run_stream_content_like_counts,
+                     lambda t: counters.content_like_counts(t.contents, t.content_like).select("id", "like_cnt")),
+    "activity": (sc.run_stream_user_activity_counts,
+                 lambda t: counters.user_activity_counts(t.users, t.activity).select("uid", "activity_num")),
+    "push_fatigue": (sc.run_stream_daily_push_counts, lambda t: daily.daily_push_counts(t.push_fatigue)),
+    "activity by day": (sc.run_stream_daily_activity_counts, lambda t: reports.daily_activity_counts(t.activity)),
+}
+
+
+@pytest.mark.parametrize("name", RESTARTED)
+def test_counts_go_on_after_a_restart(spark, odd, scratch, name):
+    run, batch = RESTARTED[name]
+    t = Tables(spark, odd)
+    stream_dir = _stage(spark, t[name.split()[0]], scratch, parts=3)
+    release = _hold_back(stream_dir, 1)
+    out = os.path.join(scratch, "out")
+    first = run(spark, odd, out, source=stream_dir, max_files_per_trigger=1)
+    before = normalise(first.collect())
+    release()
+    final = run(spark, odd, out, source=stream_dir, max_files_per_trigger=1)
+    assert before != normalise(final.collect()) == normalise(batch(t).collect())
+
+
 def test_daily_push_counts_stream_counts_repeats_and_late_rows(spark, sf001, scratch):
     t = Tables(spark, sf001)
     # Late rows: the last file holds the earliest pushes.
