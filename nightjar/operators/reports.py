@@ -170,7 +170,53 @@ def signup_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
     return returned.join(size, "signup_week").select("signup_week", "weeks_later", "n_users", "n_active")
 
 
+def unusual_like_days(likes: DataFrame, days: int = 28, least_days: int = 7, least_likes: int = 5, factor: float = 5.0) -> DataFrame:
+    """Days on which an activity, or the whole app (``activity_id`` NULL), got unusually many live likes.
+
+    A day is compared with up to ``days`` days before it, from the first day with likes on; days between
+    without likes count as 0. ``usual`` is their median and ``spread`` the median distance from it, at
+    least 1. A day is listed from ``least_likes`` likes on that exceed ``usual`` by more than ``factor``
+    spreads, and never with fewer than ``least_days`` days before it.
+    """
+    live = likes.where(is_live("del_yn") & F.col("id").isNotNull() & F.col("reg_dt").isNotNull())
+    per_activity = (live.select("id", "activity_id", wall_date("reg_dt").alias("day")).distinct()
+                    .groupBy("activity_id", "day").agg(F.count(F.lit(1)).alias("n_likes")))
+    whole_app = per_activity.groupBy("day").agg(F.sum("n_likes").alias("n_likes")).select(
+        F.lit(None).cast("long").alias("activity_id"), "day", "n_likes")
+    daily = per_activity.where("activity_id is not null").unionByName(whole_app).withColumn("at", F.unix_date("day"))
+    # One row per day, so a window holds at most `days` numbers.
+    one = Window.partitionBy("activity_id")
+    earlier = one.orderBy("at").rangeBetween(-days, -1)
+    seen = (daily.withColumn("n_days", F.least(F.lit(days), F.col("at") - F.min("at").over(one)))
+            .withColumn("counts", F.collect_list("n_likes").over(earlier))
+            .where((F.col("n_days") >= least_days) & (F.col("n_likes") >= least_likes)))
+
+    def median(values: Column) -> Column:
+        ordered, n = F.sort_array(values), F.size(values)
+        return (F.element_at(ordered, F.floor((n + 1) / 2).cast("int")) + F.element_at(ordered, F.floor(n / 2 + 1).cast("int"))) / 2
+
+    gaps = F.array_repeat(F.lit(0).cast("long"), F.col("n_days") - F.size("counts"))
+    usual = seen.withColumn("counts", F.concat("counts", gaps)).withColumn("usual", median(F.col("counts")))
+    spread = F.greatest(F.lit(1.0), median(F.transform("counts", lambda n: F.abs(n - F.col("usual")))))
+    return (usual.withColumn("spread", spread).where(F.col("n_likes") > F.col("usual") + factor * F.col("spread"))
+            .select("activity_id", "day", "n_likes", "usual", "spread"))
+
+
 # Reference SQL (DuckDB).
+UNUSUAL_LIKE_DAYS_SQL = """
+WITH a AS (SELECT activity_id, CAST(reg_dt AS DATE) AS day, count(DISTINCT id) AS n FROM activity_like
+           WHERE del_yn = 'N' AND reg_dt IS NOT NULL GROUP BY ALL),
+d AS (SELECT * FROM a WHERE activity_id IS NOT NULL UNION ALL SELECT NULL, day, CAST(sum(n) AS BIGINT) FROM a GROUP BY day),
+f AS (SELECT activity_id, min(day) AS first_day FROM d GROUP BY activity_id),
+b AS (SELECT d.activity_id, d.day, d.n, coalesce(e.n, 0) AS before
+      FROM d JOIN f ON d.activity_id IS NOT DISTINCT FROM f.activity_id CROSS JOIN range(1, 29) g(back)
+      LEFT JOIN d e ON e.activity_id IS NOT DISTINCT FROM d.activity_id AND e.day = d.day - CAST(g.back AS INTEGER)
+      WHERE d.n >= 5 AND d.day - CAST(g.back AS INTEGER) >= f.first_day),
+m AS (SELECT activity_id, day, n, median(before) AS usual, list(before) AS counts FROM b GROUP BY ALL HAVING count(*) >= 7),
+s AS (SELECT *, greatest(1.0, list_median(list_transform(counts, lambda c: abs(c - usual)))) AS spread FROM m)
+SELECT activity_id, day, n AS n_likes, usual, spread FROM s WHERE n > usual + 5 * spread
+"""
+
 SIGNUP_RETENTION_SQL = """
 WITH u AS (SELECT DISTINCT uid, CAST(date_trunc('week', reg_dt) AS DATE) AS signup_week FROM users WHERE reg_dt IS NOT NULL)
 SELECT u.signup_week, date_diff('day', u.signup_week, CAST(date_trunc('week', a.reg_dt) AS DATE)) // 7 AS weeks_later,

@@ -449,6 +449,16 @@ def run_outdated_prices_since(spark: SparkSession, tables_dir: str, run_date: st
     return history.outdated_prices(t.goods, t.feed_nights.unionByName(tonight))
 
 
+def run_unknown_feed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor fields that the product load drops, with their types and counts."""
+    return feed.unknown_fields(Tables(spark, tables_dir).feed_pages)
+
+
+def run_unusual_like_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an activity or the whole app got unusually many likes."""
+    return reports.unusual_like_days(Tables(spark, tables_dir).activity_like)
+
+
 def run_streak_reset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaks that a past night's reset broke or kept by mistake."""
     t = Tables(spark, tables_dir)

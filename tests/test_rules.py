@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightjar import schemas
-from nightjar.operators import catalog, counters, daily, feed
+from nightjar.operators import catalog, counters, daily, feed, reports
 from nightjar.operators.relational import filter_not_in, mark_not_in
 
 RUN_DATE = "2024-01-16"
@@ -310,3 +310,24 @@ def test_a_body_is_exactly_one_object(spark, body, status):
 
     pages = spark.createDataFrame([(1, dt.datetime(2027, 1, 1, 1, 0), 1, body)], schemas.FEED_PAGES)
     assert [r["status"] for r in feed.classify_responses(pages).collect()] == [status]
+
+
+def test_unknown_feed_fields_are_listed_by_type(spark):
+    # Made-up products: one field changes its type, one product repeats a field, one element is no object.
+    products = ('{"goodsCode":"a","colour":"red","size":{"w":1}},{"colour":7,"size":{"w":2}},{"colour":"x","colour":"y"},'
+                '{"colour":null,"sold":true,"tags":[1,2]},5,null')
+    body = f'{{"code":"0000","result":{{"goodsList":[{products}]}}}}'
+    pages = spark.createDataFrame([(1, None, 1, body), (1, None, 1, body), (2, None, 2, '{"code":"E","colour":1}')], schemas.FEED_PAGES)
+    found = {tuple(r) for r in feed.unknown_fields(pages).collect()}
+    assert found == {("colour", "string", 2, 1), ("colour", "number", 1, 1), ("colour", "null", 1, 1), ("size", "object", 2, 1),
+                     ("sold", "boolean", 1, 1), ("tags", "array", 1, 1)}
+
+
+def test_unusual_like_days_count_days_without_likes(spark):
+    day = lambda n: dt.datetime(2026, 10, 1) + dt.timedelta(days=n)
+    # Activity 1 has two likes every third day and nine on day 30; activity 2 is new when it gets its nine.
+    rows = [(1, day(d)) for d in range(0, 30, 3) for _ in range(2)] + [(1, day(30))] * 9 + [(2, day(24))] + [(2, day(30))] * 9
+    likes = spark.createDataFrame([(i, a, "N", d) for i, (a, d) in enumerate(rows)],
+                                  "id long, activity_id long, del_yn string, reg_dt timestamp_ntz")
+    found = {(r.activity_id, r.n_likes, r.usual, r.spread) for r in reports.unusual_like_days(likes).collect()}
+    assert found == {(1, 9, 0.0, 1.0), (None, 18, 0.0, 1.0)}
