@@ -1,13 +1,17 @@
 """URL filtering with fixed rules and a tree of path templates.
 
 Rules (host and path prefix) decide where they fit; the longest wins. All other urls are judged by
-the path templates of their host. Segments that vary (numbers and hashes) become the wildcard ``*``. So
-do the children of a node with very many of them, but only together with those whose labels are alike:
-``*`` without labels, ``*allow`` and ``*block`` with one verdict only; others keep their names. The verdicts of the rules are the labels: a template's
-purity is the share of blocked pages among its labelled ones, smoothed towards one half by
-``PRIOR_PAGES`` pages, so a template without labels is never rejected. Sibling templates with labels whose shares
-fall into the same band are merged, so that rare branches borrow from those that behave alike. A
-template is rejected when its purity reaches ``reject_at``.
+the path templates of their host. The verdicts of the rules are the labels: a template's purity is the
+share of blocked pages among its labelled ones, smoothed towards one half by ``PRIOR_PAGES`` pages.
+It is rejected when its purity reaches ``reject_at``, so a template without labels never is.
+
+Segments that vary (numbers and hashes) become the wildcard ``*``. A branch of a host's tree, such as all
+of ``/en/``, is also merged with its siblings, and its name becomes ``*``, where the pages below are alike:
+at least half of the paths below it also stand below siblings, ``LEAST_SHARED`` times or more in all. Only
+paths that name something count, as ``/*`` stands below almost every branch. A template without labels
+takes those of the siblings that share its branch's paths, from the deepest branch for which there are any.
+So a mirror of a blocked branch is blocked too, and a branch that only stands beside it is not. How many
+siblings a branch has does not matter.
 
 Nodes are counted over distinct paths, so a host with a third of all pages is spread over its paths.
 
@@ -24,9 +28,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_CHILDREN = 64
 PRIOR_PAGES = 10.0
-BANDS = 5
+LEAST_SHARED = 3
 REJECT_AT = 0.8
 # Segments that name a single page: numbers, long hexadecimal strings, either with an ending.
 VARIABLE = r"(?<=/)(?:\d+|[0-9a-fA-F-]{16,})(?:\.[A-Za-z0-9]{1,5})?(?=/|$)"
@@ -63,37 +66,40 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) -> Col
     return found
 
 
-def path_templates(paths: DataFrame, most_children: int = MOST_CHILDREN) -> DataFrame:
-    """``host, shape, labelled, blocked`` (distinct shapes) to ``host, shape, template``: nodes with many children are generalised."""
-    segments = paths.select("host", "shape", "labelled", "blocked", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
-    segments = segments.withColumn("parent", F.expr("substring_index(shape, '/', depth)"))
-    node = ["host", "parent", "depth"]
-    children = segments.groupBy(*node, "segment").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    wide = children.groupBy(*node).agg(F.count(F.lit(1)).alias("children")).where(F.col("children") > most_children)
-    alike = (F.when(F.col("segment") == "", "").when(F.col("labelled") == 0, "*").when(F.col("blocked") == 0, "*allow")
-             .when(F.col("blocked") == F.col("labelled"), "*block").otherwise(F.col("segment")))
-    general = children.join(wide, node, "left_semi").select(*node, "segment", alike.alias("general"))
-    named = (segments.drop("labelled", "blocked").join(general, [*node, "segment"], "left")
-             .withColumn("segment", F.coalesce("general", "segment")))
+def path_templates(paths: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
+    """Distinct ``host, shape`` with their counts ``labelled, blocked`` to ``host, shape, template, labelled, blocked``.
+
+    The counts returned are those that judge the template: its own or, without any, those of a merged branch.
+    """
+    nodes = paths.select("host", "shape", "labelled", "blocked", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
+    parent = F.expr("substring_index(shape, '/', depth)")
+    below = F.substring("shape", F.length(parent) + F.length("segment") + 2, F.length("shape"))
+    nodes = nodes.select("*", F.xxhash64("host", "depth", parent).alias("parent"), below.alias("below"))
+    # Every row is another sibling with this path below it.
+    named = nodes.where((F.col("segment") != "") & F.rlike("below", F.lit("[^/*]"))).select(
+        "parent", "segment", F.xxhash64("below").alias("below"), "labelled", "blocked")
+    shared = named.groupBy("parent", "below").agg(
+        F.count(F.lit(1)).alias("holders"), F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+    branches = (named.join(shared, ["parent", "below"]).groupBy("parent", "segment")
+                .agg(F.count(F.lit(1)).alias("paths"), F.count_if(F.col("holders") > 1).alias("common"),
+                     F.sum(F.col("holders") - 1).alias("times"), F.sum("all_labelled").alias("near_labelled"),
+                     F.sum("all_blocked").alias("near_blocked"))
+                .where((F.col("common") * 2 >= F.col("paths")) & (F.col("times") >= least_shared))
+                .select("parent", "segment", "near_labelled", "near_blocked"))
+    merged = F.col("near_labelled").isNotNull()
     # One group holds the segments of one path.
-    ordered = F.sort_array(F.collect_list(F.struct("depth", "segment")))
-    return (named.groupBy("host", "shape").agg(ordered.alias("parts"))
-            .select("host", "shape", F.array_join("parts.segment", "/").alias("template")))
-
-
-def judge_templates(counts: DataFrame, prior: float = PRIOR_PAGES, reject_at: float = REJECT_AT, bands: int = BANDS) -> DataFrame:
-    """``host, template, labelled, blocked`` to ``host, template, purity, rejected``."""
-    purity = lambda blocked, labelled: (blocked + prior / 2) / (labelled + prior)
-    branch = (counts.withColumn("parent", F.regexp_replace("template", r"/[^/]*/?$", ""))
-              .withColumn("band", F.when(F.col("labelled") == 0, -1).otherwise(
-                  F.floor(purity(F.col("blocked"), F.col("labelled")) * bands))))
-    merged = branch.groupBy("host", "parent", "band").agg(purity(F.sum("blocked"), F.sum("labelled")).alias("purity"))
-    return (branch.join(merged, ["host", "parent", "band"])
-            .select("host", "template", "purity", (F.col("purity") >= reject_at).alias("rejected")))
+    parts = F.sort_array(F.collect_list(F.struct("depth", F.when(merged, "*").otherwise(F.col("segment")).alias("segment"))))
+    near = F.max(F.when(F.col("near_labelled") > 0, F.struct("depth", "near_labelled", "near_blocked")))
+    found = (nodes.join(branches, ["parent", "segment"], "left").groupBy("host", "shape")
+             .agg(parts.alias("parts"), near.alias("near"), F.first("labelled").alias("labelled"), F.first("blocked").alias("blocked")))
+    borrow = (F.col("labelled") == 0) & F.col("near").isNotNull()
+    return found.select("host", "shape", F.array_join("parts.segment", "/").alias("template"),
+                        F.when(borrow, F.col("near.near_labelled")).otherwise(F.col("labelled")).alias("labelled"),
+                        F.when(borrow, F.col("near.near_blocked")).otherwise(F.col("blocked")).alias("blocked"))
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[Rule] = RULES,
-                most_children: int = MOST_CHILDREN) -> DataFrame:
+                prior: float = PRIOR_PAGES, reject_at: float = REJECT_AT) -> DataFrame:
     """One row per page: ``<id>, host, path, rule, verdict, template, purity``."""
     host, path = split_url(F.col(url_col))
     split = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
@@ -101,10 +107,9 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         "shape", F.regexp_replace("path", VARIABLE, "*"))
     blocked = F.when(F.col("match.verdict") == "block", 1)
     shapes = ruled.groupBy("host", "shape").agg(F.count("match").alias("labelled"), F.count(blocked).alias("blocked"))
-    templates = path_templates(shapes, most_children)
-    judged = judge_templates(shapes.join(templates, ["host", "shape"]).groupBy("host", "template").agg(
-        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
-    by_shape = templates.join(judged, ["host", "template"])
-    return ruled.join(by_shape, ["host", "shape"], "left").select(
+    judged = path_templates(shapes).select(
+        "host", "shape", "template", ((F.col("blocked") + prior / 2) / (F.col("labelled") + prior)).alias("purity"))
+    return ruled.join(judged, ["host", "shape"], "left").select(
         F.col("id").alias(id_col), "host", "path", "match.rule",
-        F.coalesce("match.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template", "purity")
+        F.coalesce("match.verdict", F.when(F.col("purity") >= reject_at, "block").otherwise("allow")).alias("verdict"),
+        "template", "purity")

@@ -1,4 +1,6 @@
+import random
 import re
+from collections import defaultdict
 
 from nightjar.llm import url_filter
 
@@ -56,3 +58,62 @@ def test_pages_without_labels_are_not_blocked_for_their_siblings(spark):
     # Rare branches that are all blocked say nothing about one without labels.
     rows = judge(spark, [f"http://h/x/a{name}" for name in names[:40]] + ["http://h/x/other"], rules=(url_filter.Rule("block", "h", "/x/a"),))
     assert rows[40].verdict == "allow"
+
+
+NAMES = [a + b for a in "abcdefghijklmnop" for b in "klmnopqrstuvwxyz"]
+
+
+def test_mirrors_of_a_blocked_branch_are_blocked(spark):
+    rules = (url_filter.Rule("block", "h", "/bad/"), url_filter.Rule("allow", "h", "/good/"))
+    for siblings in (20, 200):
+        urls = [f"http://h/{branch}/{page}/{i}" for branch, pages in (
+            ("bad", NAMES[:8]), ("good", NAMES[8:16]), ("mirror", NAMES[:8]), ("other", NAMES[16:24]), ("partly", NAMES[6:16]))
+            for page in pages for i in range(3)]
+        urls += [f"http://h/{name}/{name}-home" for name in NAMES[:siblings]]
+        rows = judge(spark, urls, rules=rules)
+        verdicts = {(r.path.split("/")[1], r.verdict) for r in rows.values()}
+        # Of the branch "partly", most pages are those of the good branch.
+        assert verdicts == {("bad", "block"), ("mirror", "block"), ("good", "allow"), ("other", "allow"), ("partly", "allow")} | {
+            (name, "allow") for name in NAMES[:siblings]}
+
+
+def plain_purities(urls, rules):
+    """The purity of each path, from comparing every branch with all of its siblings."""
+    pages = defaultdict(lambda: [0, 0])
+    for url in urls:
+        path = url.removeprefix("http://h")
+        verdict = next((r.verdict for r in rules if path.startswith(r.path)), None)
+        shape = re.sub(r"(?<=/)\d+(?=/|$)", "*", path)
+        pages[shape][0] += verdict is not None
+        pages[shape][1] += verdict == "block"
+    purities = {}
+    for shape, (labelled, blocked) in pages.items():
+        parts = shape.split("/")
+        for depth in range(len(parts) - 1, 0, -1):
+            if labelled:
+                break
+            head = parts[:depth]
+            tails = defaultdict(set)
+            for other in pages:
+                o = other.split("/")
+                if o[:depth] == head and len(o) > depth and o[depth] and re.search("[^/*]", "/".join(o[depth + 1:])):
+                    tails[o[depth]].add(tuple(o[depth + 1:]))
+            own = tails.get(parts[depth], set())
+            shared = [sum(tail in t for name, t in tails.items() if name != parts[depth]) for tail in own]
+            if 2 * sum(n > 0 for n in shared) >= len(own) and sum(shared) >= 3:
+                near = [pages["/".join([*head, name, *tail])] for tail in own for name, t in tails.items() if tail in t]
+                labelled, blocked = sum(n[0] for n in near), sum(n[1] for n in near)
+        purities[shape] = (blocked + 5) / (labelled + 10)
+    return purities
+
+
+def test_purities_equal_a_comparison_of_all_siblings(spark):
+    rng = random.Random(3)
+    words = ["bad", "fine", "x", "y", "z", "7", "", "home"]
+    urls = ["http://h/" + "/".join(rng.choice(words) for _ in range(rng.randint(1, 4))) for _ in range(400)]
+    rules = (url_filter.Rule("block", "h", "/bad/"), url_filter.Rule("allow", "h", "/fine/"), url_filter.Rule("block", "h", "/x/bad"))
+    expected = plain_purities(urls, rules)
+    rows = judge(spark, urls, rules=rules)
+    assert len(set(expected.values())) > 5
+    for r in rows.values():
+        assert abs(r.purity - expected[re.sub(r"(?<=/)\d+(?=/|$)", "*", r.path)]) < 1e-9, r
