@@ -42,7 +42,9 @@ def words_of(texts: pa.Array) -> Words:
     filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
     bounds = np.concatenate([[0], np.concatenate([[0], np.cumsum(filled)])[ends]]).astype(np.int64)
     coded = words.filter(pa.array(filled)).dictionary_encode()
-    return Words(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary.to_pylist(), bounds)
+    # Much faster than to_pylist() for strings.
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Words(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), distinct, bounds)
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -11,7 +11,9 @@ No row is shuffled: each partition packs its own stream, and only its last windo
 
 Documents are tokenized by their blank-separated parts, which gives the ids of the whole text because this
 kind of tokenizer never joins characters across a blank, nor a letter and the punctuation after it. Each
-distinct part is tokenized once and remembered by the worker process for its next tasks.
+distinct part is tokenized once and remembered by the worker process for its next tasks. Words of Latin
+letters only are a single piece to the tokenizer's model, so they go straight to it; a tokenizer that
+treats a sample of letters otherwise gets all parts as text.
 
 Defined cases: a NULL or empty text is only its end token. NULL ids and repeated rows are packed like
 other documents. Long documents continue in the next windows.
@@ -19,10 +21,12 @@ other documents. Long documents continue in the next windows.
 
 from __future__ import annotations
 
+import re
 import sys
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from types import ModuleType
 from typing import NamedTuple
@@ -45,6 +49,10 @@ WORD_COST = 24
 STRETCH = 256
 REMEMBERED = 600_000
 PUNCTUATION = ".,!?;:"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Latin letters, then signs that the tokenizer keeps apart from them.
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,!?;:#$%&*]*)")
+PLAIN_LETTERS = re.compile(f"[{LETTERS}]+")
 # Words that are tokenized in one call.
 JOINED = 500
 
@@ -60,21 +68,24 @@ def best_cuts(cuts: np.ndarray, costs: np.ndarray, size: int, whole: bool) -> li
     for k in range(size.bit_length()):
         if 1 << k <= size:
             at = np.searchsorted(cuts, cuts - (1 << k))
-            for j in np.flatnonzero((cuts[np.minimum(at, n - 1)] == cuts - (1 << k)) & (cuts >= 1 << k)):
-                exact[j].append(int(at[j]))
+            met = np.flatnonzero((cuts[np.minimum(at, n - 1)] == cuts - (1 << k)) & (cuts >= 1 << k))
+            for j, i in zip(met.tolist(), at[met].tolist()):
+                exact[j].append(i)
     at, price = cuts.tolist(), costs.tolist()
     best, back = [0.0] * n, [0] * n
     queue: deque[tuple[float, int]] = deque([(0.0, 0)])
     for j in range(1, n):
-        while at[queue[0][1]] < at[j] - size:
+        here = at[j]
+        while at[queue[0][1]] < here - size:
             queue.popleft()
         total, i = queue[0]
-        total += size - at[j]
+        total += size - here
         for e in exact[j]:
             if best[e] < total:
                 total, i = best[e], e
-        best[j], back[j] = total + price[j] + WINDOW_COST, i
-        key = best[j] + at[j]
+        total += price[j] + WINDOW_COST
+        best[j], back[j] = total, i
+        key = total + here
         while queue and queue[-1][0] >= key:
             queue.pop()
         queue.append((key, j))
@@ -102,13 +113,17 @@ class _Stream(NamedTuple):
 
 
 def _split_word(word: str) -> tuple[str, str]:
-    """A word without the punctuation at its end, and that punctuation."""
+    """A word without the punctuation at its end, and that punctuation.
+
+    Latin letters are lower-cased, as the tokenizer does too; for others that is left to it.
+    """
+    if plain := PLAIN_WORD.fullmatch(word):
+        return plain[1].lower(), plain[2]
     stem = word.rstrip(PUNCTUATION)
     # The letter before it may itself turn into a letter and a sign.
     if not stem or not normalize("NFC", stem[-1]).lower()[-1].isalnum():
         return word, ""
-    # The tokenizer lower-cases too; beyond ASCII, and next to other signs, that is left to it.
-    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), word[len(stem):]
+    return stem, word[len(stem):]
 
 
 def _encoder(tokenizer: str, end_id: int) -> _Encoder:
@@ -127,12 +142,27 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
-        self.forget()
-
-    def forget(self) -> None:
+        self.model = self.tokenizer.model
+        self.pieces = self._letter_pieces()
+        self.forget_words()
+        self.forget_parts()
+
+    def _letter_pieces(self) -> dict[int, str] | None:
+        """What the tokenizer's model sees for each lower-case Latin letter; None if it does not see single words."""
+        letters = [c for c in map(chr, range(256)) if PLAIN_LETTERS.fullmatch(c) and c == c.lower()]
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: []
+        pieces = {ord(c): "".join(piece for piece, _ in split(c)) for c in letters}
+        # All letters in one word, and in pairs.
+        sample = ["".join(letters), *map("".join, zip(letters, letters[1:]))]
+        straight = [t.id for word in sample for t in self.model.tokenize(word.translate(pieces))]
+        return pieces if self.tokenizer.encode(" ".join(sample), add_special_tokens=False).ids == straight else None
+
+    def forget_words(self) -> None:
         self.known: dict[str, int] = {"": 0}
         self.flat = np.array([self.end_id], dtype=np.uint32)
         self.first, self.count, self.closes = np.array([0]), np.array([1]), np.array([False])
+
+    def forget_parts(self) -> None:
         self.parts: dict[str, int] = {"": 0}
         self.part_ids, self.part_first, self.part_count = np.zeros(0, dtype=np.uint32), np.array([0]), np.array([0])
 
@@ -152,6 +182,16 @@ class _Encoder:
             np.arange(length.sum()) + np.repeat(self.part_first[at] - np.cumsum(length) + length, length)])
 
     def tokenize(self, parts: list[str]) -> None:
+        """Find and remember the ids of new parts."""
+        plain = [p for p in parts if PLAIN_LETTERS.fullmatch(p)] if self.pieces else []
+        if plain:
+            found = [[t.id for t in self.model.tokenize(p if p.isascii() else p.translate(self.pieces))] for p in plain]
+            self.remember(plain, np.fromiter(chain.from_iterable(found), dtype=np.uint32), np.fromiter(map(len, found), dtype=np.int64))
+        others = [p for p in parts if p not in self.parts]
+        if others:
+            self.remember(others, *self.tokenize_text(others))
+
+    def tokenize_text(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize many parts in one text; a token belongs to the part in which it begins."""
         ids, owner = [], []
         for i in range(0, len(parts), JOINED):
@@ -161,15 +201,19 @@ class _Encoder:
             at = np.fromiter((a for a, _ in found.offsets), dtype=np.int64, count=len(found))
             ids.append(np.array(found.ids, dtype=np.uint32))
             owner.append(np.searchsorted(begins, at, side="right") - 1 + i)
-        count = np.bincount(np.concatenate(owner), minlength=len(parts))
+        return np.concatenate(ids), np.bincount(np.concatenate(owner), minlength=len(parts))
+
+    def remember(self, parts: list[str], ids: np.ndarray, count: np.ndarray) -> None:
         self.parts.update(zip(parts, range(len(self.part_first), len(self.part_first) + len(parts))))
         self.part_first = np.append(self.part_first, len(self.part_ids) + np.cumsum(count) - count)
         self.part_count = np.append(self.part_count, count)
-        self.part_ids = np.append(self.part_ids, np.concatenate(ids))
+        self.part_ids = np.append(self.part_ids, ids)
 
     def encode(self, keys: pa.Array, texts: pa.Array) -> _Stream:
         if len(self.known) > REMEMBERED:
-            self.forget()
+            self.forget_words()
+        if len(self.parts) > REMEMBERED:
+            self.forget_parts()
         words = words_of(texts)
         if new := [w for w in words.distinct if w not in self.known]:
             self.learn(new)

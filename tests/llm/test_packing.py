@@ -32,7 +32,8 @@ def check(docs, size=4096):
 
 def test_every_token_is_in_one_piece(spark):
     odd = ["  <|endoftext|> a\x1cb ﬁ don't İstanbul x é ΟΔΟΣ ٣٤ 😀😀 \n\n", "", None, "中文 字 abc", "x" * 9000, "Yes. No! " * 3000,
-           "<|ENDOFTEXT|>. <|endoftext|>, ΟΔΟΣ. don't. DON'T!? 3.14, x²; a.b.c... (Word), İ: e\u0301. ... .5 \u0301. Ǆ; \u0958."]
+           "<|ENDOFTEXT|>. <|endoftext|>, ΟΔΟΣ. don't. DON'T!? 3.14, x²; a.b.c... (Word), İ: e\u0301. ... .5 \u0301. Ǆ; \u0958.",
+           "Éa ÀÖÞ ßü.### thin$$$ Ÿ ÿ ñ×2 ÷a ªº µm a#b *x* AT&T 100% don&t e\u0301a."]
     for docs in (given(spark).repartition(3), documents(spark, odd)):
         want, rows, padding = check(docs)
         pieces = {}
