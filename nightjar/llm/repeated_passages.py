@@ -1,19 +1,24 @@
 """Removing passages that already stand in an earlier document, found by recompression.
 
-Recompression renames a text in rounds. In each round every symbol is put on the left or right side by
-its hash, and a left symbol followed by a right one becomes one symbol, named by the hash of the pair.
-The name depends on the pair alone, so it is the same in every document and task without a shared
-dictionary. (Runs of one word never pair up; their windows are all equal and collapse below.) Whether
-two symbols join depends only on themselves, so equal passages get equal symbols except near their
-ends. A window of ``length`` words is thus sure to hold interior symbols that all its copies share.
-
-The smallest name among a window's interior symbols, taken with the words around it, decides in which
-task the window is looked up: copies of a passage meet there, and the hash of the whole window verifies
-the match. A batch sends each distinct window once, for its earliest document, and settles the rest
-itself. A passage that a third of all documents share is thus sent once per batch.
-
-The results go back as window hashes per document, and each text is cut in one last pass. Buckets hold
-a fixed share of all windows: set ``spark.sql.shuffle.partitions`` for shuffles of about twice the text.
+Recompression renames a text in rounds. First, words inside a run of one word take the name of the run.
+Then, twice, every symbol is put on the left or right side by its hash, and a left symbol followed by a
+right one becomes one symbol, named by the hash of the pair. The name depends on the pair alone, so it is
+the same in every document and task without a shared dictionary. Whether two symbols join depends only
+on themselves, so equal passages get equal symbols except near their ends. A last round names each
+symbol together with the few words that decided it. A window of ``length`` words is sure to hold
+symbols that all its copies share; the smallest of them stands for the window.
+
+Equal symbols meet in one row of a grid of groups. Only symbols that occur in more than one document are
+candidates, and only their windows are compared, by the hash of all their words. The windows of a symbol
+are dealt over the columns of its row: where a common passage begins and ends, each document has windows
+of its own with the passage's symbols, and they would fill a single group.
+
+A task sends each window that it finds for its earliest document. Later documents of the same task
+need no comparison: their repeats are settled and go to a group chosen by the document. A passage that
+a third of all documents share is thus sent a few times per task and not once per document.
+
+The results go back as window hashes per document, and each text is cut in one last pass. The number of
+groups follows the amount of text, so a group stays equally small at every size.
 
 Defined cases: a NULL text has no words. Documents with a NULL id come after all others and are not
 compared with each other. Rows that repeat an id count as one document.
@@ -22,6 +27,7 @@ compared with each other. Rows that repeat an id count as one document.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,17 +39,25 @@ from nightjar.llm.batches import chunks, mix, rolling, word_hashes, words_of
 
 LENGTH = 13
 ROUNDS = 2
-# Words on either side of a symbol's first word that can influence it after two rounds.
-REACH = 3
+# Words before and after a symbol's first word that can influence it.
+BEFORE, AFTER = 2, 4
+RUN = np.uint64(0x52554E)
 LAST_ID = (1 << 63) - 1
-# Window hashes are kept in 7 bytes; the bucket tells apart what the missing byte would.
+# Window hashes are kept in 7 bytes; the symbol tells apart what the missing byte would.
 HASH_BYTES = 7
+# A group compares the windows of about this much text.
+GROUP_BYTES = 32 << 20
+# Repeated windows that a task remembers. Forgetting some only means sending them again.
+REMEMBERED = 1 << 20
 
 
 def symbols(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names and first words of the symbols after all rounds. Symbols never reach across a text's end."""
-    names, starts = words, np.arange(len(words))
+    starts = np.arange(len(words))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    in_run = np.zeros(len(words), dtype=bool)
+    in_run[:-1] = (words[1:] == words[:-1]) & (text[1:] == text[:-1])
+    names = np.where(in_run, mix(words + RUN), words)
     for r in range(ROUNDS):
         left = (mix(names + np.uint64(r + 1)) >> np.uint64(40)) & np.uint64(1) == 0
         joined = np.zeros(len(names), dtype=bool)
@@ -55,18 +69,20 @@ def symbols(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, meeting point and text of every window of ``length`` words."""
+    """Hash, symbol and text of every window of ``length`` words."""
     words = words_of(texts)
     hashes = word_hashes(words)
     whole = rolling(hashes, length) & np.uint64((1 << 8 * HASH_BYTES) - 1)
     if not len(whole):
         return whole, whole, np.zeros(0, dtype=np.int64)
     names, starts = symbols(hashes, words.bounds)
-    around = rolling(hashes, 2 * REACH + 1)
-    point = np.full(len(hashes), np.iinfo(np.uint64).max, dtype=np.uint64)
-    inner = (starts >= REACH) & (starts + REACH < len(hashes))
-    point[starts[inner]] = mix(around[starts[inner] - REACH] + names[inner])
-    least = np.lib.stride_tricks.sliding_window_view(point, length - 2 * REACH)[REACH:REACH + len(whole)].min(axis=1)
+    around = rolling(hashes, BEFORE + 1 + AFTER)
+    symbol = np.full(len(hashes), np.iinfo(np.uint64).max, dtype=np.uint64)
+    inner = (starts >= BEFORE) & (starts + AFTER < len(hashes))
+    symbol[starts[inner]] = mix(around[starts[inner] - BEFORE] + names[inner])
+    least = symbol[BEFORE:BEFORE + len(whole)].copy()
+    for k in range(1, length - BEFORE - AFTER):
+        np.minimum(least, symbol[BEFORE + k:BEFORE + k + len(whole)], out=least)
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))[:len(whole)]
     inside = np.arange(len(whole)) + length <= words.bounds[text + 1]
     return whole[inside], least[inside], text[inside]
@@ -98,50 +114,87 @@ def _by_document(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, list[
     return ids[first], [packed[a:b].tobytes() for a, b in zip(first, [*first[1:], len(ids)])]
 
 
+def _known_earlier(hashes: np.ndarray, ids: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which windows stand in a smaller document among the ``known`` ones, which are ordered by hash."""
+    if not len(known[0]):
+        return np.zeros(len(hashes), dtype=bool)
+    at = np.minimum(np.searchsorted(known[0], hashes), len(known[0]) - 1)
+    return (known[0][at] == hashes) & (known[1][at] < ids)
+
+
+def deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """``id, text`` to the windows per group: by symbol those to compare, by document the settled ones."""
+    known = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    for batch in chunks(batches, "text"):
+        hashes, names, text = windows(batch.column("text"), length)
+        if not len(hashes):
+            continue
+        ids = batch.column("id").to_numpy()[text]
+        order, later = _earliest(hashes, ids)
+        hashes, names, ids = hashes[order], names[order], ids[order]
+        repeated = ~later & np.append(later[1:], False)
+        settled = later | _known_earlier(hashes, ids, known)
+        seen = np.append(hashes[repeated], known[0]), np.append(ids[repeated], known[1])
+        if len(seen[0]) > REMEMBERED:
+            seen = hashes[repeated], ids[repeated]
+        order, later = _earliest(*seen)
+        known = seen[0][order[~later]], seen[1][order[~later]]
+
+        columns = math.isqrt(buckets)
+        cell = names % np.uint64(buckets // columns) * np.uint64(columns) + hashes % np.uint64(columns)
+        bucket = np.where(settled, buckets + ids % buckets, cell.astype(np.int64)).astype(np.int32)
+        order = np.lexsort((names, ids, bucket))
+        hashes, names, ids, bucket = hashes[order], (names[order] >> np.uint64(32)).astype("<u4"), ids[order], bucket[order]
+        new_bucket = np.append(True, np.diff(bucket) != 0)
+        first = np.flatnonzero(new_bucket | np.append(True, np.diff(ids) != 0))
+        counts = np.diff(np.append(first, len(ids))).astype(np.int32)
+        cuts = np.flatnonzero(new_bucket)
+        stops = np.append(cuts[1:], len(ids))
+        lists = pa.array(np.append(np.searchsorted(first, cuts), len(first)).astype(np.int32))
+        packed = _pack(hashes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(bucket[cuts]), pa.ListArray.from_arrays(lists, pa.array(ids[first])),
+             pa.ListArray.from_arrays(lists, pa.array(counts)),
+             pa.array([b"" if bucket[a] >= buckets else names[a:b].tobytes() for a, b in zip(cuts, stops)], pa.binary()),
+             pa.array([packed[a:b].tobytes() for a, b in zip(cuts, stops)], pa.binary())],
+            names=["bucket", "ids", "counts", "symbols", "hashes"])
+
+
+def repeats_in(table: pa.Table) -> pa.Table:
+    """The windows of one group that repeat an earlier document: ``id, repeats``."""
+    ids = np.repeat(table.column("ids").combine_chunks().flatten().to_numpy(),
+                    table.column("counts").combine_chunks().flatten().to_numpy())
+    hashes = _unpack(b"".join(table.column("hashes").to_pylist()))
+    names = np.frombuffer(b"".join(table.column("symbols").to_pylist()), dtype="<u4")
+    if len(names):
+        order = np.argsort(names, kind="stable")
+        names, ids, hashes = names[order], ids[order], hashes[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        shared = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
+        candidate = np.repeat(shared, np.diff(np.append(first, len(names))))
+        names, ids, hashes = names[candidate], ids[candidate], hashes[candidate]
+        order, later = _earliest(hashes | (names.astype(np.uint64) << np.uint64(8 * HASH_BYTES)), ids)
+        ids, hashes = ids[order[later]], hashes[order[later]]
+    id_, repeats = _by_document(ids, hashes)
+    return pa.table({"id": pa.array(id_, pa.int64()), "repeats": pa.array(repeats, pa.binary())})
+
+
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
                 buckets: int | None = None, texts: bool = True) -> DataFrame:
     """One row per input row: ``<id>, n_words, n_removed, kept_sha256, text``.
 
     ``text`` is what is left: the kept words joined by single spaces; it is NULL without ``texts``.
     """
-    if length < 2 * REACH + 1 + 3:
-        # Shorter windows may hold no symbol that is sure to be interior.
-        raise ValueError(f"length must be at least {2 * REACH + 4}")
-    buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if length < BEFORE + AFTER + 2 ** ROUNDS:
+        # Shorter windows may hold no symbol that all copies share.
+        raise ValueError(f"length must be at least {BEFORE + AFTER + 2 ** ROUNDS}")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if buckets is None:
+        size = docs.agg(F.sum(F.octet_length(F.col(text_col)).cast("long"))).first()[0] or 0
+        buckets = max(2 * partitions, size // GROUP_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            hashes, points, text = windows(batch.column("text"), length)
-            ids = batch.column("id").to_numpy()[text]
-            order, later = _earliest(hashes, ids)
-            bucket = (points % np.uint64(buckets)).astype(np.int32)[order]
-            hashes, ids = hashes[order], ids[order]
-            out = []
-            for settled in (False, True):
-                some = np.flatnonzero(later == settled)
-                some = some[np.lexsort((ids[some], bucket[some]))]
-                cuts = np.flatnonzero(np.diff(bucket[some])) + 1
-                for part in np.split(some, cuts) if len(some) else []:
-                    first = np.flatnonzero(np.append(True, np.diff(ids[part]) != 0))
-                    out.append((int(bucket[part[0]]), settled, ids[part[first]], np.diff(np.append(first, len(part))).astype(np.int32),
-                                _pack(hashes[part]).tobytes()))
-            if out:
-                columns = list(zip(*out))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int32()), pa.array(columns[1]), pa.array(columns[2], pa.list_(pa.int64())),
-                     pa.array(columns[3], pa.list_(pa.int32())), pa.array(columns[4], pa.binary())],
-                    names=["bucket", "settled", "ids", "counts", "hashes"])
-
-    def look_up(table: pa.Table) -> pa.Table:
-        ids = np.repeat(table.column("ids").combine_chunks().flatten().to_numpy(),
-                        table.column("counts").combine_chunks().flatten().to_numpy())
-        hashes = _unpack(b"".join(table.column("hashes").to_pylist()))
-        lengths = np.array([len(x) // HASH_BYTES for x in table.column("hashes").to_pylist()])
-        settled = np.repeat(table.column("settled").to_numpy(), lengths)
-        order, later = _earliest(hashes[~settled], ids[~settled])
-        found = np.append(np.flatnonzero(~settled)[order[later]], np.flatnonzero(settled))
-        id_, repeats = _by_document(ids[found], hashes[found])
-        return pa.table({"id": pa.array(id_, pa.int64()), "repeats": pa.array(repeats, pa.binary())})
+        return deal(batches, length, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -170,8 +223,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     own = F.col(id_col).cast("long")
     source = docs.select(own.alias("own"), F.coalesce(own, F.lit(LAST_ID)).alias("id"), F.col(text_col).alias("text"))
     sent = source.select("id", "text").mapInArrow(
-        send, "bucket int, settled boolean, ids array<long>, counts array<int>, hashes binary")
-    repeats = (sent.groupBy("bucket").applyInArrow(look_up, "id long, repeats binary")
+        send, "bucket int, ids array<long>, counts array<int>, symbols binary, hashes binary")
+    repeats = (sent.repartition(max(partitions, buckets // 2), "bucket").groupBy("bucket")
+               .applyInArrow(repeats_in, "id long, repeats binary")
                .groupBy("id").agg(F.collect_list("repeats").alias("repeats")))
     result = source.join(repeats, "id", "left").select("own", "text", "repeats").mapInArrow(
         cut, "own long, n_words long, n_removed long, kept_sha256 string, text string")

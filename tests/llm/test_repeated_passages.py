@@ -1,6 +1,9 @@
 import hashlib
 import random
 import re
+from collections import Counter
+
+import pyarrow as pa
 
 from nightjar.llm import repeated_passages
 from tests.llm.rows import documents, given
@@ -45,3 +48,29 @@ def test_missing_and_repeated_ids(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     check(documents(spark, [passage, passage + " x", "y " + passage, passage, "z"], ids=[None, 4, 4, None, 1]))
     assert repeated_passages.cut_repeats(documents(spark, [passage]).where("false")).count() == 0
+
+
+def test_a_common_passage_does_not_fill_one_group(monkeypatch):
+    rng = random.Random(2)
+    passage = " ".join(f"w{i}" for i in range(40))
+    texts = [" ".join(f"x{rng.randrange(10**6)}" for _ in range(40)) + " " + passage for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(rng.sample(range(10**6), len(texts))), "text": pa.array(texts)})
+    small = repeated_passages.chunks
+    monkeypatch.setattr(repeated_passages, "chunks", lambda batches, text: small(batches, text, 20_000))
+    sizes = Counter()
+    for sent in repeated_passages.deal(iter([batch]), 13, 64):
+        for bucket, hashes in zip(sent.column("bucket").to_pylist(), sent.column("hashes").to_pylist()):
+            sizes[bucket] += len(hashes)
+    for groups in ([sizes[b] for b in range(64)], [sizes[b] for b in range(64, 128)]):
+        assert max(groups) < 2.5 * sorted(groups)[32]
+
+
+def test_equal_passages_share_a_symbol_and_runs_have_names():
+    rng = random.Random(3)
+    for _ in range(200):
+        window = " ".join(rng.choice("abc") for _ in range(10))
+        texts = pa.array([" ".join([*rng.choices("abc", k=5), window, *rng.choices("abc", k=5)]) for _ in range(2)])
+        hashes, names, text = repeated_passages.windows(texts, 10)
+        of = [dict(zip(hashes[text == i].tolist(), names[text == i].tolist())) for i in range(2)]
+        both = of[0].keys() & of[1].keys()
+        assert both and all(of[0][h] == of[1][h] for h in both)
