@@ -18,7 +18,7 @@ def land(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and return a scan of it."""
     folder = new_output_folder(df.sparkSession, name)
     df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _point(pairs: DataFrame) -> DataFrame:

@@ -6,12 +6,16 @@ that, at least one group is the same in both; the hashes of the groups' contents
 by which similar documents find each other, while documents that share only a common passage do not.
 Differences spread over the groups at random and leave over a third of them untouched, so the first
 ``MOST_KEYS`` groups are enough for large sets: all of them differ in fewer than one of 10^9 similar pairs.
+With ``exact``, the n-grams at the beginning of each ordered set are the keys instead; similar sets share one
+of those for certain, at the price of more keys.
 
 Documents that meet (directly or through others) form a cluster. A cluster is joined in a task with a
 tree of count vectors: the numbers of n-grams per group are a point, a node of the tree holds the
 largest count of its points in each group, and the sum of the smaller counts bounds the overlap with
 a node or a point from above. Only pairs that pass the bound, and that no chain of links joins yet,
-are compared exactly. Large clusters are dealt into blocks, and each pair of blocks is one task.
+are compared exactly. Large clusters are dealt into blocks. Every block is first compared with itself and
+with one pivot block, which joins nearly all near copies of a text. Sets of one group need no further link,
+so afterwards only those outside the largest group are compared with all blocks.
 
 Only links of a spanning forest leave the tasks, and copies of a set are joined once, so output and
 shuffles stay in proportion to the documents.
@@ -29,7 +33,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.llm.batches import chunks, groups, mix, rolling, word_hashes, words_of
@@ -38,7 +42,7 @@ from nightjar.llm.components import connected_components, land
 # Sizes of sets are compared within levels; each reaches this many times as far as the one before.
 LEVEL_WIDTH = 1.4
 # Distinct sets of a cluster that are joined in one task.
-BLOCK = 2000
+BLOCK = 1000
 LEAF = 32
 # Groups of a set that serve as keys.
 MOST_KEYS = 48
@@ -114,55 +118,56 @@ def group_keys(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys).view(np.int64), np.concatenate(owners)
 
 
-class _Forest:
-    def __init__(self, n: int):
-        self.parent = list(range(n))
+def first_keys(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams at the beginning of each set, of which similar sets share one, and the document of each."""
+    size = np.diff(sets.bounds)
+    # Similar sets differ in too few n-grams to have their smallest common one any later.
+    begin = np.where(size > 0, size - (size * percent + 99) // 100 + 1, 0)
+    owner = np.repeat(np.arange(len(size)), begin)
+    place = np.arange(len(owner)) + np.repeat(sets.bounds[:-1] - np.cumsum(begin) + begin, begin)
+    return sets.values[place].view(np.int64), owner
 
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
 
+def tree_links(sets: list[np.ndarray], labels: np.ndarray, visits: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the similar sets: a spanning forest over groups that ``labels`` does not join already.
 
-def tree_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the similar sets: a spanning forest. Sets of side 0 are only compared with side 1,
-    unless all are on one side."""
+    Pairs without a visiting set are left out.
+    """
     size = np.array([len(s) for s in sets])
     order = np.argsort(size, kind="stable")
     dims = 1 << max(4, int(np.median(size) / 2).bit_length())
     points = np.zeros((len(sets), dims), dtype=np.int32)
     for row, i in enumerate(order):
         points[row] = np.bincount((sets[i] % np.uint64(dims)).astype(np.int64), minlength=dims)
-    ordered, one_side = size[order], len(np.unique(side)) == 1
+    ordered, labels, visits = size[order], labels[order].copy(), visits[order]
     starts = np.arange(0, len(sets), LEAF)
     boxes = np.maximum.reduceat(points, starts, axis=0)
-    forest, links = _Forest(len(sets)), []
+    links = []
     for row in range(1, len(sets)):
         n, i = int(ordered[row]), int(order[row])
         # The overlap must reach percent / (100 + percent) of both sizes together.
         lowest = int(np.searchsorted(ordered, math.ceil(n * percent / 100)))
-        leaves = np.arange(lowest // LEAF, (row - 1) // LEAF + 1)
-        if lowest >= row:
+        open_ = lowest + np.flatnonzero((labels[lowest:row] != labels[row]) & (visits[lowest:row] | visits[row]))
+        if not len(open_):
             continue
+        leaves = np.unique(open_ // LEAF)
         bound = np.minimum(points[row], boxes[leaves]).sum(axis=1)
         leaves = leaves[bound * (100 + percent) >= percent * (n + ordered[np.maximum(starts[leaves], lowest)])]
-        if not len(leaves):
-            continue
-        near = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
-        near = near[(near >= lowest) & (near < row)]
+        near = open_[np.isin(open_ // LEAF, leaves)]
         bound = np.minimum(points[row], points[near]).sum(axis=1)
         for other in near[bound * (100 + percent) >= percent * (n + ordered[near])].tolist():
-            j = int(order[other])
-            if (one_side or side[i] != side[j]) and (a := forest.root(i)) != (b := forest.root(j)):
+            if labels[other] != labels[row]:
+                j = int(order[other])
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
-                    forest.parent[a] = b
+                    labels[labels == labels[other]] = labels[row]
                     links.append((i, j))
     return links
 
 
-def _describe(n: int, percent: int | None):
-    """Per document its id, set size, a hash of the whole set, and (with ``percent``) its group keys."""
+def _describe(n: int, percent: int, exact: bool):
+    """Per document its id, set size, a hash of the whole set, and its keys."""
+    keys_of = first_keys if exact else group_keys
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -173,10 +178,9 @@ def _describe(n: int, percent: int | None):
             # Of the copies within a batch, one finds the similar documents for all.
             known = np.flatnonzero(batch.column("id").is_valid().to_numpy(zero_copy_only=False))
             first = np.zeros(len(size), dtype=bool)
-            if percent is not None:
-                first[known[np.unique(same[known], return_index=True)[1]]] = True
-            keys, owner = group_keys(Sets(
-                sets.values[np.repeat(first, size)], np.concatenate([[0], np.cumsum(np.where(first, size, 0))])), percent or 100)
+            first[known[np.unique(same[known], return_index=True)[1]]] = True
+            keys, owner = keys_of(Sets(
+                sets.values[np.repeat(first, size)], np.concatenate([[0], np.cumsum(np.where(first, size, 0))])), percent)
             order = np.argsort(owner, kind="stable")
             ends = np.searchsorted(owner[order], np.arange(len(size) + 1))
             yield pa.RecordBatch.from_arrays(
@@ -196,40 +200,70 @@ def _join(n: int, percent: int):
                 found = ngram_sets(group.column("text").combine_chunks(), n)
                 ids = group.column("id").to_numpy()
                 sets = [found.values[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
-                if links := tree_links(sets, group.column("block").to_numpy(), percent):
+                if links := tree_links(sets, group.column("label").to_numpy(), group.column("visits").to_numpy(zero_copy_only=False), percent):
                     a, b = np.array(links).T
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     return join
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+def _compare(source: DataFrame, dealt: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links between the sets of each ``task``. Texts are joined by sorting at every size: both sides grow."""
+    tasks = source.join(dealt.hint("merge"), "id").select("task", "id", "text", "label", "visits")
+    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_join(n, percent), "a long, b long")
+
+
+def _beside_pivot(members: DataFrame) -> DataFrame:
+    """Each block as a task that compares it with itself and with block 0."""
+    tasks = F.when(F.col("block") > 0, F.array("block")).otherwise(F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("blocks") - 1)))
+    # Block 0 is compared with itself in the first task only.
+    return members.select("id", "cluster", "block", F.explode(tasks).alias("beside")).select(
+        "id", F.col("id").alias("label"), ((F.col("block") > 0) | (F.col("beside") == 1)).alias("visits"),
+        F.xxhash64("cluster", "beside").alias("task"))
+
+
+def _outside_largest(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks that compare the sets outside the largest group of their cluster with all blocks."""
+    grouped = (members.where("blocks > 2").join(connected_components(links), "id", "left")
+               .select("id", "cluster", "block", "blocks", F.coalesce("component", "id").alias("label")))
+    sizes = grouped.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("sets"))
+    rest = (sizes.groupBy("cluster").agg(F.max_by("label", F.struct("sets", "label")).alias("largest"),
+                                         F.ceil((F.sum("sets") - F.max("sets")) / BLOCK).cast("int").alias("parts"))
+            .where("parts > 0"))
+    grouped = grouped.join(rest, "cluster")
+    hosts = grouped.select("id", "cluster", "label", "block", F.lit(False).alias("visits"),
+                           F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    guests = grouped.where("label <> largest").select(
+        "id", "cluster", "label", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.lit(True).alias("visits"), F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int").alias("part"))
+    return hosts.unionByName(guests).select("id", "label", "visits", F.xxhash64("cluster", "block", "part").alias("task"))
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80,
+                   exact: bool = False) -> DataFrame:
     """One row per input row: ``<id>, n_shingles, component_id``, the smallest id reachable by links."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, size long, same long, keys array<long>"
-    described = land(source.mapInArrow(_describe(n, None), schema).drop("keys"), "ngram-sets")
+    described = land(source.mapInArrow(_describe(n, percent, exact), "id long, size long, same long, keys array<long>"), "ngram-sets")
 
     # Documents that share a key meet at the smallest of them; who meets forms a cluster.
-    # The keys are most of the data and are read once, so they are computed here and never stored.
-    keyed = source.mapInArrow(_describe(n, percent), schema).select("id", F.explode("keys").alias("key"))
-    meeting = keyed.select("id", F.min("id").over(Window.partitionBy("key")).alias("least"))
-    clusters = connected_components(meeting.where("id <> least").distinct().toDF("a", "b"))
+    keyed = described.select("id", F.explode("keys").alias("key"))
+    least = keyed.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").drop("most")
+    # Partitioned otherwise, so that adaptive execution may split the rows of a frequent key.
+    meeting = keyed.join(least.repartition("key", "least"), "key").where("id <> least").select("id", "least").distinct()
+    clusters = connected_components(meeting.toDF("a", "b"))
 
     # In a cluster the smallest id of each distinct set stands for its copies.
+    described = described.drop("keys")
     sets = described.where("size > 0 and id is not null").groupBy("same").agg(F.min("id").alias("id"))
-    members = land(described.join(clusters, "id").groupBy("same").agg(F.min("component").alias("cluster"))
-                   .join(sets, "same").select("id", "cluster"), "clusters")
-    blocks = (members.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    dealt = (described.join(clusters, "id").groupBy("same").agg(F.min("component").alias("cluster"))
+             .join(sets, "same").select("id", "cluster"))
+    blocks = (dealt.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
               .select("cluster", F.ceil(F.col("sets") / BLOCK).cast("int").alias("blocks")))
-    dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-
-    # Each block meets every block of its cluster, itself included.
-    # Texts are joined by sorting at every size: the cluster table grows with the documents.
-    tasks = (source.join(dealt.hint("merge"), "id")
-             .select("id", "text", "cluster", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"))
-             .select("id", "text", "block",
-                     F.xxhash64("cluster", F.least("block", "partner"), F.greatest("block", "partner")).alias("task")))
-    links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_join(n, percent), "a long, b long")
+    members = land(dealt.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "clusters")
+
+    links = land(_compare(source, _beside_pivot(members), n, percent), "links")
+    if not members.where("blocks > 2").isEmpty():
+        links = links.union(_compare(source, _outside_largest(members, links), n, percent))
     found = sets.join(connected_components(links), "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     return (described.join(found, "same", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),

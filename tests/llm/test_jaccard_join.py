@@ -66,7 +66,30 @@ def test_small_sets_and_edges_of_the_similarity(spark, monkeypatch):
                     copy[rng.choice([0, 1, length - 1, rng.randrange(length)])] = f"x{rng.randrange(999)}"
                 texts.append(" ".join(copy[:len(copy) - (edits > 1)]))
     docs = documents(spark, texts)
-    assert found(docs, n=4, percent=85) == expected([(r.doc_id, r.text) for r in docs.collect()], 4, 85)
+    wanted = expected([(r.doc_id, r.text) for r in docs.collect()], 4, 85)
+    assert found(docs, n=4, percent=85) == wanted
+    assert found(docs, n=4, percent=85, exact=True) == wanted
+
+
+def test_large_clusters_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 5)
+    rng = random.Random(4)
+    words, texts = [f"w{i}" for i in range(60)], []
+    for _ in range(80):
+        # Steps of one word: far copies are linked only through those between them.
+        words[rng.randrange(60)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    rng.shuffle(texts)
+    docs = documents(spark, texts)
+    assert found(docs) == expected([(r.doc_id, r.text) for r in docs.collect()], 5, 80)
+
+
+def test_texts_repeated_for_near_copies_grow_in_proportion(spark):
+    members = spark.range(20000).selectExpr("id", "0L cluster", "20 blocks", "int(id % 20) block")
+    tasks = jaccard_join._beside_pivot(members).groupBy("task").count().collect()
+    assert len(tasks) == 19 and {r["count"] for r in tasks} == {2000}
+    links = members.where("id > 0").selectExpr("id a", "0L b")
+    assert jaccard_join._outside_largest(members, links).count() == 0
 
 
 def test_missing_and_repeated_ids(spark):
