@@ -8,7 +8,7 @@ longest path. Each round is written to the shared folder, so lost executors neve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.sources.sinks import new_output_folder
@@ -21,6 +21,10 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _pair(one: str, other: str, *names: str) -> Column:
+    return F.struct(F.col(one).alias(names[0]), F.col(other).alias(names[1]))
+
+
 def _point(pairs: DataFrame) -> DataFrame:
     """``node, other`` to the edges from all others and the node to the smallest of them."""
     least = pairs.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("least", "node"))
@@ -34,11 +38,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = land(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = None
     while True:
-        both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
+        # Pairs are turned around within a row: a union would repeat the whole plan before it.
+        both = links.select(F.inline(F.array(_pair("a", "b", "node", "other"), _pair("b", "a", "node", "other"))))
         large = _point(both).where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b")).distinct()
         small = _point(large.select(F.col("a").alias("node"), F.col("b").alias("other")))
-        links = land(small.select(F.col("other").alias("a"), F.col("least").alias("b"))
-                     .union(small.select("node", "least")).where("a <> b").distinct(), "edges")
+        links = land(small.select(F.inline(F.array(_pair("other", "least", "a", "b"), _pair("node", "least", "a", "b"))))
+                     .where("a <> b").distinct(), "edges")
         found = links.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
         if tuple(found) == state:
             break
