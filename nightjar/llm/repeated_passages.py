@@ -8,14 +8,13 @@ on themselves, so equal passages get equal symbols except near their ends. A las
 symbol together with the few words that decided it. A window of ``length`` words is sure to hold
 symbols that all its copies share; the smallest of them stands for the window.
 
-Equal symbols meet in one row of a grid of groups. Only symbols that occur in more than one document are
-candidates, and only their windows are compared, by the hash of all their words. The windows of a symbol
-are dealt over the columns of its row: where a common passage begins and ends, each document has windows
-of its own with the passage's symbols, and they would fill a single group.
+Equal symbols meet in one group. Only symbols that occur in more than one document are candidates, and
+only their windows are compared, by the hash of all their words.
 
 A task sends each window that it finds for its earliest document. Later documents of the same task
 need no comparison: their repeats are settled and go to a group chosen by the document. A passage that
-a third of all documents share is thus sent a few times per task and not once per document.
+a third of all documents share is thus sent a few times per task and not once per document. Only the few
+windows that reach over its ends differ between documents, and those still meet at its outer symbols.
 
 The results go back as window hashes per document, and each text is cut in one last pass. The number of
 groups follows the amount of text, so a group stays equally small at every size.
@@ -27,7 +26,6 @@ compared with each other. Rows that repeat an id count as one document.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,9 +138,7 @@ def deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterat
         order, later = _earliest(*seen)
         known = seen[0][order[~later]], seen[1][order[~later]]
 
-        columns = math.isqrt(buckets)
-        cell = names % np.uint64(buckets // columns) * np.uint64(columns) + hashes % np.uint64(columns)
-        bucket = np.where(settled, buckets + ids % buckets, cell.astype(np.int64)).astype(np.int32)
+        bucket = np.where(settled, buckets + ids % buckets, (names % np.uint64(buckets)).astype(np.int64)).astype(np.int32)
         order = np.lexsort((names, ids, bucket))
         hashes, names, ids, bucket = hashes[order], (names[order] >> np.uint64(32)).astype("<u4"), ids[order], bucket[order]
         new_bucket = np.append(True, np.diff(bucket) != 0)

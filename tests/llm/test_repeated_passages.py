@@ -50,19 +50,19 @@ def test_missing_and_repeated_ids(spark):
     assert repeated_passages.cut_repeats(documents(spark, [passage]).where("false")).count() == 0
 
 
-def test_a_common_passage_does_not_fill_one_group(monkeypatch):
+def test_a_common_passage_is_sent_a_few_times_per_task(monkeypatch):
     rng = random.Random(2)
     passage = " ".join(f"w{i}" for i in range(40))
     texts = [" ".join(f"x{rng.randrange(10**6)}" for _ in range(40)) + " " + passage for _ in range(3000)]
     batch = pa.RecordBatch.from_pydict({"id": pa.array(rng.sample(range(10**6), len(texts))), "text": pa.array(texts)})
-    small = repeated_passages.chunks
-    monkeypatch.setattr(repeated_passages, "chunks", lambda batches, text: small(batches, text, 20_000))
-    sizes = Counter()
-    for sent in repeated_passages.deal(iter([batch]), 13, 64):
-        for bucket, hashes in zip(sent.column("bucket").to_pylist(), sent.column("hashes").to_pylist()):
-            sizes[bucket] += len(hashes)
-    for groups in ([sizes[b] for b in range(64)], [sizes[b] for b in range(64, 128)]):
-        assert max(groups) < 2.5 * sorted(groups)[32]
+    pieces = repeated_passages.chunks
+    monkeypatch.setattr(repeated_passages, "chunks", lambda batches, text: pieces(batches, text, 20_000))
+    common, sent = set(repeated_passages.windows(pa.array([passage]), 13)[0].tolist()), Counter()
+    for part in repeated_passages.deal(iter([batch]), 13, 64):
+        for bucket, hashes in zip(part.column("bucket").to_pylist(), part.column("hashes").to_pylist()):
+            if bucket < 64:
+                sent.update(common.intersection(repeated_passages._unpack(hashes).tolist()))
+    assert len(common) == 28 and max(sent.values()) < 20
 
 
 def test_equal_passages_share_a_symbol_and_runs_have_names():
