@@ -3,9 +3,10 @@
 Every document becomes the set of its distinct n-grams. Hashing deals the n-grams of a set into
 groups. Two sets that reach the similarity differ in so few n-grams that with one group more than
 that, at least one group is the same in both; the hashes of the groups' contents are therefore keys
-by which similar documents find each other, while documents that share only a common passage do not.
-Differences spread over the groups at random and leave over a third of them untouched, so the first
-``MOST_KEYS`` groups are enough for large sets: all of them differ in fewer than one of 10^9 similar pairs.
+by which similar documents find each other. A group with very few n-grams may lie within a passage that
+many unlike documents share, so larger sets use only fuller groups. Differences spread over the groups at
+random and leave over a quarter of them full and untouched: ``TRIED`` groups, dealt anew where a set has fewer,
+all fail in about one of 10^9 similar pairs.
 With ``exact``, the n-grams at the beginning of each ordered set are the keys instead; similar sets share one
 of those for certain, at the price of more keys.
 
@@ -44,11 +45,10 @@ LEVEL_WIDTH = 1.4
 # Distinct sets of a cluster that are joined in one task.
 BLOCK = 1000
 LEAF = 32
-# Groups of a set that serve as keys.
-MOST_KEYS = 48
-# Up to this many groups, empty ones give keys as well. With more, similar sets that share only empty
-# groups are rarer than one in 10^9.
-MOST_GAPS = 24
+# Groups of a larger set that are looked at for keys.
+TRIED = 66
+# Up to this many groups, all of them give keys, empty ones as well, so that no pair is missed.
+MOST_GAPS = 8
 
 
 class Sets(NamedTuple):
@@ -80,6 +80,8 @@ def _level(size: np.ndarray) -> np.ndarray:
 def group_keys(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two similar sets share at least one, and the document of each key."""
     size, least = np.diff(sets.bounds), percent / 100
+    # Two thirds of the n-grams that a group of the largest sets of a level holds on average.
+    fullness = max(1, int((1 + least) / (1 - least) / 3)) if least < 1 else 1
     keys, owners = [], []
     for step in (0, 1):
         level = _level(size) + step
@@ -87,19 +89,23 @@ def group_keys(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         used = (size > 0) & ((step == 0) | (np.ceil(LEVEL_WIDTH ** level) <= size / least + 1e-9))
         largest = np.ceil(LEVEL_WIDTH ** (level + 1))
         count = np.floor(2 * largest * (1 - least) / (1 + least) + 1e-9).astype(np.int64) + 1
-        owner = np.repeat(np.arange(len(size)), np.where(used, size, 0))
-        value = sets.values[np.repeat(used, size)]
-        group = ((mix(value) >> np.uint64(33)).astype(np.int64)) % count[owner]
-        chosen = group < MOST_KEYS
-        value, owner, group = value[chosen], owner[chosen], group[chosen]
-        place = owner * (int(count.max(initial=1)) + 1) + group
-        order = np.argsort(place, kind="stable")
-        first = np.flatnonzero(np.diff(place[order], prepend=-1))
-        if len(first):
-            content = np.add.reduceat(mix(value[order] ^ np.uint64(0x5851F42D4C957F2D)), first)
-            owner, group = owner[order][first], group[order][first]
-        else:
-            content, owner, group = np.zeros(0, dtype=np.uint64), owner[:0], group[:0]
+        many = count > MOST_GAPS
+        found = []
+        for turn in range(math.ceil(TRIED / (MOST_GAPS + 1))):
+            dealt = used & ((turn == 0) | (many & (turn * count < TRIED)))
+            owner = np.repeat(np.arange(len(size)), np.where(dealt, size, 0))
+            value = sets.values[np.repeat(dealt, size)]
+            group = ((mix(value + np.uint64(turn)) >> np.uint64(33)).astype(np.int64)) % count[owner] + turn * count[owner]
+            chosen = group < TRIED
+            value, owner, group = value[chosen], owner[chosen], group[chosen]
+            place = owner * TRIED + group
+            order = np.argsort(place, kind="stable")
+            first = np.flatnonzero(np.diff(place[order], prepend=-1))
+            if len(first):
+                content = np.add.reduceat(mix(value[order] ^ np.uint64(0x5851F42D4C957F2D)), first)
+                full = (np.diff(first, append=len(order)) >= fullness) | ~many[owner[order][first]]
+                found.append((content[full], owner[order][first][full], group[order][first][full]))
+        content, owner, group = (np.concatenate(c) for c in zip((np.zeros(0, dtype=np.uint64), *[np.zeros(0, dtype=np.int64)] * 2), *found))
         # Where there are few groups, an empty one can be the only one that two sets share. It names too
         # many sets by itself, so it is a key together with each n-gram of the set's beginning.
         few = np.where(used & (count <= MOST_GAPS), count, 0)
