@@ -132,3 +132,14 @@ def test_components(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (101, 102), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in connected_components(edges).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_a_shared_passage_is_no_key():
+    rng = np.random.default_rng(8)
+    for size in (60, 150, 600):
+        passage = rng.integers(0, 2**63, size // 10).astype(np.uint64)
+        sets = [np.sort(np.append(rng.integers(0, 2**63, size - len(passage)).astype(np.uint64), passage)) for _ in range(300)]
+        keys, owner = jaccard_join.group_keys(jaccard_join.Sets(np.concatenate(sets), np.arange(301) * size), 80)
+        pairs = np.unique(np.stack([keys, owner]), axis=1)
+        met = np.unique(np.append(pairs[1, 1:][pairs[0, 1:] == pairs[0, :-1]], pairs[1, :-1][pairs[0, 1:] == pairs[0, :-1]]))
+        assert len(met) < 60, (size, len(met))
