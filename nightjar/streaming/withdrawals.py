@@ -2,18 +2,21 @@
 
 People take back likes, delete replies and unfollow, and every later copy of a link says whether it still
 stands. Only a link's newest copy counts, however late an older one arrives. The stream therefore keeps
-one state per link: the date of its newest copy and the parents for which that copy is live. When these
+per link the date of its newest copy and the parents for which that copy is live. When these
 change, the link adds 1 to the counters it joins and takes 1 from those it leaves. A micro-batch writes
 the sum of these differences once per counter, and a counter's value is their total.
 
 Spark's built-in streaming aggregates can't take a value back, so the state is kept by a small processor
-of its own; everything before and after it is plain column expressions.
+of its own; everything before and after it is plain column expressions. Asking for a state costs far more
+than comparing a few links, so links are dealt by hash into ``GROUPS`` states per kind. A micro-batch
+writes the whole state of every group that it changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,37 +31,48 @@ from nightjar.streaming.counters import read_stream
 
 # A link by its kind and the two numbers that identify it; likes and replies have one.
 LINK = ["kind", "a", "b"]
+# What is kept of a link's copy; ``parent`` is 0 unless the copy is live.
+COPY = ["a", "b", "day", "live", "parent"]
+GROUPS = 2048
 COUNTER = ["table_name", "column_name", "parent_id"]
 CHANGES = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
                         T.StructField("parent_id", T.LongType()), T.StructField("value", T.LongType())])
 
 
-class NewestCopy(StatefulProcessor):
-    """Per link: ``parent, change`` rows whenever its newest copy joins or leaves a parent."""
+class NewestCopies(StatefulProcessor):
+    """Per group of links: ``parent, change`` rows whenever a link's newest copy joins or leaves a parent."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.newest = handle.getValueState("newest", "day int, parents array<bigint>")
+        self.newest = handle.getValueState("newest", "copies binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
-        day, before = self.newest.get() or (None, [])
-        seen, parents = day, set(before)
-        for part in rows:
-            last = int(part["day"].max())
-            if seen is None or last > seen:
-                seen, parents = last, set()
-            live = part.loc[(part["day"] == seen) & part["live"], "parent"].dropna()
-            parents |= {int(p) for p in live}
-        if seen != day or parents != set(before):
-            self.newest.update((seen, sorted(parents)))
-        changes = [(p, 1) for p in parents - set(before)] + [(p, -1) for p in set(before) - parents]
-        if changes:
-            names = dict(zip(LINK, key))
-            yield pd.DataFrame([{**names, "parent": p, "change": c} for p, c in changes]).astype({"a": "Int64", "b": "Int64"})
+        before = np.frombuffer(self.newest.get()[0] if self.newest.exists() else b"", dtype=np.int64).reshape(-1, len(COPY))
+        copies = _distinct(np.concatenate([before, *(part[COPY].to_numpy(dtype=np.int64) for part in rows)]))[0]
+        # Ordered by link and day, so a link's last copy has its newest day.
+        last = np.flatnonzero(np.append((copies[1:, :2] != copies[:-1, :2]).any(axis=1), True))
+        after = copies[copies[:, 2] == np.repeat(copies[last, 2], np.diff(last, prepend=-1))]
+        if not np.array_equal(before, after):
+            self.newest.update((after.tobytes(),))
+        left, joined = (c[c[:, 3] == 1][:, [0, 1, 4]] for c in (before, after))
+        links, first, order = _distinct(np.concatenate([left, joined]))
+        if len(links):
+            change = np.add.reduceat(np.repeat([-1, 1], [len(left), len(joined)])[order], first)
+            found = pd.DataFrame(links[change != 0], columns=["a", "b", "parent"]).assign(change=change[change != 0])
+            found.insert(0, "kind", key[0])
+            yield found
 
     def close(self) -> None:
         pass
 
 
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows in order, where each begins in the ordered input, and that order."""
+    order = np.lexsort(rows.T[::-1])
+    ordered = rows[order]
+    first = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))[:len(rows)])
+    return ordered[first], first, order
+
+
 def link_changes(links: DataFrame) -> DataFrame:
     """Streaming: the counters that each link joins (+1) or leaves (-1) for good.
 
@@ -67,12 +81,12 @@ def link_changes(links: DataFrame) -> DataFrame:
     owned = F.col("kind").isin("activity_like", "reply")
     first = F.when(owned, F.col("id")).when(F.col("kind") == "content_like", F.col("post_id")).otherwise(F.col("uid"))
     second = (F.when(owned, F.lit(0)).when(F.col("kind") == "content_like", F.col("uid")).otherwise(F.col("following_uid")))
+    parent = F.when(is_live("del_yn"), F.when(F.col("kind") == "follow", F.col("uid")).otherwise(F.col("post_id")))
     copies = links.select(
-        "kind", first.alias("a"), second.alias("b"), F.unix_date("run_date").alias("day"),
-        F.coalesce(is_live("del_yn"), F.lit(False)).alias("live"),
-        F.when(F.col("kind") == "follow", F.col("uid")).otherwise(F.col("post_id")).alias("parent")).dropna(subset=[*LINK, "day"])
-    return copies.groupBy(*LINK).transformWithStateInPandas(
-        NewestCopy(), "kind string, a bigint, b bigint, parent bigint, change bigint", "Update", "None")
+        "kind", first.cast("long").alias("a"), second.cast("long").alias("b"), F.unix_date("run_date").cast("long").alias("day"),
+        parent.isNotNull().cast("long").alias("live"), F.coalesce(parent, F.lit(0)).cast("long").alias("parent")).dropna(subset=[*LINK, "day"])
+    return copies.withColumn("group", F.pmod(F.xxhash64("a", "b"), F.lit(GROUPS))).groupBy("kind", "group").transformWithStateInPandas(
+        NewestCopies(), "kind string, a bigint, b bigint, parent bigint, change bigint", "Update", "None")
 
 
 def counter_changes(changes: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pandas as pd
+
 from nightjar.sources.tables import Tables
 from nightjar.streaming import withdrawals
 from nightjar.streaming.changelog import STATE_STORE_KEY
@@ -47,3 +49,38 @@ def test_a_like_is_withdrawn_given_again_and_moved(spark, sf001, scratch):
     assert value(28, 7, "N") == [("like_cnt", 7, 1)]
     assert value(29, 8, "N") == [("like_cnt", 8, 1)]
     assert value(29, 8, "N", kind="follow", following_uid=9) == [("follower_num", 9, 1), ("following_num", 5, 1), ("like_cnt", 8, 1)]
+
+
+class Store:
+    """Stands in for Spark's state of one group and counts how often it is asked."""
+
+    def __init__(self):
+        self.value, self.calls = None, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+def test_many_links_ask_for_one_state():
+    state, links = Store(), withdrawals.NewestCopies()
+    links.init(state)
+
+    def changes(day, live):
+        rows = pd.DataFrame({"a": range(1000), "b": 0, "day": day, "live": live, "parent": 7 * live})
+        return [(r.a, r.parent, r.change) for part in links.handleInputRows(("reply", 1), iter([rows]), None) for r in part.itertuples()]
+
+    assert changes(2, 1) == [(i, 7, 1) for i in range(1000)]
+    assert changes(1, 0) == []
+    assert changes(3, 0) == [(i, 7, -1) for i in range(1000)]
+    assert state.calls <= 5
