@@ -51,17 +51,17 @@ def influence_rank(users: DataFrame, follow: DataFrame, tolerance: float = 0.001
     none of them shrinks by more than a factor ``low`` or less than a factor ``high`` in a round, the same
     holds for all later rounds. What is still to come then lies between two geometric series, and the
     rounds end once these are within ``tolerance`` of each other for every user. Each round is written to the
-    shared folder; only four numbers per round reach Spark's driver.
+    shared folder; only a few numbers per round reach Spark's driver. Whom an account follows is one row, so a
+    round moves each edge as one number and, once added up per task, the share that it passes on.
     """
     spark = users.sparkSession
     base = new_output_folder(spark, "influence")
     people = users.select("uid")
     named = (follow_edges(follow).join(people, "uid", "left_semi")
              .join(people.withColumnRenamed("uid", "following_uid"), "following_uid", "left_semi"))
-    shares = named.groupBy("uid").agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
-    edges = write_next_state(named.join(shares, "uid"), f"{base}/edges")
+    followed = write_next_state(named.groupBy("uid").agg(F.collect_list("following_uid").alias("follows")), f"{base}/followed")
     state = write_next_state(
-        people.join(edges.select("uid").distinct().withColumn("follows", F.lit(True)), "uid", "left")
+        people.join(followed.select("uid", F.lit(True).alias("follows")), "uid", "left")
         .select("uid", F.col("follows").isNull().alias("follows_none"), F.lit(1 - DAMPING).alias("influence"),
                 F.lit(1 - DAMPING).alias("added")), f"{base}/round-0")
     n = state.count()
@@ -70,8 +70,9 @@ def influence_rank(users: DataFrame, follow: DataFrame, tolerance: float = 0.001
     spread, number = state.agg(F.sum(F.when(F.col("follows_none"), F.col("added")))).first()[0] or 0.0, 0
     while True:
         number += 1
-        passed = (edges.join(state.select("uid", "added"), "uid").groupBy(F.col("following_uid").alias("uid"))
-                  .agg(F.sum(F.col("added") * F.col("share")).alias("passed")))
+        passed = (followed.join(state.select("uid", "added"), "uid")
+                  .select(F.explode("follows").alias("uid"), (F.col("added") / F.size("follows")).alias("share"))
+                  .groupBy("uid").agg(F.sum("share").alias("passed")))
         new = DAMPING * (F.coalesce("passed", F.lit(0.0)) + spread / n)
         state = write_next_state(
             state.drop("before").withColumnRenamed("added", "before").join(passed, "uid", "left").withColumn("added", new)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from nightjar.operators import graph
 from nightjar.operators.graph import influence_rank
 from nightjar.sources.tables import Tables
 
@@ -45,3 +46,12 @@ def test_influence_of_chains_rings_and_stars(spark):
     check(spark.createDataFrame([(i,) for i in range(50)], "uid long"),
           spark.createDataFrame([*edges, (5, 6, "Y")], "uid long, following_uid long, del_yn string"))
     assert influence_rank(spark.createDataFrame([], "uid long"), spark.createDataFrame([], "uid long, following_uid long, del_yn string")).count() == 0
+
+
+def test_rounds_move_whom_an_account_follows_as_one_row(spark, sf001, monkeypatch):
+    written, write = {}, graph.write_next_state
+    monkeypatch.setattr(graph, "write_next_state", lambda df, path: written.setdefault(path.rsplit("/", 1)[1], write(df, path)))
+    t = Tables(spark, sf001)
+    influence_rank(t.users, t.follow)
+    followed = written["followed"]
+    assert followed.count() == followed.select("uid").distinct().count() > 0
