@@ -2,8 +2,9 @@
 
 A burst is a longest run of one user's pushes in which each follows the one before within half an hour.
 Spark's streaming session windows drop rows that come later than a watermark, but here a late push still
-counts: it may extend a burst or join two. So a small processor keeps each user's bursts as state. A list
-of their starts and ends finds the bursts that a push touches, and only those are read and written again.
+counts: it may extend a burst or join two. So a small processor keeps the pushes as state. Asking for a
+state costs far more than sorting a few pushes, so users are dealt by hash into ``GROUPS`` states. A
+micro-batch writes the whole state of every group that it changes.
 
 Each micro-batch writes the bursts that changed. One that was joined to another is written with 0 pushes.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,64 +26,62 @@ from nightjar.streaming.changelog import read_latest, start_changelog, state_on_
 from nightjar.streaming.counters import read_stream
 
 GAP_MINUTES = 30
+GROUPS = 2048
+PUSH = ["uid", "sent", "push_type"]
 BURSTS = T.StructType([
     T.StructField("uid", T.LongType()), T.StructField("burst_start", T.TimestampNTZType()), T.StructField("burst_end", T.TimestampNTZType()),
     T.StructField("n_pushes", T.LongType()), T.StructField("n_types", T.LongType())])
 
 
 class UserBursts(StatefulProcessor):
-    """Per user: the bursts that new pushes start, extend or join. Times are microseconds."""
+    """Per group of users: the bursts that new pushes start, extend or join. Times are microseconds."""
 
     def __init__(self, gap_minutes: int):
         self.gap = gap_minutes * 60_000_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.spans = handle.getValueState("spans", "starts array<bigint>, ends array<bigint>")
-        self.pushes = handle.getMapState("pushes", "start bigint", "sent array<bigint>, types array<string>")
+        self.pushes = handle.getValueState("pushes", "uid array<bigint>, sent array<bigint>, push_type array<string>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
-        new = set()
-        for part in rows:
-            sent = part["sent_dt"].astype("datetime64[us]").astype("int64")
-            new |= {(int(t), None if pd.isna(k) else k) for t, k in zip(sent, part["push_type"])}
-        known = list(zip(*self.spans.get())) if self.spans.exists() else []
-        # Old bursts and new pushes in order of time; pushes are spans of their own until they meet another.
-        spans = sorted([(start, end, None) for start, end in known] + [(push[0], push[0], push) for push in new], key=lambda s: s[:2])
-        joined: list[list[tuple]] = []
-        last = None
-        for span in spans:
-            if last is None or span[0] - last >= self.gap:
-                joined.append([])
-            joined[-1].append(span)
-            last = span[1] if len(joined[-1]) == 1 else max(last, span[1])
-        changed = [group for group in joined if any(push for *_, push in group)]
-        out = []
-        for group in changed:
-            start, end = group[0][0], max(span[1] for span in group)
-            pushes, gone = {push for *_, push in group if push}, {span[0] for span in group if not span[2]}
-            for old in gone:
-                pushes |= set(zip(*self.pushes.getValue((old,))))
-                if old != start:
-                    self.pushes.removeKey((old,))
-                    out.append((old, old, 0, 0))
-            ordered = sorted(pushes, key=lambda p: (p[0], p[1] or ""))
-            self.pushes.updateValue((start,), ([t for t, _ in ordered], [k for _, k in ordered]))
-            out.append((start, end, len(ordered), len({k for _, k in ordered if k is not None})))
-        self.spans.update(([group[0][0] for group in joined], [max(span[1] for span in group) for group in joined]))
-        found = pd.DataFrame(out, columns=BURSTS.names[1:])
+        stored = self.pushes.get() if self.pushes.exists() else ([], [], [])
+        known = _pushes(*stored)
+        new = [_pushes(part["uid"], part["sent_dt"].astype("datetime64[us]").astype("int64"), part["push_type"]) for part in rows]
+        pushes = pd.concat([known, *new], ignore_index=True)
+        pushes["new"] = np.arange(len(pushes)) >= len(known)
+        # Of equal pushes the first stays, which is the known one.
+        pushes = pushes.drop_duplicates(PUSH).sort_values(["uid", "sent"], kind="stable")
+        if not pushes["new"].any():
+            return
+        self.pushes.update(tuple(pushes[c].tolist() for c in PUSH[:2]) + ([None if pd.isna(k) else k for k in pushes["push_type"]],))
+        old, now = self._bursts(pushes[~pushes["new"]]), self._bursts(pushes)
+        gone = old.loc[~old.index.isin(now.index), []].reset_index()
+        gone = gone.assign(burst_end=gone["burst_start"], n_pushes=0, n_types=0)
+        found = pd.concat([gone, now[now["new"]].reset_index()], ignore_index=True)[BURSTS.names]
         for name in ("burst_start", "burst_end"):
             found[name] = pd.to_datetime(found[name], unit="us")
-        found.insert(0, "uid", key[0])
         yield found
 
+    def _bursts(self, pushes: pd.DataFrame) -> pd.DataFrame:
+        """The bursts of pushes in order of user and time, by user and start."""
+        uid, sent = pushes["uid"].to_numpy(), pushes["sent"].to_numpy()
+        starts = np.append(True, (uid[1:] != uid[:-1]) | (sent[1:] - sent[:-1] >= self.gap))[:len(pushes)]
+        return (pushes.assign(burst_start=sent[starts][np.cumsum(starts) - 1]).groupby(["uid", "burst_start"])
+                .agg(burst_end=("sent", "max"), n_pushes=("sent", "size"), n_types=("push_type", "nunique"), new=("new", "any")))
+
     def close(self) -> None:
         pass
 
 
+def _pushes(uid, sent, push_type) -> pd.DataFrame:
+    return pd.DataFrame({"uid": np.array(uid, dtype=np.int64), "sent": np.array(sent, dtype=np.int64),
+                         "push_type": np.array(push_type, dtype=object)})
+
+
 def burst_changes(pushes: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Streaming: every burst that changed, single pushes included. Rows without a user or time are ignored."""
     named = pushes.where(F.col("uid").isNotNull() & F.col("sent_dt").isNotNull()).select("uid", "sent_dt", "push_type")
-    return named.groupBy("uid").transformWithStateInPandas(UserBursts(gap_minutes), BURSTS, "Update", "None")
+    group = F.pmod(F.xxhash64("uid"), F.lit(GROUPS)).alias("group")
+    return named.select("*", group).groupBy("group").transformWithStateInPandas(UserBursts(gap_minutes), BURSTS, "Update", "None")
 
 
 def current_bursts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 import datetime as dt
 import os
 
+import pandas as pd
+
 from nightjar.sources.tables import Tables
 from nightjar.streaming import push_bursts
 from tests.compare import diff
 from tests.test_streaming import _hold_back, _stage
+from tests.test_withdrawals import Store
 
 
 def test_restart_with_late_and_repeated_pushes(spark, odd, scratch):
@@ -34,3 +37,17 @@ def test_a_late_push_joins_two_bursts(spark, odd, scratch):
     assert after((50, "like")) == [(10, 20, 2, 1), (50, 89, 3, 2)]
     assert after((21, "like")) == [(10, 89, 6, 2)]
     assert after((0, "follow")) == [(0, 89, 7, 3)]
+
+
+def test_many_users_ask_for_one_state():
+    state, bursts = Store(), push_bursts.UserBursts(30)
+    bursts.init(state)
+
+    def changed(minute):
+        rows = pd.DataFrame({"uid": range(1000), "sent_dt": pd.Timestamp(2027, 1, 1, 0, minute), "push_type": "like"})
+        return {(r.burst_start.minute, r.n_pushes) for part in bursts.handleInputRows((1,), iter([rows]), None) for r in part.itertuples()}
+
+    assert changed(20) == {(20, 1)}
+    assert changed(10) == {(10, 2), (20, 0)}
+    assert changed(10) == set()
+    assert state.calls <= 5
