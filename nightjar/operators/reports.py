@@ -7,6 +7,8 @@ distinct counts use Theta sketches (``theta_sketch_agg``), quantiles Greenwald-K
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,15 +193,23 @@ def unusual_like_days(likes: DataFrame, days: int = 28, least_days: int = 7, lea
             .withColumn("counts", F.collect_list("n_likes").over(earlier))
             .where((F.col("n_days") >= least_days) & (F.col("n_likes") >= least_likes)))
 
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        # Spark repeats a column's expression wherever it is used, inside a lambda even for every element.
+        return F.transform(F.array(value), use)[0]
+
     def median(values: Column) -> Column:
-        ordered, n = F.sort_array(values), F.size(values)
-        return (F.element_at(ordered, F.floor((n + 1) / 2).cast("int")) + F.element_at(ordered, F.floor(n / 2 + 1).cast("int"))) / 2
+        return once(F.sort_array(values), lambda v: (
+            F.element_at(v, F.floor((F.size(v) + 1) / 2).cast("int")) + F.element_at(v, F.floor(F.size(v) / 2 + 1).cast("int"))) / 2)
+
+    def judged(counts: Column) -> Column:
+        return once(median(counts), lambda usual: F.struct(
+            usual.alias("usual"), F.greatest(F.lit(1.0), median(F.transform(counts, lambda n: F.abs(n - usual)))).alias("spread")))
 
     gaps = F.array_repeat(F.lit(0).cast("long"), F.col("n_days") - F.size("counts"))
-    usual = seen.withColumn("counts", F.concat("counts", gaps)).withColumn("usual", median(F.col("counts")))
-    spread = F.greatest(F.lit(1.0), median(F.transform("counts", lambda n: F.abs(n - F.col("usual")))))
-    return (usual.withColumn("spread", spread).where(F.col("n_likes") > F.col("usual") + factor * F.col("spread"))
-            .select("activity_id", "day", "n_likes", "usual", "spread"))
+    # As an array of one, the result is worked out once per row, before the rows are filtered.
+    result = F.transform(F.array(F.concat("counts", gaps)), judged)
+    return (seen.select("activity_id", "day", "n_likes", F.inline(result))
+            .where(F.col("n_likes") > F.col("usual") + factor * F.col("spread")))
 
 
 # Reference SQL (DuckDB).

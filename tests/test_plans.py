@@ -122,3 +122,9 @@ def test_library_runs_no_python_per_row_code():
     for path in (p for folder in folders for p in (root / folder).rglob("*.py")):
         text = path.read_text(encoding="utf-8")
         assert not [b for b in banned if b in text], path
+
+
+def test_unusual_like_days_orders_counts_once(tables):
+    # Orderings: the counts and their distances from the median.
+    plan = reports.unusual_like_days(tables.activity_like)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array") == 2
