@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from nightjar.operators import catalog, counters, daily, feed, quality, reports
+from nightjar.operators import catalog, counters, daily, feed, quality, recoding, reports
 from nightjar.plans import nightly
 from nightjar.sources.tables import Tables
 
@@ -128,3 +128,7 @@ def test_unusual_like_days_orders_counts_once(tables):
     # Orderings: the counts and their distances from the median.
     plan = reports.unusual_like_days(tables.activity_like)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sort_array") == 2
+
+
+def test_recoded_products_send_no_table_through_the_driver(tables):
+    assert "BroadcastExchange" not in plan_of(recoding.recoded_products(tables.goods, tables.products))
