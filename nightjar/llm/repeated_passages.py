@@ -16,8 +16,10 @@ need no comparison: their repeats are settled and go to a group chosen by the do
 a third of all documents share is thus sent a few times per task and not once per document. Only the few
 windows that reach over its ends differ between documents, and those still meet at its outer symbols.
 
-The results go back as window hashes per document, and each text is cut in one last pass. The number of
-groups follows the amount of text, so a group stays equally small at every size.
+The results go back as window hashes. Documents are dealt into blocks for that, and a group answers each
+block in one row, not each document: a copied document has windows in many groups, the more of them
+there are. A block's answers come before its texts, which are cut in the same pass. The number of groups
+and blocks follows the amount of text, so each stays equally small at every size.
 
 Defined cases: a NULL text has no words. Documents with a NULL id come after all others and are not
 compared with each other. Rows that repeat an id count as one document.
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.llm.batches import chunks, mix, rolling, word_hashes, words_of
@@ -41,6 +43,8 @@ ROUNDS = 2
 BEFORE, AFTER = 2, 4
 RUN = np.uint64(0x52554E)
 LAST_ID = (1 << 63) - 1
+# A prime and a factor that spread ids over blocks, whatever steps they come in. Their product fits 63 bits.
+SPREAD = (1 << 31) - 1, 2_654_435_769
 # Window hashes are kept in 7 bytes; the symbol tells apart what the missing byte would.
 HASH_BYTES = 7
 # A group compares the windows of about this much text.
@@ -49,6 +53,15 @@ GROUP_BYTES = 32 << 20
 REMEMBERED = 1 << 20
 
 
+def block_of(ids: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each document; ``block_column`` gives the same."""
+    return (((ids % SPREAD[0]) * SPREAD[1]) >> 16) % blocks
+
+
+def block_column(id_col: str, blocks: int) -> Column:
+    return (F.shiftright(F.pmod(F.col(id_col), F.lit(SPREAD[0])) * F.lit(SPREAD[1]), 16) % blocks).cast("int")
+
+
 def symbols(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names and first words of the symbols after all rounds. Symbols never reach across a text's end."""
     starts = np.arange(len(words))
@@ -138,7 +151,7 @@ def deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterat
         order, later = _earliest(*seen)
         known = seen[0][order[~later]], seen[1][order[~later]]
 
-        bucket = np.where(settled, buckets + ids % buckets, (names % np.uint64(buckets)).astype(np.int64)).astype(np.int32)
+        bucket = np.where(settled, buckets + block_of(ids, buckets), (names % np.uint64(buckets)).astype(np.int64)).astype(np.int32)
         order = np.lexsort((names, ids, bucket))
         hashes, names, ids, bucket = hashes[order], (names[order] >> np.uint64(32)).astype("<u4"), ids[order], bucket[order]
         new_bucket = np.append(True, np.diff(bucket) != 0)
@@ -156,8 +169,8 @@ def deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterat
             names=["bucket", "ids", "counts", "symbols", "hashes"])
 
 
-def repeats_in(table: pa.Table) -> pa.Table:
-    """The windows of one group that repeat an earlier document: ``id, repeats``."""
+def repeats_in(table: pa.Table, blocks: int) -> pa.Table:
+    """The windows of one group that repeat an earlier document, a row for each block: ``block, ids, repeats``."""
     ids = np.repeat(table.column("ids").combine_chunks().flatten().to_numpy(),
                     table.column("counts").combine_chunks().flatten().to_numpy())
     hashes = _unpack(b"".join(table.column("hashes").to_pylist()))
@@ -172,7 +185,13 @@ def repeats_in(table: pa.Table) -> pa.Table:
         order, later = _earliest(hashes | (names.astype(np.uint64) << np.uint64(8 * HASH_BYTES)), ids)
         ids, hashes = ids[order[later]], hashes[order[later]]
     id_, repeats = _by_document(ids, hashes)
-    return pa.table({"id": pa.array(id_, pa.int64()), "repeats": pa.array(repeats, pa.binary())})
+    block = block_of(id_, blocks)
+    order = np.argsort(block, kind="stable")
+    block = block[order]
+    first = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
+    lists = pa.array(np.append(first, len(block)).astype(np.int32))
+    return pa.table({"block": pa.array(block[first], pa.int32()), "ids": pa.ListArray.from_arrays(lists, pa.array(id_[order], pa.int64())),
+                     "repeats": pa.ListArray.from_arrays(lists, pa.array([repeats[i] for i in order], pa.binary()))})
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -192,13 +211,29 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return deal(batches, length, buckets)
 
+    def answer(table: pa.Table) -> pa.Table:
+        return repeats_in(table, buckets)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, found = -1, {}
         for batch in chunks(batches, "text"):
+            # A block's answers stand before its texts.
+            rows = zip(*(batch.column(c).to_pylist() for c in ("block", "id", "ids", "repeats")))
+            is_text, repeats_of = batch.column("ids").is_null().to_numpy(zero_copy_only=False), []
+            for at, id_, ids, repeats in rows:
+                if at != block:
+                    block, found = at, {}
+                if ids is None:
+                    repeats_of.append(found.get(id_))
+                else:
+                    for i, r in zip(ids, repeats):
+                        found.setdefault(i, []).append(r)
+            batch = batch.filter(pa.array(is_text))
             words = words_of(batch.column("text"))
             hashes = rolling(word_hashes(words), length) & np.uint64((1 << 8 * HASH_BYTES) - 1)
             spelled = np.array(words.distinct, dtype=object)
             removed, digests, left = [], [], []
-            for i, repeats in enumerate(batch.column("repeats").to_pylist()):
+            for i, repeats in enumerate(repeats_of):
                 a, b = words.bounds[i], words.bounds[i + 1]
                 codes, gone = words.codes[a:b], 0
                 if repeats and b - a >= length:
@@ -220,9 +255,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source = docs.select(own.alias("own"), F.coalesce(own, F.lit(LAST_ID)).alias("id"), F.col(text_col).alias("text"))
     sent = source.select("id", "text").mapInArrow(
         send, "bucket int, ids array<long>, counts array<int>, symbols binary, hashes binary")
-    repeats = (sent.repartition(max(partitions, buckets // 2), "bucket").groupBy("bucket")
-               .applyInArrow(repeats_in, "id long, repeats binary")
-               .groupBy("id").agg(F.collect_list("repeats").alias("repeats")))
-    result = source.join(repeats, "id", "left").select("own", "text", "repeats").mapInArrow(
-        cut, "own long, n_words long, n_removed long, kept_sha256 string, text string")
+    tasks = max(partitions, buckets // 2)
+    answers = (sent.repartition(tasks, "bucket").groupBy("bucket")
+               .applyInArrow(answer, "block int, ids array<long>, repeats array<binary>"))
+    both = source.withColumn("block", block_column("id", buckets)).unionByName(answers, allowMissingColumns=True)
+    result = (both.repartitionById(tasks, F.col("block")).sortWithinPartitions("block", F.col("ids").isNull())
+              .select("block", "own", "id", "text", "ids", "repeats")
+              .mapInArrow(cut, "own long, n_words long, n_removed long, kept_sha256 string, text string"))
     return result.withColumnRenamed("own", id_col)

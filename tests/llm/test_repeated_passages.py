@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from nightjar.llm import repeated_passages
@@ -74,3 +75,25 @@ def test_equal_passages_share_a_symbol_and_runs_have_names():
         of = [dict(zip(hashes[text == i].tolist(), names[text == i].tolist())) for i in range(2)]
         both = of[0].keys() & of[1].keys()
         assert both and all(of[0][h] == of[1][h] for h in both)
+
+
+def test_a_group_answers_each_block_in_one_row():
+    passage = " ".join(f"w{i}" for i in range(40))
+    ids, blocks, parts = list(range(0, 6000, 3)), 8, []
+    for start in (0, 1000):
+        batch = pa.RecordBatch.from_pydict({"id": pa.array(ids[start:start + 1000]), "text": pa.array([passage] * 1000)})
+        parts += repeated_passages.deal(iter([batch]), 13, blocks)
+    sent, found = pa.Table.from_batches(parts), set()
+    for bucket in set(sent.column("bucket").to_pylist()):
+        answers = repeated_passages.repeats_in(sent.filter(pa.array([b == bucket for b in sent.column("bucket").to_pylist()])), blocks)
+        assert len(answers) <= blocks
+        for block, some in zip(answers.column("block").to_pylist(), answers.column("ids").to_pylist()):
+            assert set(repeated_passages.block_of(np.array(some), blocks).tolist()) == {block}
+            found.update(some)
+    assert found == set(ids[1:])
+
+
+def test_blocks_are_the_same_in_tasks_and_columns(spark):
+    ids = [0, 1, -5, 10**12 + 7, repeated_passages.LAST_ID, -(1 << 63)]
+    got = [r[0] for r in documents(spark, ["x"] * len(ids), ids=ids).coalesce(1).select(repeated_passages.block_column("doc_id", 7)).collect()]
+    assert got == repeated_passages.block_of(np.array(ids), 7).tolist()
