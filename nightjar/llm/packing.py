@@ -11,7 +11,7 @@ No row is shuffled: each partition packs its own stream, and only its last windo
 
 Documents are tokenized by their blank-separated parts, which gives the ids of the whole text because this
 kind of tokenizer never joins characters across a blank, nor a letter and the punctuation after it. Each
-distinct part is tokenized once and remembered by the worker process for its next tasks. Words of Latin
+distinct part is tokenized once and remembered by the worker process for its next texts and tasks. Words of Latin
 letters only are a single piece to the tokenizer's model, so they go straight to it; a tokenizer that
 treats a sample of letters otherwise gets all parts as text.
 
@@ -47,7 +47,10 @@ SENTENCE_COST = 4
 WORD_COST = 24
 # Longest stretch without a cut.
 STRETCH = 256
-REMEMBERED = 600_000
+# Parts of words that a worker process remembers, and the bytes of text that it tokenizes at a time: many distinct
+# words occur once only, and both times the number of workers is what an executor needs.
+REMEMBERED = 300_000
+ENCODED_BYTES = 1 << 20
 PUNCTUATION = ".,!?;:"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Latin letters, then signs that the tokenizer keeps apart from them.
@@ -144,7 +147,6 @@ class _Encoder:
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
         self.model = self.tokenizer.model
         self.pieces = self._letter_pieces()
-        self.forget_words()
         self.forget_parts()
 
     def _letter_pieces(self) -> dict[int, str] | None:
@@ -157,29 +159,21 @@ class _Encoder:
         straight = [t.id for word in sample for t in self.model.tokenize(word.translate(pieces))]
         return pieces if self.tokenizer.encode(" ".join(sample), add_special_tokens=False).ids == straight else None
 
-    def forget_words(self) -> None:
-        self.known: dict[str, int] = {"": 0}
-        self.flat = np.array([self.end_id], dtype=np.uint32)
-        self.first, self.count, self.closes = np.array([0]), np.array([1]), np.array([False])
-
     def forget_parts(self) -> None:
         self.parts: dict[str, int] = {"": 0}
         self.part_ids, self.part_first, self.part_count = np.zeros(0, dtype=np.uint32), np.array([0]), np.array([0])
 
-    def learn(self, new: list[str]) -> None:
-        """The ids of new words: those of their letters and of the punctuation at their end."""
-        split = [_split_word(w) for w in new]
-        if unseen := [p for p in dict.fromkeys(p for pair in split for p in pair) if p not in self.parts]:
+    def words(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the end token and of these words, one after the other; where each begins, its length, and whether it ends a sentence."""
+        split = [_split_word(w) for w in distinct]
+        if unseen := [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.parts]:
             self.tokenize(unseen)
-        at = np.fromiter((self.parts[p] for pair in split for p in pair), dtype=np.int64, count=2 * len(new))
+        at = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=2 * len(distinct))
         length = self.part_count[at]
-        count = length[::2] + length[1::2]
-        self.known.update(zip(new, range(len(self.first), len(self.first) + len(new))))
-        self.first = np.append(self.first, len(self.flat) + np.cumsum(count) - count)
-        self.count = np.append(self.count, count)
-        self.closes = np.append(self.closes, [w.endswith((".", "!", "?")) for w in new])
-        self.flat = np.append(self.flat, self.part_ids[
-            np.arange(length.sum()) + np.repeat(self.part_first[at] - np.cumsum(length) + length, length)])
+        flat = self.part_ids[np.arange(length.sum()) + np.repeat(self.part_first[at] - np.cumsum(length) + length, length)]
+        count = np.append(1, length[::2] + length[1::2])
+        closes = np.array([False, *(w.endswith((".", "!", "?")) for w in distinct)])
+        return np.append(np.uint32(self.end_id), flat), np.cumsum(count) - count, count, closes
 
     def tokenize(self, parts: list[str]) -> None:
         """Find and remember the ids of new parts."""
@@ -210,23 +204,19 @@ class _Encoder:
         self.part_ids = np.append(self.part_ids, ids)
 
     def encode(self, keys: pa.Array, texts: pa.Array) -> _Stream:
-        if len(self.known) > REMEMBERED:
-            self.forget_words()
         if len(self.parts) > REMEMBERED:
             self.forget_parts()
         words = words_of(texts)
-        if new := [w for w in words.distinct if w not in self.known]:
-            self.learn(new)
+        flat, first, length, closes = self.words(words.distinct)
         bounds = words.bounds
-        place = np.fromiter(map(self.known.__getitem__, words.distinct), dtype=np.int64, count=len(words.distinct))
         # The end token, entry 0, follows the words of each text.
-        at = np.insert(place[words.codes], bounds[1:], 0)
-        count = self.count[at]
+        at = np.insert(words.codes + 1, bounds[1:], 0)
+        count = length[at]
         ends = np.cumsum(count)
-        ids = self.flat[np.arange(ends[-1]) + np.repeat(self.first[at] - ends + count, count)]
+        ids = flat[np.arange(ends[-1]) + np.repeat(first[at] - ends + count, count)]
         last = bounds[1:] + np.arange(len(texts))
         totals = np.diff(ends[last], prepend=0)
-        cost = np.where(self.closes[at], SENTENCE_COST, WORD_COST)
+        cost = np.where(closes[at], SENTENCE_COST, WORD_COST)
         cost[last] = 0
         # Word ends serve only where a stretch has no better cut.
         good = cost < WORD_COST
@@ -301,7 +291,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         encoder, waiting = _encoder(tokenizer, end_id), None
         sequence = TaskContext.get().partitionId() << 40
         for batch in chunks(batches, "text"):
-            out, waiting, sequence = _pack(_join(waiting, encoder.encode(batch.column("key"), batch.column("text"))), size, sequence, False)
+            for part in chunks(iter([batch]), "text", ENCODED_BYTES):
+                waiting = _join(waiting, encoder.encode(part.column("key"), part.column("text")))
+            out, waiting, sequence = _pack(waiting, size, sequence, False)
             if out is not None:
                 yield out
         if waiting is not None:

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from nightjar.llm import packing
@@ -78,3 +79,13 @@ def test_cuts_are_the_cheapest():
                 if n <= size:
                     best[j] = min(best[j], best[i] + costs[j] + packing.WINDOW_COST + (0 if n & (n - 1) == 0 else size - n))
         assert cost(cuts, costs, packing.best_cuts(cuts, costs, size, True), size) == best[-1]
+
+
+def test_a_worker_remembers_each_word_once():
+    with open(FILE, encoding="utf-8") as file:
+        encoder = packing._Encoder(file.read(), 2)
+    # Words made up for the test.
+    words = ["".join(random.Random(i).choices("abcdefghij", k=9)) for i in range(3000)]
+    encoder.encode(pa.array([1]), pa.array([" ".join(words)]))
+    remembered = sum(len(v) for v in vars(encoder).values() if isinstance(v, dict) and v is not encoder.pieces)
+    assert remembered <= len(set(words)) + 1
