@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from nightjar.sources.sinks import new_output_folder
 
+# 64 bits each: what a broadcast list of ids may take at most.
+LISTED_WORDS = 1 << 18
+
 
 def land(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and return a scan of it."""
@@ -21,6 +24,19 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def likely_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is among ``ids``, and a few others, without a shuffle of the rows.
+
+    Every listed id sets one of a fixed number of bits, so what is broadcast stays small at any size. Where the
+    bits fill up, more rows pass. To be used before an exact join that would otherwise move all rows.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * LISTED_WORDS))
+    listed = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
+    return (rows.withColumn("place", place).join(F.broadcast(listed), F.expr("place div 64 = word"))
+            .where("getbit(bits, cast(place % 64 as int)) = 1").select(*rows.columns))
+
+
 def _pair(one: str, other: str, *names: str) -> Column:
     return F.struct(F.col(one).alias(names[0]), F.col(other).alias(names[1]))
 

@@ -34,11 +34,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.batches import chunks, groups, mix, rolling, word_hashes, words_of
-from nightjar.llm.components import connected_components, land
+from nightjar.llm.components import connected_components, land, likely_listed
 
 # Sizes of sets are compared within levels; each reaches this many times as far as the one before.
 LEVEL_WIDTH = 1.4
@@ -49,6 +50,8 @@ LEAF = 32
 TRIED = 66
 # Up to this many groups, all of them give keys, empty ones as well, so that no pair is missed.
 MOST_GAPS = 8
+# Texts that are described at a time. Their groups take many times this much memory.
+DESCRIBED_BYTES = 1 << 20
 
 
 class Sets(NamedTuple):
@@ -171,12 +174,32 @@ def tree_links(sets: list[np.ndarray], labels: np.ndarray, visits: np.ndarray, p
     return links
 
 
+def _lists(values: np.ndarray, owner: np.ndarray, count: int) -> pa.ListArray:
+    """The values of each of ``count`` owners."""
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], np.arange(count + 1))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values[order]))
+
+
+def meet_within(keys: np.ndarray, owner: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Let documents that share a key meet at the smallest of them.
+
+    Returns the places in ``keys`` that are left, one for each key, and who meets whom: an owner and an id.
+    """
+    order = np.lexsort((ids[owner], keys))
+    first = np.append(True, keys[order][1:] != keys[order][:-1])[:len(keys)]
+    least = ids[owner[order[first]]][np.cumsum(first) - 1]
+    guests = np.flatnonzero(ids[owner[order]] != least)
+    met = np.unique(np.stack([owner[order[guests]], least[guests]]), axis=1)
+    return order[first], met[0], met[1]
+
+
 def _describe(n: int, percent: int, exact: bool):
-    """Per document its id, set size, a hash of the whole set, and its keys."""
+    """Per document its id, set size, a hash of the whole set, its keys, and whom it meets already."""
     keys_of = first_keys if exact else group_keys
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", DESCRIBED_BYTES):
             sets = ngram_sets(batch.column("text"), n)
             size = np.diff(sets.bounds)
             total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(sets.values), dtype=np.uint64)])
@@ -187,12 +210,10 @@ def _describe(n: int, percent: int, exact: bool):
             first[known[np.unique(same[known], return_index=True)[1]]] = True
             keys, owner = keys_of(Sets(
                 sets.values[np.repeat(first, size)], np.concatenate([[0], np.cumsum(np.where(first, size, 0))])), percent)
-            order = np.argsort(owner, kind="stable")
-            ends = np.searchsorted(owner[order], np.arange(len(size) + 1))
+            left, guest, host = meet_within(keys, owner, pc.fill_null(batch.column("id"), 0).to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(size.astype(np.int64)), pa.array(same),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[order]))],
-                names=["id", "size", "same", "keys"])
+                [batch.column("id"), pa.array(size.astype(np.int64)), pa.array(same), _lists(keys[left], owner[left], len(size)),
+                 _lists(host, guest, len(size))], names=["id", "size", "same", "keys", "meets"])
 
     return describe
 
@@ -215,7 +236,7 @@ def _join(n: int, percent: int):
 
 def _compare(source: DataFrame, dealt: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between the sets of each ``task``. Texts are joined by sorting at every size: both sides grow."""
-    tasks = source.join(dealt.hint("merge"), "id").select("task", "id", "text", "label", "visits")
+    tasks = likely_listed(source, dealt).join(dealt.hint("merge"), "id").select("task", "id", "text", "label", "visits")
     return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_join(n, percent), "a long, b long")
 
 
@@ -249,17 +270,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    exact: bool = False) -> DataFrame:
     """One row per input row: ``<id>, n_shingles, component_id``, the smallest id reachable by links."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = land(source.mapInArrow(_describe(n, percent, exact), "id long, size long, same long, keys array<long>"), "ngram-sets")
+    described = land(source.mapInArrow(
+        _describe(n, percent, exact), "id long, size long, same long, keys array<long>, meets array<long>"), "ngram-sets")
 
-    # Documents that share a key meet at the smallest of them; who meets forms a cluster.
+    # Documents that share a key meet at the smallest of them; who meets forms a cluster. Those described together have
+    # met already and send the key once, so even a frequent key has few rows, and the keys move only once.
     keyed = described.select("id", F.explode("keys").alias("key"))
-    least = keyed.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").drop("most")
-    # Partitioned otherwise, so that adaptive execution may split the rows of a frequent key.
-    meeting = keyed.join(least.repartition("key", "least"), "key").where("id <> least").select("id", "least").distinct()
+    meeting = (keyed.select("id", F.min("id").over(Window.partitionBy("key")).alias("least")).where("id <> least")
+               .union(described.select("id", F.explode("meets"))).distinct())
     clusters = connected_components(meeting.toDF("a", "b"))
 
     # In a cluster the smallest id of each distinct set stands for its copies.
-    described = described.drop("keys")
+    described = described.drop("keys", "meets")
     sets = described.where("size > 0 and id is not null").groupBy("same").agg(F.min("id").alias("id"))
     dealt = (described.join(clusters, "id").groupBy("same").agg(F.min("component").alias("cluster"))
              .join(sets, "same").select("id", "cluster"))

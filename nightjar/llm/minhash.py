@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.llm.batches import chunks, groups, mix, rolling, word_hashes, words_of
-from nightjar.llm.components import connected_components, land
+from nightjar.llm.components import connected_components, land, likely_listed
 
 BANDS, ROWS, BITS = 40, 5, 2
 HASHES = BANDS * ROWS
@@ -195,7 +195,7 @@ def _clusters(sets: DataFrame) -> DataFrame:
 
 def _compare(source: DataFrame, dealt: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between the sets of each ``task``. Texts are joined by sorting at every size: both sides grow."""
-    tasks = source.join(dealt.hint("merge"), "id").select("task", "id", "text", SAME[0], "signature", "label", "visits")
+    tasks = likely_listed(source, dealt).join(dealt.hint("merge"), "id").select("task", "id", "text", SAME[0], "signature", "label", "visits")
     return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_join(n, percent), "a long, b long")
 
 

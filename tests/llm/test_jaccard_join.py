@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from nightjar.llm import jaccard_join
-from nightjar.llm.components import connected_components
+from nightjar.llm.components import connected_components, likely_listed
 from tests.llm.rows import documents, given
 
 
@@ -143,3 +143,23 @@ def test_a_shared_passage_is_no_key():
         pairs = np.unique(np.stack([keys, owner]), axis=1)
         met = np.unique(np.append(pairs[1, 1:][pairs[0, 1:] == pairs[0, :-1]], pairs[1, :-1][pairs[0, 1:] == pairs[0, :-1]]))
         assert len(met) < 60, (size, len(met))
+
+
+def test_documents_described_together_send_a_key_once():
+    rng = np.random.default_rng(9)
+    ids = rng.permutation(500)
+    owner = np.repeat(np.arange(500), 3)
+    keys = rng.integers(0, 40, 1500)
+    left, guest, host = jaccard_join.meet_within(keys, owner, ids)
+    least = {k: min(ids[owner[keys == k]]) for k in set(keys.tolist())}
+    assert {(int(keys[i]), int(ids[owner[i]])) for i in left} == {(k, int(i)) for k, i in least.items()} and len(left) == len(least)
+    want = {(int(o), int(least[k])) for k, o in zip(keys.tolist(), owner.tolist()) if ids[o] != least[k]}
+    assert sorted(zip(guest.tolist(), host.tolist())) == sorted(want)
+    assert [len(x) for x in jaccard_join.meet_within(keys[:0], owner[:0], ids)] == [0, 0, 0]
+
+
+def test_rows_that_are_not_listed_are_left_before_the_shuffle(spark):
+    rows, ids = spark.range(-5000, 5000), spark.range(0, 5000, 50)
+    got = {r.id for r in likely_listed(rows, ids).collect()}
+    assert got >= set(range(0, 5000, 50)) and len(got) < 120
+    assert likely_listed(rows, ids.where("false")).count() == 0
